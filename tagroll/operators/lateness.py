@@ -71,8 +71,13 @@ def attach_close_state(records: DataFrame, time_col: str = "arrival_ms",
     columns and `window_start_ms`)."""
     if table is None:
         table = close_table(records, time_col)
-    table = broadcast_if_small(table)
-    out = records.join(table, list(PART_WINDOW), "left")
+    table = broadcast_if_small(table.select(*[F.col(c).alias("_c_" + c) for c in PART_WINDOW],
+                                            "late_after_seq", "stream_time_ms", "closed"))
+    cond = None
+    for c in PART_WINDOW:
+        e = F.col(c).eqNullSafe(F.col("_c_" + c))
+        cond = e if cond is None else cond & e
+    out = records.join(table, cond, "left").drop(*["_c_" + c for c in PART_WINDOW])
     late = F.coalesce(F.col("late_after_seq") < F.col("seq"), F.lit(False))
     return out.withColumn("late", late).drop("late_after_seq")
 
