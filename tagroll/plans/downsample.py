@@ -65,6 +65,14 @@ def downsample_detail(telemetry: DataFrame, heartbeats: DataFrame, resolutions=(
     reading. `value` is masked; `raw_value` keeps the winning reading."""
     resolutions = validate_resolutions(resolutions)
     winners = window_winners(telemetry, resolutions, time_col, include_open, marker, dedupe, extra_aggs)
+    return mask_windows(winners, heartbeats, resolutions, heartbeat_key, limit_ms)
+
+
+def mask_windows(winners: DataFrame, heartbeats: DataFrame, resolutions, heartbeat_key=KEY,
+                 limit_ms: int = AGE_LIMIT_MS) -> DataFrame:
+    """Look up each emitted window's heartbeat as of window end + grace and
+    mask its reading. `winners` carries the resolution columns, the key, the
+    window bounds and the winning record's fields."""
     hb_cols = heartbeats.select(*heartbeat_key, "arrival_ms", "seq", "ts", "deleted")
     joined = heartbeat_asof(winners, hb_cols, resolutions, key=heartbeat_key)
     now = F.col("window_end_ms") + F.col("_g")
@@ -73,15 +81,17 @@ def downsample_detail(telemetry: DataFrame, heartbeats: DataFrame, resolutions=(
     deleted = F.coalesce(hb["deleted"], F.lit(False))
     fresh = heartbeat_is_fresh(now, hb["ts"], hb["deleted"], limit_ms) & present
     live_ts = F.when(present & ~deleted, hb["ts"])
-    return joined.withColumns({
+    cols = {
         "now_ms": now,
         "fresh": fresh,
         "state": heartbeat_state(present, deleted, now, hb["ts"], limit_ms),
         "age_ms": (now - live_ts).cast("bigint"),
         "raw_value": F.col("value"),
         "value": mask_stale_value(F.col("value"), fresh),
-        "several": F.col("_min_seq") < F.col("_max_seq"),
-    })
+    }
+    if "_min_seq" in winners.columns:
+        cols["several"] = F.col("_min_seq") < F.col("_max_seq")
+    return joined.withColumns(cols)
 
 
 def output_rows(detail: DataFrame, with_resolution: bool = False) -> DataFrame:

@@ -429,3 +429,35 @@ DOWNSAMPLE_WIRE_REPLAY_SQL = f"""
 WITH telemetry AS ({DECODE_TELEMETRY_SQL}), heartbeats AS ({DECODE_HEARTBEATS_SQL})
 SELECT 'aggregation.one_minute_telem.json' AS topic, key, value, window_start_ms FROM ({ENCODE_RECORDS_SQL})
 """
+
+
+def _wire_multi() -> str:
+    parts = []
+    for name, d in (("one_minute_telem", 60000), ("fifteen_minute_telem", 900000), ("one_hour_telem", 3600000)):
+        enc = replay_sql(d, 0, select=f"""'{name}' AS resolution, 'aggregation.{name}.json' AS topic,
+  json_object('tagSet', tag_set, 'name', name, 'clazz', clazz, 'id', id) AS key,
+  json_object('tagSet', tag_set, 'name', name, 'myclass', clazz, 'refSiteId', ref_site_id,
+              'assetId', asset_id, 'siteDate', site_date,
+              'value', CASE WHEN fresh AND NOT isnan(value) THEN value END,
+              'latestValue', CASE WHEN NOT isnan(latest_value) THEN latest_value END, 'ts', ts, 'id', id) AS value,
+  ws AS window_start_ms""")
+        parts.append(f"SELECT * FROM ({enc}) WHERE resolution IN (SELECT name FROM resolutions)")
+    body = "\nUNION ALL\n".join(parts)
+    return f"""
+WITH telemetry AS ({DECODE_TELEMETRY_SQL}), heartbeats AS ({DECODE_HEARTBEATS_SQL})
+{body}
+"""
+
+
+MULTI_RESOLUTION_LIVE_SQL = _wire_multi()
+
+PASSTHROUGH_STREAM_SQL = f"""
+SELECT part, seq, tag_set, name, clazz AS myclass, ref_site_id, asset_id, site_date, value, latest_value, ts, id
+FROM ({DECODE_TELEMETRY_SQL}) WHERE name IS DISTINCT FROM 'Edge_Heartbeat'
+"""
+
+HEARTBEAT_SNAPSHOT_STREAM_SQL = f"""
+SELECT tag_set, name, clazz, id, ts, arrival_ms, seq FROM ({DECODE_HEARTBEATS_SQL})
+QUALIFY row_number() OVER (PARTITION BY tag_set, name, clazz, id ORDER BY arrival_ms DESC, seq DESC) = 1
+  AND NOT deleted
+"""
