@@ -40,3 +40,29 @@ def assert_same_rows(actual, expected) -> None:
         raise AssertionError(
             f"{len(a)} rows vs {len(e)} expected; {len(sa - se)} unexpected, e.g. {sorted(sa - se, key=str)[:3]}; "
             f"{len(se - sa)} missing, e.g. {sorted(se - sa, key=str)[:3]}")
+
+
+def json_norm(v):
+    """A JSON object text as a canonical string: keys sorted, null
+    properties dropped, numbers compared by value."""
+    if not isinstance(v, str):
+        return v
+    try:
+        obj = json.loads(v)
+    except ValueError:
+        return v
+    if isinstance(obj, dict):
+        obj = {k: (round(x, 6) + 0.0 if isinstance(x, float) else x) for k, x in obj.items() if x is not None}
+        return json.dumps(obj, sort_keys=True, ensure_ascii=False)
+    return v
+
+
+def with_json(rows, cols, json_cols=("key", "value")):
+    idx = [i for i, c in enumerate(cols) if c in json_cols]
+    out = []
+    for r in rows:
+        r = list(r)
+        for i in idx:
+            r[i] = json_norm(r[i])
+        out.append(tuple(r))
+    return out
