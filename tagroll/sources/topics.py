@@ -111,7 +111,11 @@ def classify_records(records: DataFrame, kind: str = "telemetry", reading_type:
     NULL is a tombstone, accepted when the key is. reading_type 'double'
     accepts numeric readings only; 'variant' accepts any JSON scalar.
     """
-    parsed = records.withColumns({"_k": _parse(F.col("key")), "_v": _parse(F.col("value"))})
+    # The payloads are parsed inside a one-row generator: predicates on the
+    # parsed values cannot be pushed below it, so each payload is parsed once
+    # instead of once per test that reads it.
+    parsed = records.select("*", F.inline(F.array(F.struct(_parse(F.col("key")).alias("_k"),
+                                                           _parse(F.col("value")).alias("_v")))))
     k, v = F.col("_k"), F.col("_v")
     tombstone = F.col("value").isNull() if kind == "heartbeat" else F.lit(False)
     reason = (F.when(~_is_object(k), F.lit("key is not a JSON object"))
