@@ -461,3 +461,20 @@ SELECT tag_set, name, clazz, id, ts, arrival_ms, seq FROM ({DECODE_HEARTBEATS_SQ
 QUALIFY row_number() OVER (PARTITION BY tag_set, name, clazz, id ORDER BY arrival_ms DESC, seq DESC) = 1
   AND NOT deleted
 """
+
+CLOCK_STEP_BACKS_SQL = f"""
+WITH s AS (SELECT part, seq, arrival_ms, lag(seq) OVER w AS prev_seq, lag(arrival_ms) OVER w AS prev_arrival_ms
+           FROM {_T} WINDOW w AS (PARTITION BY part ORDER BY seq))
+SELECT part, seq, arrival_ms, prev_seq, prev_arrival_ms, prev_arrival_ms - arrival_ms AS step_back_ms
+FROM s WHERE arrival_ms < prev_arrival_ms
+"""
+
+READING_SENTINELS_SQL = f"""
+SELECT tag_set, name, clazz, id, count(*) AS records, count(*) FILTER (WHERE value IS NULL) AS null_values,
+       count(*) FILTER (WHERE isnan(value)) AS nan_values,
+       count(*) FILTER (WHERE value = 0 AND CAST(value AS VARCHAR) = '-0.0') AS negative_zero_values,
+       count(*) FILTER (WHERE value = 1e9) AS sentinel_values
+FROM {_READINGS} GROUP BY ALL
+HAVING count(*) FILTER (WHERE value IS NULL OR isnan(value) OR value = 1e9
+                        OR (value = 0 AND CAST(value AS VARCHAR) = '-0.0')) > 0
+"""

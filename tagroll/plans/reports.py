@@ -311,3 +311,36 @@ def partition_progress(spark: SparkSession, folder: str) -> DataFrame:
                     .select("part", "stream_time_ms", "records",
                             F.coalesce("open_windows", F.lit(0)).alias("open_windows"),
                             F.coalesce("closed_windows", F.lit(0)).alias("closed_windows")))
+
+
+# ------------------------------------------------------ data quality ---
+
+def clock_step_backs(spark: SparkSession, folder: str) -> DataFrame:
+    """Records stamped earlier than the record before them in their
+    partition: a consumer with a slow clock. Such steps make stream time
+    stand still and can turn later records late. The previous record is found
+    in two levels, so a hot partition is not sorted in one task."""
+    t = _telemetry(spark, folder, readings_only=False).select("part", "seq", "arrival_ms")
+    p = previous_values(t, ("part",), "seq", ("seq", "arrival_ms"))
+    return (p.filter(F.col("has_prev") & (F.col("arrival_ms") < F.col("prev_arrival_ms")))
+             .select("part", "seq", "arrival_ms", "prev_seq", "prev_arrival_ms",
+                     (F.col("prev_arrival_ms") - F.col("arrival_ms")).alias("step_back_ms")))
+
+
+# A reading of exactly this value is a device's "no data" sentinel.
+SENTINEL_READING = 1e9
+
+
+def reading_sentinels(spark: SparkSession, folder: str) -> DataFrame:
+    """Per tag, readings that carry no measurement: null, NaN, negative zero
+    or the 1e9 sentinel. Only tags with at least one such reading appear."""
+    t = _telemetry(spark, folder)
+    v = F.col("value")
+    out = t.groupBy(*KEY).agg(
+        F.count(F.lit(1)).alias("records"),
+        F.count(F.when(v.isNull(), 1)).alias("null_values"),
+        F.count(F.when(F.isnan(v), 1)).alias("nan_values"),
+        F.count(F.when(v.cast("string") == "-0.0", 1)).alias("negative_zero_values"),
+        F.count(F.when(v == F.lit(SENTINEL_READING), 1)).alias("sentinel_values"))
+    return out.filter((F.col("null_values") + F.col("nan_values") + F.col("negative_zero_values")
+                       + F.col("sentinel_values")) > 0)

@@ -69,6 +69,8 @@ CASES = {
     "producer_retry_duplicates": (reports.producer_retry_duplicates, oracle.PRODUCER_RETRY_DUPLICATES_SQL),
     "late_record_counts": (reports.late_record_counts, oracle.LATE_RECORD_COUNTS_SQL),
     "partition_progress": (reports.partition_progress, oracle.PARTITION_PROGRESS_SQL),
+    "clock_step_backs": (reports.clock_step_backs, oracle.CLOCK_STEP_BACKS_SQL),
+    "reading_sentinels": (reports.reading_sentinels, oracle.READING_SENTINELS_SQL),
 }
 
 FOLDERS = ("sf0.001", "odd")
