@@ -24,11 +24,12 @@ def _order() -> F.Column:
 def last_heartbeat_rows(heartbeats: DataFrame, at_ms: int | None = None, key=KEY,
                         fields=("part", "seq", "arrival_ms", "ts", "deleted")) -> DataFrame:
     """Per key, the whole last-arrived row (tombstones included), optionally
-    only among rows that arrived at or before at_ms. Computed with a partial
-    `max_by`, so a hot key costs one row per map task in the shuffle."""
+    only among rows that arrived at or before at_ms. Computed as a partial
+    maximum of a struct led by (arrival_ms, seq), so a hot key costs one row
+    per map task in the shuffle."""
     hb = heartbeats if at_ms is None else heartbeats.filter(F.col("arrival_ms") <= F.lit(at_ms))
-    rec = F.struct(*[F.col(c) for c in fields])
-    return (hb.groupBy(*key).agg(F.max_by(rec, _order()).alias("_r"))
+    rec = F.struct(_order().alias("_order"), *[F.col(c) for c in fields])
+    return (hb.groupBy(*key).agg(F.max(rec).alias("_r"))
               .select(*key, *[F.col("_r." + c).alias(c) for c in fields]))
 
 
@@ -56,9 +57,9 @@ def heartbeat_asof(windows: DataFrame, heartbeats: DataFrame, resolutions, key=K
     # A heartbeat counts for every window whose end index W satisfies
     # arrival <= W * d + g, i.e. W >= ceil((arrival - g) / d).
     pos = ceil_div(F.col("arrival_ms") - F.col("_g"), F.col("_d"))
-    rec = F.struct(*[F.col(c) for c in HB_FIELDS])
+    rec = F.struct(*[F.col(c) for c in HB_FIELDS])  # arrival_ms, then seq, lead the ordering
     buckets = (hb.groupBy("resolution", *key, pos.alias("_pos"))
-                 .agg(F.max_by(rec, _order()).alias("hb"))
+                 .agg(F.max(rec).alias("hb"))
                  .withColumn("_side", F.lit(0)))
     win = windows.withColumns({"_pos": floor_div(F.col("window_start_ms"), F.col("_d")) + 1,
                                "_side": F.lit(1)})

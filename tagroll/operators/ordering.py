@@ -39,7 +39,7 @@ def previous_values(df: DataFrame, key_cols, order_col: str, value_cols,
     kcols = list(sk.keys())
     rec = F.struct(F.col(order_col).alias("_o"), *[F.col(c).alias(c) for c in value_cols])
     d = df.withColumns({**sk, "_blk": ((F.col(order_col) - F.lit(lo)) / F.lit(width)).cast("bigint")})
-    last = d.groupBy(*kcols, "_blk").agg(F.max_by(rec, F.col(order_col)).alias("_last"))
+    last = d.groupBy(*kcols, "_blk").agg(F.max(rec).alias("_last"))
     prev_block = last.select(*kcols, "_blk", F.lag("_last").over(
         Window.partitionBy(*kcols).orderBy("_blk")).alias("_carry"))
     joined = d.join(prev_block, kcols + ["_blk"], "inner")
