@@ -23,13 +23,17 @@ from tagroll.operators.sizing import broadcast_if_small
 PART_WINDOW = ("resolution", "part", "window_start_ms")
 
 
-def close_table(records: DataFrame, time_col: str = "arrival_ms") -> DataFrame:
+def close_table(records: DataFrame, time_col: str = "arrival_ms", zero_grace: bool = False) -> DataFrame:
     """Per (resolution, part, window): the lowest seq of any record of the part
     whose time reaches the window's end plus grace (`late_after_seq`; records
     with a higher seq are late), and whether the window is closed.
 
     `records` carries `resolution`, `_d`, `_g`, `part`, `seq` and the time column.
+    With zero grace a record reaches a window's end exactly when it falls in
+    a later window, so one aggregate and one running minimum suffice.
     """
+    if zero_grace:
+        return _close_table_zero_grace(records, time_col)
     t = F.col(time_col)
     d, g = F.col("_d"), F.col("_g")
     # One partial aggregate per (part, window, shifted bucket); with grace 0 the
@@ -65,12 +69,26 @@ def close_table(records: DataFrame, time_col: str = "arrival_ms") -> DataFrame:
                     .alias("closed")))
 
 
+def _close_table_zero_grace(records: DataFrame, time_col: str) -> DataFrame:
+    t = F.col(time_col)
+    base = (records.groupBy("resolution", "_d", "part", window_start(t, F.col("_d")).alias("window_start_ms"))
+                   .agg(F.min("seq").alias("_minseq"), F.max(t).alias("_maxt")))
+    by_part = Window.partitionBy("resolution", "part")
+    later = by_part.orderBy(F.col("window_start_ms").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    return (base
+            .withColumn("late_after_seq", F.min("_minseq").over(later))
+            .withColumn("stream_time_ms", F.max("_maxt").over(by_part))
+            .select("resolution", "part", "window_start_ms", "late_after_seq", "stream_time_ms",
+                    (F.col("window_start_ms") + F.col("_d") <= F.col("stream_time_ms")).alias("closed")))
+
+
 def attach_close_state(records: DataFrame, time_col: str = "arrival_ms",
-                       table: DataFrame | None = None) -> DataFrame:
+                       table: DataFrame | None = None, zero_grace: bool = False) -> DataFrame:
     """Add `late` and `closed` to each record (which must carry the resolution
-    columns and `window_start_ms`)."""
+    columns and `window_start_ms`). Pass zero_grace when every resolution has
+    grace 0."""
     if table is None:
-        table = close_table(records, time_col)
+        table = close_table(records, time_col, zero_grace)
     table = broadcast_if_small(table.select(*[F.col(c).alias("_c_" + c) for c in PART_WINDOW],
                                             "late_after_seq", "stream_time_ms", "closed"))
     cond = None

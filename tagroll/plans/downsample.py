@@ -40,8 +40,9 @@ def windowed_records(telemetry: DataFrame, resolutions=(ONE_MINUTE,), time_col:
         recs = recs.filter(F.col(time_col).isNotNull())
     if dedupe:
         recs = dedupe_records(recs)
+    resolutions = validate_resolutions(resolutions)
     recs = tumbling_window(recs, resolutions, time_col)
-    return attach_close_state(recs, time_col)
+    return attach_close_state(recs, time_col, zero_grace=all(r.grace_ms == 0 for r in resolutions))
 
 
 def window_winners(telemetry: DataFrame, resolutions=(ONE_MINUTE,), time_col: str = "arrival_ms",

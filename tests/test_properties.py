@@ -21,6 +21,7 @@ TEL = "part int, seq bigint, arrival_ms bigint, tag_set string, name string, cla
 HB = "part int, seq bigint, arrival_ms bigint, tag_set string, name string, clazz string, id string, " \
      "ts bigint, deleted boolean"
 RESOLUTIONS = (Resolution("r10s", 10_000, 0), Resolution("r25s", 25_000, 3_000))
+ZERO_GRACE = (Resolution("r10s", 10_000, 0), Resolution("r25s", 25_000, 0))
 NAMES = ("temp", "Edge_Heartbeat", "edge_heartbeat")
 IDS = ("a", "b", None)
 PART_OF = {"a": 0, "b": 1, None: 1}
@@ -81,12 +82,13 @@ def histories(draw):
     return tel, hb
 
 
-@settings(max_examples=25, deadline=None, suppress_health_check=list(HealthCheck))
+@settings(max_examples=15, deadline=None, suppress_health_check=list(HealthCheck))
 @given(histories())
 def test_replay_matches_record_model(spark, history):
     tel, hb = history
     tdf = spark.createDataFrame(tel, TEL)
     hdf = spark.createDataFrame(hb, HB)
-    got = multi_resolution(tdf, hdf, RESOLUTIONS).collect()
-    want = [row for res in RESOLUTIONS for row in model(tel, hb, res)]
-    assert_same_rows(got, want)
+    for resolutions in (RESOLUTIONS, ZERO_GRACE):
+        got = multi_resolution(tdf, hdf, resolutions).collect()
+        want = [row for res in resolutions for row in model(tel, hb, res)]
+        assert_same_rows(got, want)
