@@ -3,6 +3,8 @@ reports and the whole downsampling job from bytes to encoded output."""
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +22,8 @@ from tagroll.sources.topics import decode_telemetry as decode_telemetry_records
 
 QUARANTINE_COLUMNS = ("topic", "part", "seq", "arrival_ms", "key", "value", "reason")
 
+log = logging.getLogger("tagroll.quarantine")
+
 
 def read_telemetry(spark: SparkSession, folder: str) -> DataFrame:
     """The telemetry topic from its earliest record, one row per record, raw
@@ -67,7 +71,7 @@ def reject_malformed(spark: SparkSession, folder: str) -> DataFrame:
     q = quarantine(tables.telemetry_wire(spark, folder), tables.heartbeat_wire(spark, folder))
     obs = Observation("quarantine")
     out = publish(q.observe(obs, F.count(F.lit(1)).alias("rejected")), "quarantine")
-    spark.conf.set("tagroll.last.rejected", str(obs.get.get("rejected", 0)))
+    log.info("quarantined %d undecodable records", obs.get.get("rejected", 0))
     return out
 
 
@@ -106,7 +110,8 @@ def key_encoding_variants(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def wire_downsample(telemetry_raw: DataFrame, heartbeat_raw: DataFrame, resolution: Resolution = ONE_MINUTE,
-                    prefix: str = TOPIC_PREFIX, observation: Observation | None = None) -> DataFrame:
+                    prefix: str = TOPIC_PREFIX, observation: Observation | None = None,
+                    time_col: str = "arrival_ms") -> DataFrame:
     """The whole job from topic records: decode both topics, downsample with
     heartbeat masking and encode the output key and value JSON. Redelivered
     copies need no removal: they cannot change the last-arrived record or the
@@ -117,7 +122,7 @@ def wire_downsample(telemetry_raw: DataFrame, heartbeat_raw: DataFrame, resoluti
     telemetry = trecs.filter(F.col("reason").isNull()).select(*decoded_columns("telemetry"))
     hrecs = classify_records(heartbeat_changelog(heartbeat_raw), "heartbeat")
     heartbeats = hrecs.filter(F.col("reason").isNull()).select(*decoded_columns("heartbeat"))
-    rows = downsample(telemetry, heartbeats, resolution)
+    rows = downsample(telemetry, heartbeats, resolution, time_col=time_col)
     return encode_rows(rows).select(F.lit(resolution.topic(prefix)).alias("topic"), "key", "value",
                                     "window_start_ms")
 
@@ -128,8 +133,7 @@ def downsample_wire_replay(spark: SparkSession, folder: str) -> DataFrame:
     traw, hraw = tables.telemetry_wire(spark, folder), tables.heartbeat_wire(spark, folder)
     q = work_dir(spark, "quarantine")
     quarantine(traw, hraw).write.parquet(q)
-    rejected = spark.read.parquet(q).count()
-    spark.conf.set("tagroll.last.rejected", str(rejected))
+    log.info("quarantined %d undecodable records", spark.read.parquet(q).count())
     return publish(wire_downsample(traw, hraw, ONE_MINUTE), ONE_MINUTE.topic())
 
 

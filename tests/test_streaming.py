@@ -89,3 +89,11 @@ def test_passthrough_stream_forwards_each_record_once(spark, data_dir):
     got = jobs.passthrough_stream(spark, folder)
     assert got.count() == got.select("part", "seq").distinct().count()
     assert got.filter("name = 'Edge_Heartbeat'").count() == 0
+
+
+def test_event_time_live_equals_event_time_replay(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.001")
+    got = jobs.downsample_event_time_live(spark, folder)
+    want = wire_downsample(tables.telemetry_wire(spark, folder), tables.heartbeat_wire(spark, folder),
+                           time_col="ts")
+    assert_same_rows(with_json(got.collect(), got.columns), with_json(want.collect(), want.columns))
