@@ -35,6 +35,7 @@ class LiveRun:
         self.root = root.rstrip("/")
         self.changelog = f"{self.root}/heartbeat_changelog"
         self.snapshots = f"{self.root}/heartbeat_snapshots"
+        self.horizons = f"{self.root}/heartbeat_hourly"
         self.output = f"{self.root}/output"
         self.quarantine = f"{self.root}/quarantine"
         self.hb_checkpoint = f"{self.root}/checkpoints/heartbeats"
@@ -46,10 +47,10 @@ def run_live(heartbeat_raw: DataFrame, telemetry_raw: DataFrame, run: LiveRun, r
     """Catch the heartbeat table up on its whole topic, then run the window
     query to the end of the telemetry topic."""
     q = start_heartbeat_query(heartbeat_raw, run.changelog, run.snapshots, run.hb_checkpoint,
-                              run.quarantine + "/heartbeats")
+                              run.quarantine + "/heartbeats", horizon_dir=run.horizons)
     q.awaitTermination()
     q, qq = start_window_query(telemetry_raw, run.changelog, run.output, run.checkpoint, resolutions, time_col,
-                               quarantine_dir=run.quarantine + "/telemetry")
+                               quarantine_dir=run.quarantine + "/telemetry", horizon_dir=run.horizons)
     q.awaitTermination()
     if qq is not None:
         qq.awaitTermination()

@@ -25,6 +25,7 @@ import io
 
 import pandas as pd
 import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -161,7 +162,7 @@ def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> Data
     from tagroll.sources.sinks import _fs
     fs, p = _fs(spark, path)
     if fs.exists(p):
-        return spark.read.schema(schema).parquet(path)
+        return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
     return spark.createDataFrame([], schema)
 
 
@@ -173,10 +174,19 @@ HEARTBEAT_SCHEMA = T.StructType([
 ])
 
 
-def heartbeat_batch_writer(changelog_dir: str, snapshot_dir: str, quarantine_dir: str | None = None):
+def heartbeat_batch_writer(changelog_dir: str, snapshot_dir: str, quarantine_dir: str | None = None,
+                           horizon_dir: str | None = None, horizon_ms: int = 3_600_000,
+                           margin_ms: int = 600_000):
     """foreachBatch function of the heartbeat query: append the batch to the
     changelog and publish a new compacted snapshot version, both once per
-    batch identity."""
+    batch identity.
+
+    With horizon_dir it also keeps compacted tables at hour boundaries: the
+    table at boundary H holds the last record per key among those that
+    arrived before H (tombstones kept). A boundary is compacted once the
+    heartbeat stream has reached H + margin_ms, and each one is built from the
+    previous one plus the changelog between them, so a lookup as of any
+    instant reads one compacted table and a short changelog tail."""
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         if batch_committed(spark, snapshot_dir, batch_id):
@@ -188,30 +198,71 @@ def heartbeat_batch_writer(changelog_dir: str, snapshot_dir: str, quarantine_dir
             write_batch_once(rejected, quarantine_dir, batch_id)
         write_batch_once(accepted, changelog_dir, batch_id)
         previous = latest_snapshot(spark, snapshot_dir, before=batch_id)
-        merged = last_heartbeat_rows(previous.unionByName(accepted))
-        write_batch_once(merged.select(*[f.name for f in HEARTBEAT_SCHEMA.fields]), snapshot_dir, batch_id)
+        merged = last_heartbeat_rows(previous.unionByName(accepted)).select(
+            *[f.name for f in HEARTBEAT_SCHEMA.fields])
+        write_batch_once(merged, snapshot_dir, batch_id)
+        if horizon_dir:
+            reached = merged.agg(F.max("arrival_ms")).first()[0]
+            if reached is not None:
+                _advance_horizon(spark, changelog_dir, horizon_dir, reached - margin_ms, horizon_ms)
     return write
 
 
-def latest_snapshot(spark: SparkSession, snapshot_dir: str, before: int | None = None) -> DataFrame:
-    """The newest complete snapshot version (last row per key, tombstones kept)."""
+def _versions(spark: SparkSession, folder: str) -> list[int]:
     from tagroll.sources.sinks import _fs
-    fs, p = _fs(spark, snapshot_dir)
-    versions = []
+    fs, p = _fs(spark, folder)
+    out = []
     if fs.exists(p):
         for st in fs.listStatus(p):
             name = st.getPath().getName()
             if name.startswith("batch_id="):
-                v = int(name.split("=", 1)[1])
-                if before is None or v < before:
-                    versions.append(v)
+                out.append(int(name.split("=", 1)[1]))
+    return sorted(out)
+
+
+def _advance_horizon(spark: SparkSession, changelog_dir: str, horizon_dir: str, safe_ms: int,
+                     horizon_ms: int) -> None:
+    """Compact the heartbeat changelog up to the newest hour boundary at or
+    before safe_ms, starting from the previous boundary's table."""
+    target = safe_ms - safe_ms % horizon_ms
+    done = _versions(spark, horizon_dir)
+    if done and done[-1] >= target:
+        return
+    log = spark.read.schema(HEARTBEAT_SCHEMA).parquet(changelog_dir).select(*HEARTBEAT_SCHEMA.fieldNames())
+    if done:
+        base = spark.read.schema(HEARTBEAT_SCHEMA).parquet(f"{horizon_dir.rstrip('/')}/batch_id={done[-1]}")
+        tail = log.filter((F.col("arrival_ms") >= done[-1]) & (F.col("arrival_ms") < target))
+        rows = base.unionByName(tail)
+    else:
+        rows = log.filter(F.col("arrival_ms") < target)
+    compacted = last_heartbeat_rows(rows).select(*[f.name for f in HEARTBEAT_SCHEMA.fields])
+    write_batch_once(compacted, horizon_dir, target)
+
+
+def heartbeats_for(spark: SparkSession, changelog_dir: str, horizon_dir: str | None, lo_ms: int,
+                   hi_ms: int) -> DataFrame:
+    """Heartbeat rows enough to answer every as-of lookup for instants in
+    [lo_ms, hi_ms]: the compacted table of the newest boundary at or before
+    lo_ms plus the changelog after that boundary up to hi_ms."""
+    log = _read_or_empty(spark, changelog_dir, HEARTBEAT_SCHEMA).filter(F.col("arrival_ms") <= hi_ms)
+    usable = [v for v in (_versions(spark, horizon_dir) if horizon_dir else []) if v <= lo_ms]
+    if not usable:
+        return log
+    h = usable[-1]
+    base = spark.read.schema(HEARTBEAT_SCHEMA).parquet(f"{horizon_dir.rstrip('/')}/batch_id={h}")
+    return base.unionByName(log.filter(F.col("arrival_ms") >= h))
+
+
+def latest_snapshot(spark: SparkSession, snapshot_dir: str, before: int | None = None) -> DataFrame:
+    """The newest complete snapshot version (last row per key, tombstones kept)."""
+    versions = [v for v in _versions(spark, snapshot_dir) if before is None or v < before]
     if not versions:
         return spark.createDataFrame([], HEARTBEAT_SCHEMA)
     return spark.read.schema(HEARTBEAT_SCHEMA).parquet(f"{snapshot_dir.rstrip('/')}/batch_id={max(versions)}")
 
 
 def window_batch_writer(changelog_dir: str, out_dir: str, resolutions, prefix: str = TOPIC_PREFIX,
-                        limit_ms: int = AGE_LIMIT_MS, quarantine_dir: str | None = None):
+                        limit_ms: int = AGE_LIMIT_MS, horizon_dir: str | None = None):
     """foreachBatch function of the telemetry query: mask the closed windows
     by the heartbeat as of their close, encode and publish once per batch."""
     resolutions = validate_resolutions(resolutions)
@@ -220,13 +271,22 @@ def window_batch_writer(changelog_dir: str, out_dir: str, resolutions, prefix: s
         spark = batch.sparkSession
         if batch_committed(spark, out_dir, batch_id):
             return
-        heartbeats = _read_or_empty(spark, changelog_dir, HEARTBEAT_SCHEMA)
-        detail = mask_windows(batch, heartbeats, resolutions, KEY, limit_ms)
-        rows = output_rows(detail, with_resolution=True)
-        encoded = encode_rows(rows).select(
-            "resolution", F.concat(F.lit(prefix), F.col("resolution"), F.lit(TOPIC_SUFFIX)).alias("topic"),
-            "key", "value", "window_start_ms")
-        write_batch_once(encoded, out_dir, batch_id)
+        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            now = F.col("window_end_ms") + F.col("_g")
+            lo, hi = batch.agg(F.min(now), F.max(now)).first()
+            if lo is None:
+                heartbeats = spark.createDataFrame([], HEARTBEAT_SCHEMA)
+            else:
+                heartbeats = heartbeats_for(spark, changelog_dir, horizon_dir, lo, hi)
+            detail = mask_windows(batch, heartbeats, resolutions, KEY, limit_ms)
+            rows = output_rows(detail, with_resolution=True)
+            encoded = encode_rows(rows).select(
+                "resolution", F.concat(F.lit(prefix), F.col("resolution"), F.lit(TOPIC_SUFFIX)).alias("topic"),
+                "key", "value", "window_start_ms")
+            write_batch_once(encoded, out_dir, batch_id)
+        finally:
+            batch.unpersist()
     return write
 
 
@@ -239,24 +299,28 @@ def quarantine_batch_writer(out_dir: str):
 # ----------------------------------------------------------- starting ---
 
 def start_heartbeat_query(raw_stream: DataFrame, changelog_dir: str, snapshot_dir: str, checkpoint: str,
-                          quarantine_dir: str | None = None, trigger: dict | None = None):
+                          quarantine_dir: str | None = None, trigger: dict | None = None,
+                          horizon_dir: str | None = None, horizon_ms: int = 3_600_000, margin_ms: int = 600_000):
     """Start the heartbeat query; run it to the end of the topic (trigger
     availableNow) before the telemetry query starts, then keep it running."""
     c = classify_records(heartbeat_changelog(raw_stream), "heartbeat")
-    w = (c.writeStream.foreachBatch(heartbeat_batch_writer(changelog_dir, snapshot_dir, quarantine_dir))
+    w = (c.writeStream.foreachBatch(heartbeat_batch_writer(changelog_dir, snapshot_dir, quarantine_dir,
+                                                           horizon_dir, horizon_ms, margin_ms))
           .option("checkpointLocation", checkpoint))
     return w.trigger(**(trigger or {"availableNow": True})).start()
 
 
 def start_window_query(raw_stream: DataFrame, changelog_dir: str, out_dir: str, checkpoint: str, resolutions,
                        time_col: str = "arrival_ms", prefix: str = TOPIC_PREFIX,
-                       quarantine_dir: str | None = None, trigger: dict | None = None):
+                       quarantine_dir: str | None = None, trigger: dict | None = None,
+                       horizon_dir: str | None = None):
     """Start the telemetry query: decode, window with per-partition state,
     mask and publish once per batch. Rejected records go to quarantine."""
     ship_package(raw_stream.sparkSession)
     readings, rejected = decoded_telemetry_stream(raw_stream)
     windows = closed_windows_stream(readings, resolutions, time_col)
-    q = (windows.writeStream.foreachBatch(window_batch_writer(changelog_dir, out_dir, resolutions, prefix))
+    q = (windows.writeStream.foreachBatch(window_batch_writer(changelog_dir, out_dir, resolutions, prefix,
+                                                              horizon_dir=horizon_dir))
                 .option("checkpointLocation", checkpoint).outputMode("append")
                 .trigger(**(trigger or {"availableNow": True})).start())
     qq = None

@@ -53,22 +53,26 @@ def _stage(spark, rows_by_file, folder):
 def test_restart_mid_stream_equals_replay(spark, scratch):
     tel_dir, hb_dir = os.path.join(scratch, "tel"), os.path.join(scratch, "hb")
     _stage(spark, BATCHES, tel_dir)
-    _stage(spark, [BEATS], hb_dir)
+    _stage(spark, [BEATS[:2], BEATS[2:]], hb_dir)
     run = jobs.LiveRun(os.path.join(scratch, "run"))
-    start_heartbeat_query(spark.readStream.schema(SCHEMA).parquet(hb_dir), run.changelog, run.snapshots,
-                          run.hb_checkpoint).awaitTermination()
+    # Compacted heartbeat tables every 20 s, 5 s behind the heartbeat stream.
+    start_heartbeat_query(spark.readStream.schema(SCHEMA).option("maxFilesPerTrigger", 1).parquet(hb_dir),
+                          run.changelog, run.snapshots, run.hb_checkpoint, horizon_dir=run.horizons,
+                          horizon_ms=20_000, margin_ms=5_000).awaitTermination()
 
     def stream():
         return spark.readStream.schema(SCHEMA).option("maxFilesPerTrigger", 1).parquet(tel_dir)
 
     q, _ = start_window_query(stream(), run.changelog, run.output, run.checkpoint, (ONE_MINUTE,),
-                              trigger={"processingTime": "0 seconds"})
+                              trigger={"processingTime": "0 seconds"}, horizon_dir=run.horizons)
     deadline = time.time() + 120
     while q.isActive and len(q.recentProgress) < 1 and time.time() < deadline:
         time.sleep(0.1)
     q.stop()
-    q, _ = start_window_query(stream(), run.changelog, run.output, run.checkpoint, (ONE_MINUTE,))
+    q, _ = start_window_query(stream(), run.changelog, run.output, run.checkpoint, (ONE_MINUTE,),
+                              horizon_dir=run.horizons)
     q.awaitTermination()
+    assert os.listdir(run.horizons)  # the lookups went through compacted heartbeat tables
     got = read_batches(spark, run.output).select("topic", "key", "value", "window_start_ms")
     traw = spark.createDataFrame([r for b in BATCHES for r in b], SCHEMA)
     want = wire_downsample(traw, spark.createDataFrame(BEATS, SCHEMA), ONE_MINUTE)
