@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagroll.config import Resolution, validate_resolutions
+from tagroll.config import validate_resolutions
 from tagroll.functions.time import window_start
 
 RES_COLS = ("resolution", "_d", "_g")
@@ -43,7 +43,3 @@ def tumbling_window(df: DataFrame, resolutions, time_col: str = "arrival_ms") ->
     out = with_resolutions(df, resolutions)
     start = window_start(F.col(time_col), F.col("_d"))
     return out.withColumns({"window_start_ms": start, "window_end_ms": start + F.col("_d")})
-
-
-def resolution_of(r) -> Resolution:
-    return r if isinstance(r, Resolution) else Resolution(*r)

@@ -478,3 +478,13 @@ FROM {_READINGS} GROUP BY ALL
 HAVING count(*) FILTER (WHERE value IS NULL OR isnan(value) OR value = 1e9
                         OR (value = 0 AND CAST(value AS VARCHAR) = '-0.0')) > 0
 """
+
+STALE_STREAKS_SQL = f"""
+WITH s AS (SELECT *, sum(CASE WHEN state = 'fresh' THEN 1 ELSE 0 END)
+                     OVER (PARTITION BY tag_set, name, myclass, id ORDER BY window_start_ms
+                           ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS run
+           FROM ({_WINDOW_STATE}))
+SELECT tag_set, name, myclass, id, min(window_start_ms) AS first_window_start_ms,
+       max(window_start_ms) AS last_window_start_ms, count(*) AS windows
+FROM s WHERE state <> 'fresh' GROUP BY tag_set, name, myclass, id, run
+"""

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagroll.config import KEY, ONE_MINUTE, TOPIC_PREFIX, TOPIC_SUFFIX, resolutions_from_table
+from tagroll.config import ONE_MINUTE, TOPIC_PREFIX, TOPIC_SUFFIX, resolutions_from_table
 from tagroll.config import window_configurations as expand_resolutions
 from tagroll.plans.downsample import downsample, multi_resolution
 from tagroll.session import work_dir
@@ -143,5 +143,5 @@ def window_configurations(spark: SparkSession, folder: str) -> DataFrame:
 __all__ = [
     "backfill_with_open_windows", "downsample_device_heartbeat", "downsample_event_time_replay",
     "downsample_replay", "encode_records", "multi_resolution_replay", "route_by_resolution",
-    "upsert_rollup_table", "window_configurations", "write_results_idempotent", "KEY",
+    "upsert_rollup_table", "window_configurations", "write_results_idempotent",
 ]

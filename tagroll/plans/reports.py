@@ -344,3 +344,20 @@ def reading_sentinels(spark: SparkSession, folder: str) -> DataFrame:
         F.count(F.when(v == F.lit(SENTINEL_READING), 1)).alias("sentinel_values"))
     return out.filter((F.col("null_values") + F.col("nan_values") + F.col("negative_zero_values")
                        + F.col("sentinel_values")) > 0)
+
+
+def stale_streaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Per tag, each maximal run of consecutive emitted one-minute rows whose
+    reading was blanked (gaps between emitted windows do not break a run):
+    first and last window start and the number of rows. Runs are found with
+    a running count of fresh rows over one row per tag and window."""
+    s = _one_minute_states(spark, folder)
+    order = Window.partitionBy(*OUT_KEY).orderBy("window_start_ms")
+    running = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    s = s.withColumn("_run", F.sum(F.col("fresh").cast("int")).over(running))
+    return (s.filter(~F.col("fresh"))
+             .groupBy(*OUT_KEY, "_run")
+             .agg(F.min("window_start_ms").alias("first_window_start_ms"),
+                  F.max("window_start_ms").alias("last_window_start_ms"),
+                  F.count(F.lit(1)).alias("windows"))
+             .drop("_run"))

@@ -15,10 +15,9 @@ from tagroll.operators.latest import latest_per_window as last_record_per_window
 from tagroll.operators.records import dedupe_records
 from tagroll.operators.records import drop_heartbeats as drop_heartbeat_records
 from tagroll.operators.windows import tumbling_window as assign_windows
-from tagroll.plans.downsample import window_winners, windowed_records
+from tagroll.plans.downsample import window_winners
 from tagroll.plans.replay_jobs import publish
 from tagroll.sources import tables
-from tagroll.sources.tables import TELEMETRY_COLUMNS
 
 # The instant the audit jobs look at: 2026-03-02T04:00:00Z.
 AUDIT_INSTANT_MS = 1772424000000
@@ -126,6 +125,5 @@ def join_heartbeat_asof(spark: SparkSession, folder: str) -> DataFrame:
 __all__ = [
     "dedupe_redelivered", "drop_heartbeats", "drop_late", "emit_on_close", "heartbeat_compaction",
     "heartbeat_is_fresh", "heartbeat_table_as_of", "join_heartbeat", "join_heartbeat_asof",
-    "latest_heartbeat", "latest_per_window", "passthrough", "tumbling_window", "TELEMETRY_COLUMNS",
-    "windowed_records",
+    "latest_heartbeat", "latest_per_window", "passthrough", "tumbling_window",
 ]

@@ -142,3 +142,10 @@ __all__ = [
     "key_encoding_variants", "read_heartbeats", "read_telemetry", "reading_type_profile",
     "reject_counts", "reject_malformed", "wire_downsample", "QUARANTINE_COLUMNS",
 ]
+
+
+def quarantine_reasons(spark: SparkSession, folder: str) -> DataFrame:
+    """Undecodable records per topic, partition and reason, to route fixes to
+    the producers that need them."""
+    q = quarantine(tables.telemetry_wire(spark, folder), tables.heartbeat_wire(spark, folder))
+    return q.groupBy("topic", "part", "reason").agg(F.count(F.lit(1)).alias("records"))

@@ -83,3 +83,12 @@ def test_variant_decode_keeps_json_types(spark, data_dir, sub):
             out.append((p, s, *vals))
         return out
     assert_same_rows(norm(got), norm(want))
+
+
+@pytest.mark.parametrize("sub", FOLDERS)
+def test_quarantine_reasons_add_up(spark, data_dir, sub):
+    folder = os.path.join(data_dir, sub)
+    by_reason = wire_jobs.quarantine_reasons(spark, folder)
+    total = by_reason.agg({"records": "sum"}).first()[0] or 0
+    assert total == len(_duck(folder).execute(oracle.REJECT_MALFORMED_SQL).fetchall())
+    assert by_reason.filter("reason IS NULL").count() == 0
