@@ -1,8 +1,7 @@
 """Settings of the downsampling job: resolutions, heartbeat rules and names.
 
-The defaults reproduce the behaviour of the telemetry aggregation service this
-library replaces. Every job takes them as arguments, so a caller can change any
-of them without touching the code.
+Every job takes these settings as arguments, so a caller can change any of
+them without touching the code.
 """
 
 from __future__ import annotations
