@@ -37,6 +37,36 @@ def build_session(app_name: str = "tagroll", master: str | None = None,
     return b.getOrCreate()
 
 
+def cluster_settings(total_cores: int, input_bytes: int) -> dict:
+    """Settings for a run over `input_bytes` of history on `total_cores`
+    executor cores.
+
+    Scans read 256 MiB splits. The largest shuffle carries the partially
+    aggregated winners, well under the input, so the shuffle starts with one
+    partition per 2 GiB of input (at least three waves of tasks, at most
+    50,000 to keep map output bookkeeping small); AQE then coalesces small
+    partitions and splits skewed ones, such as the windows of a hot tag. Side tables up to 64 MiB broadcast. Streaming state
+    lives in RocksDB with changelog checkpointing, so a restart reloads only
+    what changed.
+    """
+    split = 256 << 20
+    partitions = min(max(3 * total_cores, input_bytes // (2 << 30), 200), 50_000)
+    return {
+        "spark.sql.files.maxPartitionBytes": str(split),
+        "spark.sql.shuffle.partitions": str(int(partitions)),
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(split),
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.autoBroadcastJoinThreshold": str(64 << 20),
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+        "spark.sql.session.timeZone": "UTC",
+        "spark.ui.enabled": "false",
+    }
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and job outputs.
 
