@@ -131,9 +131,10 @@ def downsample_wire_replay(spark: SparkSession, folder: str) -> DataFrame:
     """Raw topic records to encoded one-minute output: the rows go to the
     one-minute topic folder, undecodable records to a quarantine folder."""
     traw, hraw = tables.telemetry_wire(spark, folder), tables.heartbeat_wire(spark, folder)
-    q = work_dir(spark, "quarantine")
-    quarantine(traw, hraw).write.parquet(q)
-    log.info("quarantined %d undecodable records", spark.read.parquet(q).count())
+    obs = Observation("quarantine")
+    quarantine(traw, hraw).observe(obs, F.count(F.lit(1)).alias("rejected")).write.parquet(
+        work_dir(spark, "quarantine"))
+    log.info("quarantined %d undecodable records", obs.get.get("rejected", 0))
     return publish(wire_downsample(traw, hraw, ONE_MINUTE), ONE_MINUTE.topic())
 
 

@@ -37,7 +37,7 @@ from tagroll.operators.records import drop_heartbeats
 from tagroll.operators.windows import with_resolutions
 from tagroll.plans.downsample import mask_windows, output_rows
 from tagroll.session import ship_package
-from tagroll.sources.sinks import batch_committed, write_batch_once
+from tagroll.sources.sinks import batch_committed, write_batch_once, write_kafka
 from tagroll.sources.topics import classify_records, decoded_columns, encode_rows, heartbeat_changelog, topic_records
 
 RECORD_FIELDS = ("part", "seq", "arrival_ms", "tag_set", "name", "clazz", "id", "ref_site_id", "asset_id",
@@ -262,9 +262,15 @@ def latest_snapshot(spark: SparkSession, snapshot_dir: str, before: int | None =
 
 
 def window_batch_writer(changelog_dir: str, out_dir: str, resolutions, prefix: str = TOPIC_PREFIX,
-                        limit_ms: int = AGE_LIMIT_MS, horizon_dir: str | None = None):
+                        limit_ms: int = AGE_LIMIT_MS, horizon_dir: str | None = None,
+                        kafka_options: dict | None = None):
     """foreachBatch function of the telemetry query: mask the closed windows
-    by the heartbeat as of their close, encode and publish once per batch."""
+    by the heartbeat as of their close, encode and publish once per batch.
+
+    With kafka_options the rows also go to each resolution's topic, before
+    the batch folder is committed: a batch replayed after a failure between
+    the two publishes to the topics again (at least once there), while the
+    folder keeps every row exactly once."""
     resolutions = validate_resolutions(resolutions)
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -284,6 +290,8 @@ def window_batch_writer(changelog_dir: str, out_dir: str, resolutions, prefix: s
             encoded = encode_rows(rows).select(
                 "resolution", F.concat(F.lit(prefix), F.col("resolution"), F.lit(TOPIC_SUFFIX)).alias("topic"),
                 "key", "value", "window_start_ms")
+            if kafka_options:
+                write_kafka(encoded, kafka_options)
             write_batch_once(encoded, out_dir, batch_id)
         finally:
             batch.unpersist()
@@ -313,14 +321,15 @@ def start_heartbeat_query(raw_stream: DataFrame, changelog_dir: str, snapshot_di
 def start_window_query(raw_stream: DataFrame, changelog_dir: str, out_dir: str, checkpoint: str, resolutions,
                        time_col: str = "arrival_ms", prefix: str = TOPIC_PREFIX,
                        quarantine_dir: str | None = None, trigger: dict | None = None,
-                       horizon_dir: str | None = None):
+                       horizon_dir: str | None = None, kafka_options: dict | None = None):
     """Start the telemetry query: decode, window with per-partition state,
     mask and publish once per batch. Rejected records go to quarantine."""
     ship_package(raw_stream.sparkSession)
     readings, rejected = decoded_telemetry_stream(raw_stream)
     windows = closed_windows_stream(readings, resolutions, time_col)
     q = (windows.writeStream.foreachBatch(window_batch_writer(changelog_dir, out_dir, resolutions, prefix,
-                                                              horizon_dir=horizon_dir))
+                                                              horizon_dir=horizon_dir,
+                                                              kafka_options=kafka_options))
                 .option("checkpointLocation", checkpoint).outputMode("append")
                 .trigger(**(trigger or {"availableNow": True})).start())
     qq = None
