@@ -45,9 +45,9 @@ def cluster_settings(total_cores: int, input_bytes: int) -> dict:
     aggregated winners, well under the input, so the shuffle starts with one
     partition per 2 GiB of input (at least three waves of tasks, at most
     50,000 to keep map output bookkeeping small); AQE then coalesces small
-    partitions and splits skewed ones, such as the windows of a hot tag. Side tables up to 64 MiB broadcast. Streaming state
-    lives in RocksDB with changelog checkpointing, so a restart reloads only
-    what changed.
+    partitions and splits skewed ones, such as the windows of a hot tag. Side tables up to 64 MiB broadcast. The
+    streaming deduplication state lives in RocksDB with changelog
+    checkpointing, so a restart reloads only what changed.
     """
     split = 256 << 20
     partitions = min(max(3 * total_cores, input_bytes // (2 << 30), 200), 50_000)
@@ -89,29 +89,3 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, name: str) -> str:
     """A new folder, unique to this call, under the shared checkpoint folder."""
     return f"{checkpoint_dir(spark)}/tagroll-work/{name}-{uuid.uuid4().hex[:12]}"
-
-
-_SHIPPED: set = set()
-
-
-def ship_package(spark: SparkSession) -> None:
-    """Make this package importable by Python workers, for the jobs that run
-    pandas code in tasks. The driver zips the package once per application
-    and distributes it with `addPyFile`."""
-    import os
-    import zipfile
-
-    app = spark.sparkContext.applicationId
-    if app in _SHIPPED:
-        return
-    root = os.path.dirname(os.path.abspath(__file__))
-    fd, path = tempfile.mkstemp(prefix="tagroll-", suffix=".zip")
-    os.close(fd)
-    with zipfile.ZipFile(path, "w") as z:
-        for base, _, files in os.walk(root):
-            for f in files:
-                if f.endswith(".py") or f.endswith(".sql"):
-                    full = os.path.join(base, f)
-                    z.write(full, os.path.relpath(full, os.path.dirname(root)))
-    spark.sparkContext.addPyFile(path)
-    _SHIPPED.add(app)

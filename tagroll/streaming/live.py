@@ -5,67 +5,51 @@ Two streaming queries cooperate:
 * the heartbeat query decodes the heartbeat changelog and, per micro-batch,
   appends the accepted records to a changelog folder and publishes a new
   compacted snapshot version (last record per key, tombstones kept);
-* the telemetry query decodes readings and keeps, per resolution and source
-  partition, the partition's stream time and its open windows in Spark's
-  state store. A record is late when its window end plus grace is at or
-  before the stream time of the records before it; a window is emitted once
-  the stream time reaches its end plus grace. This is the per-partition
-  stream time of the replay, which a global watermark cannot express.
-
-Emitted windows go through `foreachBatch`: the heartbeat of each tag as of
-window end + grace is looked up in the changelog folder, the reading is
-masked, key and value are encoded, and the rows are written once per batch
-identity, so a replayed micro-batch or a restart from the checkpoint
-publishes nothing twice.
+* the telemetry query decodes readings and hands each micro-batch to
+  `foreachBatch`, which advances the window state with the same DataFrame
+  operators as the replay. The state is two versioned tables in the shared
+  folder: per (resolution, source partition) the stream time and highest
+  offset seen, and one row per open (resolution, partition, tag, window)
+  holding its last-arrived record. A record is late when its window end
+  plus grace is at or before the stream time of the records before it; a
+  window is emitted once its partition's stream time reaches its end plus
+  grace. This is the per-partition stream time of the replay, which a
+  global watermark cannot express.
+
+Every step is a distributed join or aggregate keyed by partition and tag, so
+no task holds a whole source partition, and a hot partition or tag is split
+by the partial aggregates and adaptive execution like any other key. The
+emitted windows are masked by the heartbeat of each tag as of window end +
+grace, looked up in the changelog folder, then key and value are encoded
+and the rows are written once per batch identity, so a replayed micro-batch
+or a restart from the checkpoint publishes nothing twice.
 """
 
 from __future__ import annotations
 
-import io
-
-import pandas as pd
-import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from tagroll.config import AGE_LIMIT_MS, HEARTBEAT_NAME, KEY, TOPIC_PREFIX, TOPIC_SUFFIX, validate_resolutions
 from tagroll.operators.heartbeat import last_heartbeat_rows
+from tagroll.operators.lateness import attach_close_state
+from tagroll.operators.latest import PAYLOAD, latest_per_window
 from tagroll.operators.records import drop_heartbeats
-from tagroll.operators.windows import with_resolutions
+from tagroll.operators.sizing import broadcast_if_small
+from tagroll.operators.windows import tumbling_window
 from tagroll.plans.downsample import mask_windows, output_rows
-from tagroll.session import ship_package
 from tagroll.sources.sinks import batch_committed, write_batch_once, write_kafka
 from tagroll.sources.topics import classify_records, decoded_columns, encode_rows, heartbeat_changelog, topic_records
 
 RECORD_FIELDS = ("part", "seq", "arrival_ms", "tag_set", "name", "clazz", "id", "ref_site_id", "asset_id",
                  "site_date", "value", "latest_value", "ts")
 
-WINDOW_SCHEMA = T.StructType([
-    T.StructField("resolution", T.StringType()), T.StructField("_d", T.LongType()),
-    T.StructField("_g", T.LongType()),
-    T.StructField("part", T.IntegerType()), T.StructField("seq", T.LongType()),
-    T.StructField("arrival_ms", T.LongType()),
-    *[T.StructField(c, T.StringType()) for c in ("tag_set", "name", "clazz", "id", "ref_site_id", "asset_id",
-                                                 "site_date")],
-    T.StructField("value", T.StringType()), T.StructField("latest_value", T.StringType()),
-    T.StructField("ts", T.LongType()),
-    T.StructField("window_start_ms", T.LongType()), T.StructField("window_end_ms", T.LongType()),
-])
-
-# Readings cross into pandas as text: pandas has one NaN for both a SQL NULL
-# and a NaN reading, and the two must stay apart.
-_READINGS = ("value", "latest_value")
-
-STATE_SCHEMA = T.StructType([
-    T.StructField("stream_time_ms", T.LongType()),
-    T.StructField("max_seq", T.LongType()),
-    T.StructField("open_windows", T.BinaryType()),
-])
-
-_WINDOW_COLS = [f.name for f in WINDOW_SCHEMA.fields]
+# Columns of one open window in the state table: resolution, partition, tag
+# key and window, with the whole last-arrived record.
+WINDOW_COLUMNS = ("resolution", "_d", "_g", "part", "tag_set", "name", "clazz", "id", "window_start_ms",
+                  "window_end_ms", *[c for c in PAYLOAD if c != "part"])
 
 
 # ------------------------------------------------------------ decoding ---
@@ -88,72 +72,80 @@ def decoded_heartbeat_stream(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     return ok, bad
 
 
-# --------------------------------------------------- per-partition state ---
-
-def _to_bytes(pdf: pd.DataFrame) -> bytes:
-    table = pa.Table.from_pandas(pdf, preserve_index=False)
-    sink = io.BytesIO()
-    with pa.ipc.new_stream(sink, table.schema) as w:
-        w.write_table(table)
-    return sink.getvalue()
+# ------------------------------------------------------- window state ---
 
+def _newest_before(spark: SparkSession, folder: str, batch_id: int) -> DataFrame | None:
+    """The newest version written for a batch before `batch_id`, or None."""
+    versions = [v for v in _versions(spark, folder) if v < batch_id]
+    if not versions:
+        return None
+    return spark.read.parquet(f"{folder.rstrip('/')}/batch_id={versions[-1]}")
+
+
+def advance_windows(readings: DataFrame, batch_id: int, state_dir: str, resolutions,
+                    time_col: str = "arrival_ms", marker: str = HEARTBEAT_NAME) -> DataFrame:
+    """Advance the window state by one micro-batch of decoded readings and
+    return the windows it closes, each with its last-arrived non-late record.
+
+    State version `batch_id` is computed from the newest versions before it
+    and the batch, and written once to `<state_dir>/progress` (per resolution
+    and partition: stream time, highest offset) and `<state_dir>/windows`
+    (every window touched, with `closed`). A replayed batch recomputes the
+    same version from the same inputs, so a crash between the writes leaves
+    nothing to repair. Records at or below a partition's highest offset
+    already seen are redeliveries and are skipped."""
+    spark = readings.sparkSession
+    resolutions = validate_resolutions(resolutions)
+    zero_grace = all(r.grace_ms == 0 for r in resolutions)
+    progress_dir, windows_dir = f"{state_dir.rstrip('/')}/progress", f"{state_dir.rstrip('/')}/windows"
+    t = F.col(time_col)
 
-def _from_bytes(b: bytes) -> pd.DataFrame:
-    return pa.ipc.open_stream(io.BytesIO(b)).read_all().to_pandas()
-
-
-def _advance_partition(key, batches, state):
-    """Feed one micro-batch of one (resolution, partition) through its
-    windows, in offset order, and emit the windows it closes.
-
-    Records at or below the highest offset already seen are redeliveries and
-    are skipped. Everything is vectorised over the batch."""
-    new = pd.concat(list(batches), ignore_index=True)
-    if state.exists:
-        stream_time, max_seq, blob = state.get
-        open_w = _from_bytes(blob)
-    else:
-        stream_time, max_seq, open_w = None, None, None
-    new = new.sort_values("seq", kind="stable").drop_duplicates("seq", keep="first")
-    if max_seq is not None:
-        new = new[new["seq"] > max_seq]
-    if new.empty:
-        return
-    t = new["_t"].astype("int64")
-    d, g = int(new["_d"].iloc[0]), int(new["_g"].iloc[0])
-    before = t.cummax().shift(1)
-    if stream_time is not None:
-        before = before.fillna(stream_time).clip(lower=stream_time)
-    start = t - (t % d)
-    end = start + d
-    late = before.notna() & (end + g <= before)
-    kept = new.loc[~late.to_numpy()].copy()
-    kept["window_start_ms"] = start[~late.to_numpy()].to_numpy()
-    kept["window_end_ms"] = kept["window_start_ms"] + d
-    kept = kept[_WINDOW_COLS]
-    pool = kept if open_w is None or open_w.empty else pd.concat([open_w[_WINDOW_COLS], kept], ignore_index=True)
-    pool = pool.sort_values("seq", kind="stable").drop_duplicates(
-        list(KEY) + ["window_start_ms"], keep="last")
-    new_time = int(t.max()) if stream_time is None else max(int(stream_time), int(t.max()))
-    closed = (pool["window_end_ms"] + g) <= new_time
-    state.update((new_time, int(new["seq"].max()), _to_bytes(pool.loc[~closed.to_numpy()].reset_index(drop=True))))
-    out = pool.loc[closed.to_numpy()]
-    if not out.empty:
-        yield out.reset_index(drop=True)
-
-
-def closed_windows_stream(readings: DataFrame, resolutions, time_col: str = "arrival_ms",
-                          marker: str = HEARTBEAT_NAME) -> DataFrame:
-    """The stream of closed windows, each with its last-arrived non-late
-    record, at every resolution. Each resolution keeps its own state."""
     recs = drop_heartbeats(readings, marker)
     if time_col != "arrival_ms":
-        recs = recs.filter(F.col(time_col).isNotNull())
-    recs = with_resolutions(recs.select(*RECORD_FIELDS), resolutions).withColumns(
-        {"_t": F.col(time_col), **{c: F.col(c).cast("string") for c in _READINGS}})
-    out = recs.groupBy("resolution", "part").applyInPandasWithState(
-        _advance_partition, WINDOW_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
-    return out.withColumns({c: F.col(c).cast("double") for c in _READINGS})
+        recs = recs.filter(t.isNotNull())
+    recs = tumbling_window(recs.select(*RECORD_FIELDS), resolutions, time_col)
+    progress = _newest_before(spark, progress_dir, batch_id)
+    if progress is None:
+        recs = recs.withColumns({"_prev_time": F.lit(None).cast("bigint"), "_prev_seq": F.lit(None).cast("bigint")})
+    else:
+        prev = progress.select("resolution", "part", F.col("stream_time_ms").alias("_prev_time"),
+                               F.col("max_seq").alias("_prev_seq"))
+        recs = (recs.join(broadcast_if_small(prev), ["resolution", "part"], "left")
+                    .filter(F.col("_prev_seq").isNull() | (F.col("seq") > F.col("_prev_seq"))))
+    recs = recs.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        # Lateness inside the batch comes from the batch's own close table;
+        # a window the previous stream time already passed takes no record.
+        flagged = attach_close_state(recs, time_col, zero_grace=zero_grace)
+        passed = F.coalesce(F.col("window_end_ms") + F.col("_g") <= F.col("_prev_time"), F.lit(False))
+        kept = flagged.filter(~(F.col("late") | passed))
+
+        batch_progress = recs.groupBy("resolution", "part").agg(
+            F.max(t).alias("stream_time_ms"), F.max("seq").alias("max_seq"))
+        if progress is not None:
+            batch_progress = (batch_progress.unionByName(progress.select(*batch_progress.columns))
+                                            .groupBy("resolution", "part")
+                                            .agg(F.max("stream_time_ms").alias("stream_time_ms"),
+                                                 F.max("max_seq").alias("max_seq")))
+        write_batch_once(batch_progress, progress_dir, batch_id)
+        now_progress = spark.read.parquet(f"{progress_dir}/batch_id={int(batch_id)}")
+
+        pool = kept.select(*WINDOW_COLUMNS)
+        previous = _newest_before(spark, windows_dir, batch_id)
+        if previous is not None:
+            pool = previous.filter(~F.col("closed")).select(*WINDOW_COLUMNS).unionByName(pool)
+        payload = [c for c in PAYLOAD if c != "part"]
+        winners = latest_per_window(pool, key=("part", *KEY), payload=payload).drop("_min_seq", "_max_seq")
+        times = now_progress.select("resolution", "part", F.col("stream_time_ms").alias("_now"))
+        state = (winners.join(broadcast_if_small(times), ["resolution", "part"], "left")
+                        .withColumn("closed", F.coalesce(F.col("window_end_ms") + F.col("_g") <= F.col("_now"),
+                                                         F.lit(False)))
+                        .select(*WINDOW_COLUMNS, "closed"))
+        write_batch_once(state, windows_dir, batch_id)
+    finally:
+        recs.unpersist()
+    out = spark.read.parquet(f"{windows_dir}/batch_id={int(batch_id)}")
+    return out.filter(F.col("closed")).drop("closed")
 
 
 # ------------------------------------------------------------- sinks ---
@@ -261,11 +253,13 @@ def latest_snapshot(spark: SparkSession, snapshot_dir: str, before: int | None =
     return spark.read.schema(HEARTBEAT_SCHEMA).parquet(f"{snapshot_dir.rstrip('/')}/batch_id={max(versions)}")
 
 
-def window_batch_writer(changelog_dir: str, out_dir: str, resolutions, prefix: str = TOPIC_PREFIX,
+def window_batch_writer(changelog_dir: str, out_dir: str, state_dir: str, resolutions,
+                        time_col: str = "arrival_ms", prefix: str = TOPIC_PREFIX,
                         limit_ms: int = AGE_LIMIT_MS, horizon_dir: str | None = None,
                         kafka_options: dict | None = None):
-    """foreachBatch function of the telemetry query: mask the closed windows
-    by the heartbeat as of their close, encode and publish once per batch.
+    """foreachBatch function of the telemetry query: advance the window state
+    by the batch of decoded readings, mask the windows it closes by the
+    heartbeat as of their close, encode and publish once per batch.
 
     With kafka_options the rows also go to each resolution's topic, before
     the batch folder is committed: a batch replayed after a failure between
@@ -277,6 +271,7 @@ def window_batch_writer(changelog_dir: str, out_dir: str, resolutions, prefix: s
         spark = batch.sparkSession
         if batch_committed(spark, out_dir, batch_id):
             return
+        batch = advance_windows(batch, batch_id, state_dir, resolutions, time_col)
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             now = F.col("window_end_ms") + F.col("_g")
@@ -321,17 +316,19 @@ def start_heartbeat_query(raw_stream: DataFrame, changelog_dir: str, snapshot_di
 def start_window_query(raw_stream: DataFrame, changelog_dir: str, out_dir: str, checkpoint: str, resolutions,
                        time_col: str = "arrival_ms", prefix: str = TOPIC_PREFIX,
                        quarantine_dir: str | None = None, trigger: dict | None = None,
-                       horizon_dir: str | None = None, kafka_options: dict | None = None):
-    """Start the telemetry query: decode, window with per-partition state,
-    mask and publish once per batch. Rejected records go to quarantine."""
-    ship_package(raw_stream.sparkSession)
+                       horizon_dir: str | None = None, kafka_options: dict | None = None,
+                       state_dir: str | None = None):
+    """Start the telemetry query: decode, advance the window state, mask and
+    publish once per batch. Rejected records go to quarantine. The window
+    state lives in `state_dir`, by default beside the checkpoint, and a
+    restart from the same checkpoint continues from it."""
+    state_dir = state_dir or checkpoint.rstrip("/") + "-state"
     readings, rejected = decoded_telemetry_stream(raw_stream)
-    windows = closed_windows_stream(readings, resolutions, time_col)
-    q = (windows.writeStream.foreachBatch(window_batch_writer(changelog_dir, out_dir, resolutions, prefix,
-                                                              horizon_dir=horizon_dir,
-                                                              kafka_options=kafka_options))
-                .option("checkpointLocation", checkpoint).outputMode("append")
-                .trigger(**(trigger or {"availableNow": True})).start())
+    q = (readings.writeStream.foreachBatch(window_batch_writer(changelog_dir, out_dir, state_dir, resolutions,
+                                                               time_col, prefix, horizon_dir=horizon_dir,
+                                                               kafka_options=kafka_options))
+                 .option("checkpointLocation", checkpoint)
+                 .trigger(**(trigger or {"availableNow": True})).start())
     qq = None
     if quarantine_dir:
         qq = (rejected.writeStream.foreachBatch(quarantine_batch_writer(quarantine_dir))
