@@ -26,7 +26,9 @@ PART_WINDOW = ("resolution", "part", "window_start_ms")
 def close_table(records: DataFrame, time_col: str = "arrival_ms", zero_grace: bool = False) -> DataFrame:
     """Per (resolution, part, window): the lowest seq of any record of the part
     whose time reaches the window's end plus grace (`late_after_seq`; records
-    with a higher seq are late), and whether the window is closed.
+    with a higher seq are late), that record's time (`closed_by_ms`, the
+    moment the partition's stream time passed the window), and whether the
+    window is closed.
 
     `records` carries `resolution`, `_d`, `_g`, `part`, `seq` and the time column.
     With zero grace a record reaches a window's end exactly when it falls in
@@ -43,11 +45,13 @@ def close_table(records: DataFrame, time_col: str = "arrival_ms", zero_grace: bo
             .groupBy("resolution", "_d", "_g", "part",
                      window_start(F.col("_t"), d).alias("window_start_ms"),
                      floor_div(F.col("_t") - g, d).alias("_pos"))
-            .agg(F.min("seq").alias("_minseq"), F.max("_t").alias("_maxt")))
+            .agg(F.min("seq").alias("_minseq"), F.max("_t").alias("_maxt"),
+                 F.min_by("_t", "seq").alias("_firstt")))
     # Data points: records whose time t satisfies floor((t - g) / d) >= pos
     # reach every window whose end index is at most pos.
     data = (base.groupBy("resolution", "_d", "_g", "part", "_pos")
-                .agg(F.min("_minseq").alias("_minseq"), F.max("_maxt").alias("_maxt"))
+                .agg(F.min("_minseq").alias("_minseq"), F.max("_maxt").alias("_maxt"),
+                     F.min_by("_firstt", "_minseq").alias("_firstt"))
                 .withColumn("_side", F.lit(0))
                 .withColumn("window_start_ms", F.lit(None).cast("bigint")))
     # Query points: each window holding data asks for its end index.
@@ -55,16 +59,19 @@ def close_table(records: DataFrame, time_col: str = "arrival_ms", zero_grace: bo
                  .withColumn("_pos", floor_div(F.col("window_start_ms"), F.col("_d")) + 1)
                  .withColumn("_side", F.lit(1))
                  .withColumn("_minseq", F.lit(None).cast("bigint"))
-                 .withColumn("_maxt", F.lit(None).cast("bigint")))
+                 .withColumn("_maxt", F.lit(None).cast("bigint"))
+                 .withColumn("_firstt", F.lit(None).cast("bigint")))
     both = data.unionByName(query)
     by_part = Window.partitionBy("resolution", "part")
     suffix = by_part.orderBy(F.col("_pos").desc(), F.col("_side")).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
+    first = F.when(F.col("_side") == 0, F.struct("_minseq", "_firstt"))
     return (both
             .withColumn("late_after_seq", F.min("_minseq").over(suffix))
+            .withColumn("closed_by_ms", F.min(first).over(suffix)["_firstt"])
             .withColumn("stream_time_ms", F.max("_maxt").over(by_part))
             .filter(F.col("_side") == 1)
-            .select("resolution", "part", "window_start_ms", "late_after_seq", "stream_time_ms",
+            .select("resolution", "part", "window_start_ms", "late_after_seq", "closed_by_ms", "stream_time_ms",
                     (F.col("window_start_ms") + F.col("_d") + F.col("_g") <= F.col("stream_time_ms"))
                     .alias("closed")))
 
@@ -72,13 +79,15 @@ def close_table(records: DataFrame, time_col: str = "arrival_ms", zero_grace: bo
 def _close_table_zero_grace(records: DataFrame, time_col: str) -> DataFrame:
     t = F.col(time_col)
     base = (records.groupBy("resolution", "_d", "part", window_start(t, F.col("_d")).alias("window_start_ms"))
-                   .agg(F.min("seq").alias("_minseq"), F.max(t).alias("_maxt")))
+                   .agg(F.min("seq").alias("_minseq"), F.max(t).alias("_maxt"),
+                        F.min_by(t, "seq").alias("_firstt")))
     by_part = Window.partitionBy("resolution", "part")
     later = by_part.orderBy(F.col("window_start_ms").desc()).rowsBetween(Window.unboundedPreceding, -1)
     return (base
             .withColumn("late_after_seq", F.min("_minseq").over(later))
+            .withColumn("closed_by_ms", F.min(F.struct("_minseq", "_firstt")).over(later)["_firstt"])
             .withColumn("stream_time_ms", F.max("_maxt").over(by_part))
-            .select("resolution", "part", "window_start_ms", "late_after_seq", "stream_time_ms",
+            .select("resolution", "part", "window_start_ms", "late_after_seq", "closed_by_ms", "stream_time_ms",
                     (F.col("window_start_ms") + F.col("_d") <= F.col("stream_time_ms")).alias("closed")))
 
 

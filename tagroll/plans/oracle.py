@@ -332,6 +332,20 @@ SELECT pp.part, stream_time_ms, records,
 FROM pp
 """
 
+WINDOW_CLOSE_DELAYS_SQL = f"""
+WITH recs AS (SELECT DISTINCT part, seq, arrival_ms AS t FROM {_READINGS}),
+res AS (SELECT name AS resolution, duration_ms AS d, coalesce(grace_ms, 0) AS g FROM resolutions),
+win AS (SELECT DISTINCT res.resolution, res.d, res.g, recs.part, t - ((t % d) + d) % d AS ws
+        FROM recs CROSS JOIN res),
+closing AS (
+  SELECT win.resolution, win.part, win.ws, arg_min(recs.t, recs.seq) - (win.ws + win.d + win.g) AS delay
+  FROM win JOIN recs ON recs.part = win.part AND recs.t >= win.ws + win.d + win.g
+  GROUP BY win.resolution, win.part, win.ws, win.d, win.g)
+SELECT resolution, part, count(*) AS windows_closed, min(delay) AS min_delay_ms, avg(delay) AS avg_delay_ms,
+       max(delay) AS max_delay_ms
+FROM closing GROUP BY resolution, part
+"""
+
 WINDOW_CONFIGURATIONS_SQL = """
 SELECT name, duration_ms, 0::BIGINT AS grace_ms, 'telemetry-window-aggregation-store-' || name AS store_name,
        'aggregation.' || name || '.json' AS topic FROM resolutions

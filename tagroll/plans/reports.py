@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from tagroll.config import AGE_LIMIT_MS, HEARTBEAT_NAME, KEY, ONE_MINUTE, resolutions_from_table
 from tagroll.functions.names import normalized_name
 from tagroll.functions.time import floor_div
+from tagroll.operators.lateness import close_table
 from tagroll.operators.ordering import previous_values
 from tagroll.operators.records import dedupe_records, drop_heartbeats
+from tagroll.operators.windows import tumbling_window
 from tagroll.plans.downsample import downsample, downsample_detail, windowed_records
 from tagroll.sources import tables
 
@@ -297,6 +299,29 @@ def late_record_counts(spark: SparkSession, folder: str) -> DataFrame:
     return out.observe(obs, F.sum("late").alias("late_total"))
 
 
+def window_close_delays(spark: SparkSession, folder: str) -> DataFrame:
+    """Per resolution and partition, how long after a window's end plus grace
+    the partition's stream time passed it: the time of the first record (in
+    offset order) that reached it, minus that instant. This is the emission
+    delay of the continuous job, to size alerting; an idle partition shows
+    long delays. Only windows holding records and already passed count.
+
+    Built on the job's own close table (one row per partition and window),
+    so the work is two small aggregates and no pass over raw records."""
+    res = resolutions_from_table(tables.resolutions(spark, folder))
+    recs = tumbling_window(_telemetry(spark, folder).select("part", "seq", "arrival_ms"), res)
+    table = close_table(recs, zero_grace=all(r.grace_ms == 0 for r in res))
+    bounds = {r.name: r.duration_ms + r.grace_ms for r in res}
+    after = F.lit(None).cast("bigint")
+    for name, span in bounds.items():
+        after = F.when(F.col("resolution") == name, F.lit(int(span))).otherwise(after)
+    delay = F.col("closed_by_ms") - (F.col("window_start_ms") + after)
+    return (table.filter(F.col("closed"))
+                 .groupBy("resolution", "part")
+                 .agg(F.count(F.lit(1)).alias("windows_closed"), F.min(delay).alias("min_delay_ms"),
+                      F.avg(delay).alias("avg_delay_ms"), F.max(delay).alias("max_delay_ms")))
+
+
 def partition_progress(spark: SparkSession, folder: str) -> DataFrame:
     """Per partition: stream time, records, and tag windows still open or
     already closed."""

@@ -70,6 +70,7 @@ CASES = {
     "late_record_counts": (reports.late_record_counts, oracle.LATE_RECORD_COUNTS_SQL),
     "partition_progress": (reports.partition_progress, oracle.PARTITION_PROGRESS_SQL),
     "clock_step_backs": (reports.clock_step_backs, oracle.CLOCK_STEP_BACKS_SQL),
+    "window_close_delays": (reports.window_close_delays, oracle.WINDOW_CLOSE_DELAYS_SQL),
     "reading_sentinels": (reports.reading_sentinels, oracle.READING_SENTINELS_SQL),
     "stale_streaks": (reports.stale_streaks, oracle.STALE_STREAKS_SQL),
 }

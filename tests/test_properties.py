@@ -92,3 +92,32 @@ def test_replay_matches_record_model(spark, history):
         got = multi_resolution(tdf, hdf, resolutions).collect()
         want = [row for res in resolutions for row in model(tel, hb, res)]
         assert_same_rows(got, want)
+
+
+def close_model(tel, res: Resolution):
+    """Closed windows of each partition with the time of the first record, in
+    offset order, whose time reaches the window end plus grace."""
+    d, g = res.duration_ms, res.grace_ms
+    recs = sorted({(r[0], r[1], r[2]) for r in tel if r[4] != "Edge_Heartbeat"}, key=lambda r: (r[0], r[1]))
+    out = []
+    for part, ws in {(r[0], r[2] - r[2] % d) for r in recs}:
+        closers = [r[2] for r in recs if r[0] == part and r[2] >= ws + d + g]
+        if closers:
+            out.append((res.name, part, ws, closers[0]))
+    return out
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=list(HealthCheck))
+@given(histories())
+def test_close_table_names_the_closing_record(spark, history):
+    from tagroll.operators.lateness import close_table
+    from tagroll.operators.records import drop_heartbeats
+    from tagroll.operators.windows import tumbling_window
+
+    tel, _ = history
+    tdf = drop_heartbeats(spark.createDataFrame(tel, TEL))
+    for resolutions in (RESOLUTIONS, ZERO_GRACE):
+        table = close_table(tumbling_window(tdf, resolutions),
+                            zero_grace=all(r.grace_ms == 0 for r in resolutions))
+        got = table.filter("closed").select("resolution", "part", "window_start_ms", "closed_by_ms").collect()
+        assert_same_rows(got, [row for res in resolutions for row in close_model(tel, res)])
