@@ -332,6 +332,19 @@ SELECT pp.part, stream_time_ms, records,
 FROM pp
 """
 
+OPEN_WINDOW_SNAPSHOT_SQL = f"""
+WITH tw AS (
+  SELECT *, arrival_ms - ((arrival_ms % 60000) + 60000) % 60000 AS ws,
+         max(arrival_ms) OVER (PARTITION BY part ORDER BY seq
+                               RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS st,
+         max(arrival_ms) OVER (PARTITION BY part) AS pmax
+  FROM {_READINGS})
+SELECT part, tag_set, name, clazz AS myclass, id, ws AS window_start_ms, ws + 60000 AS window_end_ms, seq,
+       arrival_ms, value, latest_value, ts, pmax AS stream_time_ms
+FROM tw WHERE NOT coalesce(ws + 60000 <= st, FALSE) AND ws + 60000 > pmax
+QUALIFY row_number() OVER (PARTITION BY tag_set, name, clazz, id, ws ORDER BY seq DESC) = 1
+"""
+
 WINDOW_CLOSE_DELAYS_SQL = f"""
 WITH recs AS (SELECT DISTINCT part, seq, arrival_ms AS t FROM {_READINGS}),
 res AS (SELECT name AS resolution, duration_ms AS d, coalesce(grace_ms, 0) AS g FROM resolutions),

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tagroll.config import AGE_LIMIT_MS, HEARTBEAT_NAME, KEY, ONE_MINUTE, resolutions_from_table
 from tagroll.functions.names import normalized_name
 from tagroll.functions.time import floor_div
+from tagroll.operators.latest import PAYLOAD, latest_per_window
 from tagroll.operators.lateness import close_table
 from tagroll.operators.ordering import previous_values
 from tagroll.operators.records import dedupe_records, drop_heartbeats
@@ -299,6 +300,18 @@ def late_record_counts(spark: SparkSession, folder: str) -> DataFrame:
     return out.observe(obs, F.sum("late").alias("late_total"))
 
 
+def open_window_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    """The one-minute windows still open at the end of the history: per tag
+    window not yet passed by its partition's stream time, the record that
+    would be emitted for it so far, with that stream time. This is what an
+    idle partition holds back."""
+    recs = windowed_records(tables.telemetry(spark, folder), (ONE_MINUTE,), dedupe=True)
+    held = latest_per_window(recs.filter(~F.col("late") & ~F.col("closed")),
+                             payload=(*PAYLOAD, "stream_time_ms"))
+    return held.select("part", "tag_set", "name", F.col("clazz").alias("myclass"), "id", "window_start_ms",
+                       "window_end_ms", "seq", "arrival_ms", "value", "latest_value", "ts", "stream_time_ms")
+
+
 def window_close_delays(spark: SparkSession, folder: str) -> DataFrame:
     """Per resolution and partition, how long after a window's end plus grace
     the partition's stream time passed it: the time of the first record (in

@@ -71,6 +71,7 @@ CASES = {
     "partition_progress": (reports.partition_progress, oracle.PARTITION_PROGRESS_SQL),
     "clock_step_backs": (reports.clock_step_backs, oracle.CLOCK_STEP_BACKS_SQL),
     "window_close_delays": (reports.window_close_delays, oracle.WINDOW_CLOSE_DELAYS_SQL),
+    "open_window_snapshot": (reports.open_window_snapshot, oracle.OPEN_WINDOW_SNAPSHOT_SQL),
     "reading_sentinels": (reports.reading_sentinels, oracle.READING_SENTINELS_SQL),
     "stale_streaks": (reports.stale_streaks, oracle.STALE_STREAKS_SQL),
 }
