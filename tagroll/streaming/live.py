@@ -46,6 +46,10 @@ from tagroll.sources.topics import classify_records, decoded_columns, encode_row
 RECORD_FIELDS = ("part", "seq", "arrival_ms", "tag_set", "name", "clazz", "id", "ref_site_id", "asset_id",
                  "site_date", "value", "latest_value", "ts")
 
+# Columns of a quarantined topic record: where it came from, its raw bytes
+# and why it was rejected.
+REJECTED_COLUMNS = ("topic", "part", "seq", "arrival_ms", "key", "value", "reason")
+
 # Columns of one open window in the state table: resolution, partition, tag
 # key and window, with the whole last-arrived record.
 WINDOW_COLUMNS = ("resolution", "_d", "_g", "part", "tag_set", "name", "clazz", "id", "window_start_ms",
@@ -58,8 +62,7 @@ def decoded_telemetry_stream(raw: DataFrame, reading_type: str = "double") -> tu
     """Accepted and rejected telemetry records of a raw topic stream."""
     c = classify_records(topic_records(raw), "telemetry", reading_type)
     ok = c.filter(F.col("reason").isNull()).select(*decoded_columns("telemetry", reading_type))
-    bad = c.filter(F.col("reason").isNotNull()).select("topic", "part", "seq", "arrival_ms", "key", "value",
-                                                       "reason")
+    bad = c.filter(F.col("reason").isNotNull()).select(*REJECTED_COLUMNS)
     return ok, bad
 
 
@@ -67,8 +70,7 @@ def decoded_heartbeat_stream(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Accepted (tombstones included) and rejected heartbeat records."""
     c = classify_records(heartbeat_changelog(raw), "heartbeat")
     ok = c.filter(F.col("reason").isNull()).select(*decoded_columns("heartbeat"))
-    bad = c.filter(F.col("reason").isNotNull()).select("topic", "part", "seq", "arrival_ms", "key", "value",
-                                                       "reason")
+    bad = c.filter(F.col("reason").isNotNull()).select(*REJECTED_COLUMNS)
     return ok, bad
 
 
@@ -185,8 +187,7 @@ def heartbeat_batch_writer(changelog_dir: str, snapshot_dir: str, quarantine_dir
             return
         accepted = batch.filter(F.col("reason").isNull()).select(*decoded_columns("heartbeat"))
         if quarantine_dir:
-            rejected = batch.filter(F.col("reason").isNotNull()).select(
-                "topic", "part", "seq", "arrival_ms", "key", "value", "reason")
+            rejected = batch.filter(F.col("reason").isNotNull()).select(*REJECTED_COLUMNS)
             write_batch_once(rejected, quarantine_dir, batch_id)
         write_batch_once(accepted, changelog_dir, batch_id)
         previous = latest_snapshot(spark, snapshot_dir, before=batch_id)
@@ -256,10 +257,13 @@ def latest_snapshot(spark: SparkSession, snapshot_dir: str, before: int | None =
 def window_batch_writer(changelog_dir: str, out_dir: str, state_dir: str, resolutions,
                         time_col: str = "arrival_ms", prefix: str = TOPIC_PREFIX,
                         limit_ms: int = AGE_LIMIT_MS, horizon_dir: str | None = None,
-                        kafka_options: dict | None = None):
-    """foreachBatch function of the telemetry query: advance the window state
-    by the batch of decoded readings, mask the windows it closes by the
-    heartbeat as of their close, encode and publish once per batch.
+                        kafka_options: dict | None = None, quarantine_dir: str | None = None):
+    """foreachBatch function of the telemetry query. The batch holds the
+    topic records classified once (`reason` is null for records that
+    decode): rejected records go to quarantine, and the decoded readings
+    advance the window state; the windows they close are masked by the
+    heartbeat as of their close, encoded and published once per batch. The
+    topic is read and parsed once for both outputs.
 
     With kafka_options the rows also go to each resolution's topic, before
     the batch folder is committed: a batch replayed after a failure between
@@ -271,7 +275,15 @@ def window_batch_writer(changelog_dir: str, out_dir: str, state_dir: str, resolu
         spark = batch.sparkSession
         if batch_committed(spark, out_dir, batch_id):
             return
-        batch = advance_windows(batch, batch_id, state_dir, resolutions, time_col)
+        classified = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            if quarantine_dir:
+                write_batch_once(classified.filter(F.col("reason").isNotNull()).select(*REJECTED_COLUMNS),
+                                 quarantine_dir, batch_id)
+            readings = classified.filter(F.col("reason").isNull()).select(*decoded_columns("telemetry"))
+            batch = advance_windows(readings, batch_id, state_dir, resolutions, time_col)
+        finally:
+            classified.unpersist()
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             now = F.col("window_end_ms") + F.col("_g")
@@ -319,22 +331,19 @@ def start_window_query(raw_stream: DataFrame, changelog_dir: str, out_dir: str,
                        horizon_dir: str | None = None, kafka_options: dict | None = None,
                        state_dir: str | None = None):
     """Start the telemetry query: decode, advance the window state, mask and
-    publish once per batch. Rejected records go to quarantine. The window
+    publish once per batch. Rejected records go to quarantine from the same
+    query (the second return value is kept for callers and is None). The window
     state lives in `state_dir`, by default beside the checkpoint, and a
     restart from the same checkpoint continues from it."""
     state_dir = state_dir or checkpoint.rstrip("/") + "-state"
-    readings, rejected = decoded_telemetry_stream(raw_stream)
-    q = (readings.writeStream.foreachBatch(window_batch_writer(changelog_dir, out_dir, state_dir, resolutions,
-                                                               time_col, prefix, horizon_dir=horizon_dir,
-                                                               kafka_options=kafka_options))
-                 .option("checkpointLocation", checkpoint)
-                 .trigger(**(trigger or {"availableNow": True})).start())
-    qq = None
-    if quarantine_dir:
-        qq = (rejected.writeStream.foreachBatch(quarantine_batch_writer(quarantine_dir))
-                      .option("checkpointLocation", checkpoint.rstrip("/") + "-quarantine")
-                      .trigger(**(trigger or {"availableNow": True})).start())
-    return q, qq
+    classified = classify_records(topic_records(raw_stream), "telemetry")
+    q = (classified.writeStream.foreachBatch(window_batch_writer(changelog_dir, out_dir, state_dir, resolutions,
+                                                                 time_col, prefix, horizon_dir=horizon_dir,
+                                                                 kafka_options=kafka_options,
+                                                                 quarantine_dir=quarantine_dir))
+                   .option("checkpointLocation", checkpoint)
+                   .trigger(**(trigger or {"availableNow": True})).start())
+    return q, None
 
 
 def start_passthrough_query(raw_stream: DataFrame, out_dir: str, checkpoint: str,
@@ -355,8 +364,7 @@ def start_passthrough_query(raw_stream: DataFrame, out_dir: str, checkpoint: str
              .trigger(**(trigger or {"availableNow": True})).start(out_dir))
     qq = None
     if quarantine_dir:
-        bad = c.filter(F.col("reason").isNotNull()).select("topic", "part", "seq", "arrival_ms", "key", "value",
-                                                           "reason")
+        bad = c.filter(F.col("reason").isNotNull()).select(*REJECTED_COLUMNS)
         qq = (bad.writeStream.foreachBatch(quarantine_batch_writer(quarantine_dir))
                  .option("checkpointLocation", checkpoint.rstrip("/") + "-quarantine")
                  .trigger(**(trigger or {"availableNow": True})).start())

@@ -101,3 +101,17 @@ def test_event_time_live_equals_event_time_replay(spark, data_dir):
     want = wire_downsample(tables.telemetry_wire(spark, folder), tables.heartbeat_wire(spark, folder),
                            time_col="ts")
     assert_same_rows(with_json(got.collect(), got.columns), with_json(want.collect(), want.columns))
+
+
+def test_live_job_quarantines_each_bad_telemetry_record_once(spark, data_dir, scratch):
+    from tagroll.sources.topics import rejected_records, topic_records
+
+    folder = os.path.join(data_dir, "sf0.001")
+    run = jobs.LiveRun(os.path.join(scratch, "live"))
+    jobs.run_live(jobs.table_stream(spark, folder, "heartbeat_wire"), jobs.table_stream(spark, folder, "telemetry_wire"),
+                  run, (ONE_MINUTE,))
+    got = read_batches(spark, run.quarantine + "/telemetry").select("part", "seq", "reason")
+    want = rejected_records(topic_records(tables.telemetry_wire(spark, folder)), "telemetry").select(
+        "part", "seq", "reason").distinct()
+    assert got.count() == got.distinct().count()
+    assert_same_rows(got.collect(), want.collect())
