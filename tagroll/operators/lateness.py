@@ -92,14 +92,15 @@ def _close_table_zero_grace(records: DataFrame, time_col: str) -> DataFrame:
 
 
 def attach_close_state(records: DataFrame, time_col: str = "arrival_ms",
-                       table: DataFrame | None = None, zero_grace: bool = False) -> DataFrame:
+                       table: DataFrame | None = None, zero_grace: bool = False,
+                       held: list | None = None) -> DataFrame:
     """Add `late` and `closed` to each record (which must carry the resolution
     columns and `window_start_ms`). Pass zero_grace when every resolution has
-    grace 0."""
+    grace 0. `held` receives the persisted side table (see broadcast_if_small)."""
     if table is None:
         table = close_table(records, time_col, zero_grace)
     table = broadcast_if_small(table.select(*[F.col(c).alias("_c_" + c) for c in PART_WINDOW],
-                                            "late_after_seq", "stream_time_ms", "closed"))
+                                            "late_after_seq", "stream_time_ms", "closed"), held=held)
     cond = None
     for c in PART_WINDOW:
         e = F.col(c).eqNullSafe(F.col("_c_" + c))

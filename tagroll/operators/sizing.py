@@ -16,10 +16,15 @@ from pyspark.sql import functions as F
 DEFAULT_BROADCAST_ROWS = 2_000_000
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS,
+                       held: list | None = None) -> DataFrame:
     """Materialise a derived side table, count it, and mark it for broadcast
     when it holds at most max_rows rows. The persisted copy is rebuilt from
-    lineage if an executor holding it is lost."""
+    lineage if an executor holding it is lost. A long-running caller passes
+    `held`, a list that receives the persisted copy so that it can be
+    released once the step that uses it is done."""
     df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    if held is not None:
+        held.append(df)
     n = df.count()
     return F.broadcast(df) if n <= max_rows else df

@@ -106,19 +106,20 @@ def advance_windows(readings: DataFrame, batch_id: int, state_dir: str, resoluti
     if time_col != "arrival_ms":
         recs = recs.filter(t.isNotNull())
     recs = tumbling_window(recs.select(*RECORD_FIELDS), resolutions, time_col)
+    held = []  # side tables persisted for this batch only
     progress = _newest_before(spark, progress_dir, batch_id)
     if progress is None:
         recs = recs.withColumns({"_prev_time": F.lit(None).cast("bigint"), "_prev_seq": F.lit(None).cast("bigint")})
     else:
         prev = progress.select("resolution", "part", F.col("stream_time_ms").alias("_prev_time"),
                                F.col("max_seq").alias("_prev_seq"))
-        recs = (recs.join(broadcast_if_small(prev), ["resolution", "part"], "left")
+        recs = (recs.join(broadcast_if_small(prev, held=held), ["resolution", "part"], "left")
                     .filter(F.col("_prev_seq").isNull() | (F.col("seq") > F.col("_prev_seq"))))
     recs = recs.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         # Lateness inside the batch comes from the batch's own close table;
         # a window the previous stream time already passed takes no record.
-        flagged = attach_close_state(recs, time_col, zero_grace=zero_grace)
+        flagged = attach_close_state(recs, time_col, zero_grace=zero_grace, held=held)
         passed = F.coalesce(F.col("window_end_ms") + F.col("_g") <= F.col("_prev_time"), F.lit(False))
         kept = flagged.filter(~(F.col("late") | passed))
 
@@ -139,13 +140,15 @@ def advance_windows(readings: DataFrame, batch_id: int, state_dir: str, resoluti
         payload = [c for c in PAYLOAD if c != "part"]
         winners = latest_per_window(pool, key=("part", *KEY), payload=payload).drop("_min_seq", "_max_seq")
         times = now_progress.select("resolution", "part", F.col("stream_time_ms").alias("_now"))
-        state = (winners.join(broadcast_if_small(times), ["resolution", "part"], "left")
+        state = (winners.join(broadcast_if_small(times, held=held), ["resolution", "part"], "left")
                         .withColumn("closed", F.coalesce(F.col("window_end_ms") + F.col("_g") <= F.col("_now"),
                                                          F.lit(False)))
                         .select(*WINDOW_COLUMNS, "closed"))
         write_batch_once(state, windows_dir, batch_id)
     finally:
         recs.unpersist()
+        for side in held:
+            side.unpersist()
     out = spark.read.parquet(f"{windows_dir}/batch_id={int(batch_id)}")
     return out.filter(F.col("closed")).drop("closed")
 
