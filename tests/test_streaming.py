@@ -115,3 +115,23 @@ def test_live_job_quarantines_each_bad_telemetry_record_once(spark, data_dir, sc
         "part", "seq", "reason").distinct()
     assert got.count() == got.distinct().count()
     assert_same_rows(got.collect(), want.collect())
+
+
+def test_replayed_micro_batch_recomputes_the_same_window_state(spark, scratch):
+    from tagroll.sources.topics import classify_records, decoded_columns, topic_records
+    from tagroll.streaming.live import advance_windows
+
+    def readings(rows):
+        c = classify_records(topic_records(spark.createDataFrame(rows, SCHEMA)), "telemetry")
+        return c.filter("reason IS NULL").select(*decoded_columns("telemetry"))
+
+    state = os.path.join(scratch, "state")
+    closed = [advance_windows(readings(rows), i, state, (ONE_MINUTE,)) for i, rows in enumerate(BATCHES[:2])]
+    first = [(r.part, r.id, r.window_start_ms, r.seq) for r in closed[0].collect()]
+    second = [(r.part, r.id, r.window_start_ms, r.seq) for r in closed[1].collect()]
+    assert sorted(first) == [(0, "a", T0, 1)]
+    # b at 30 s is late in partition 0; the copy of offset 6 counts once
+    assert sorted(second) == [(0, "a", T0 + 60_000, 2), (1, "b", T0, 3)]
+    # a replay of batch 1, as after a failure before its output was committed
+    again = advance_windows(readings(BATCHES[1]), 1, state, (ONE_MINUTE,))
+    assert sorted((r.part, r.id, r.window_start_ms, r.seq) for r in again.collect()) == sorted(second)
