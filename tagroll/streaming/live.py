@@ -56,24 +56,6 @@ WINDOW_COLUMNS = ("resolution", "_d", "_g", "part", "tag_set", "name", "clazz",
                   "window_end_ms", *[c for c in PAYLOAD if c != "part"])
 
 
-# ------------------------------------------------------------ decoding ---
-
-def decoded_telemetry_stream(raw: DataFrame, reading_type: str = "double") -> tuple[DataFrame, DataFrame]:
-    """Accepted and rejected telemetry records of a raw topic stream."""
-    c = classify_records(topic_records(raw), "telemetry", reading_type)
-    ok = c.filter(F.col("reason").isNull()).select(*decoded_columns("telemetry", reading_type))
-    bad = c.filter(F.col("reason").isNotNull()).select(*REJECTED_COLUMNS)
-    return ok, bad
-
-
-def decoded_heartbeat_stream(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Accepted (tombstones included) and rejected heartbeat records."""
-    c = classify_records(heartbeat_changelog(raw), "heartbeat")
-    ok = c.filter(F.col("reason").isNull()).select(*decoded_columns("heartbeat"))
-    bad = c.filter(F.col("reason").isNotNull()).select(*REJECTED_COLUMNS)
-    return ok, bad
-
-
 # ------------------------------------------------------- window state ---
 
 def _newest_before(spark: SparkSession, folder: str, batch_id: int) -> DataFrame | None:
