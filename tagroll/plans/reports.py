@@ -322,7 +322,9 @@ def window_close_delays(spark: SparkSession, folder: str) -> DataFrame:
     Built on the job's own close table (one row per partition and window),
     so the work is two small aggregates and no pass over raw records."""
     res = resolutions_from_table(tables.resolutions(spark, folder))
-    recs = tumbling_window(_telemetry(spark, folder).select("part", "seq", "arrival_ms"), res)
+    # Stored copies share (part, seq, arrival_ms) and cannot change a minimum
+    # seq, so no deduplication shuffle is needed.
+    recs = tumbling_window(_telemetry(spark, folder, dedupe=False).select("part", "seq", "arrival_ms"), res)
     table = close_table(recs, zero_grace=all(r.grace_ms == 0 for r in res))
     bounds = {r.name: r.duration_ms + r.grace_ms for r in res}
     after = F.lit(None).cast("bigint")
