@@ -304,8 +304,9 @@ def open_window_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """The one-minute windows still open at the end of the history: per tag
     window not yet passed by its partition's stream time, the record that
     would be emitted for it so far, with that stream time. This is what an
-    idle partition holds back."""
-    recs = windowed_records(tables.telemetry(spark, folder), (ONE_MINUTE,), dedupe=True)
+    idle partition holds back. Stored copies need no removal: they cannot
+    change the last-arrived record or a partition's stream time."""
+    recs = windowed_records(tables.telemetry(spark, folder), (ONE_MINUTE,))
     held = latest_per_window(recs.filter(~F.col("late") & ~F.col("closed")),
                              payload=(*PAYLOAD, "stream_time_ms"))
     return held.select("part", "tag_set", "name", F.col("clazz").alias("myclass"), "id", "window_start_ms",
