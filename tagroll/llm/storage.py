@@ -1,0 +1,16 @@
+"""Intermediate tables in the shared folder of the session."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from tagroll.session import work_dir
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write a table as Parquet under the shared checkpoint folder and read it
+    back. This cuts the lineage: a lost executor costs no more than the step
+    that was running, and a table used twice is computed once."""
+    path = work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
