@@ -9,8 +9,9 @@ from tagroll.config import AGE_LIMIT_MS
 
 
 def heartbeat_age(now, hb_ts: Column) -> Column:
+    """Age in ms; null where it does not fit a 64-bit integer."""
     now = now if isinstance(now, Column) else F.lit(now)
-    return (now - hb_ts).cast("bigint")
+    return F.try_subtract(now.cast("bigint"), hb_ts)
 
 
 def heartbeat_is_fresh(now, hb_ts: Column, deleted: Column | None = None,
@@ -20,8 +21,8 @@ def heartbeat_is_fresh(now, hb_ts: Column, deleted: Column | None = None,
     Both ends are inclusive. A missing, deleted or timeless heartbeat, or one
     from the future, is not fresh; the result is never null.
     """
-    age = heartbeat_age(now, hb_ts)
-    ok = age.between(0, limit_ms)
+    now = now if isinstance(now, Column) else F.lit(now)
+    ok = hb_ts.between(now - limit_ms, now)
     if deleted is not None:
         ok = ok & ~F.coalesce(deleted, F.lit(False))
     return F.coalesce(ok, F.lit(False))
@@ -30,12 +31,12 @@ def heartbeat_is_fresh(now, hb_ts: Column, deleted: Column | None = None,
 def heartbeat_state(present: Column, deleted: Column, now, hb_ts: Column,
                     limit_ms: int = AGE_LIMIT_MS) -> Column:
     """Why a row was or was not masked: none, deleted, unknown, future, stale or fresh."""
-    age = heartbeat_age(now, hb_ts)
+    now = now if isinstance(now, Column) else F.lit(now)
     return (F.when(~present, F.lit("none"))
             .when(deleted, F.lit("deleted"))
             .when(hb_ts.isNull(), F.lit("unknown"))
-            .when(age < 0, F.lit("future"))
-            .when(age > limit_ms, F.lit("stale"))
+            .when(hb_ts > now, F.lit("future"))
+            .when(hb_ts < now - limit_ms, F.lit("stale"))
             .otherwise(F.lit("fresh")))
 
 

@@ -13,7 +13,7 @@ def _c(x) -> Column:
 def floor_div(x, d) -> Column:
     """floor(x / d) on integers, correct for negative x as well."""
     x, d = _c(x), _c(d)
-    return ((x - F.pmod(x, d)) / d).cast("bigint")
+    return ((F.try_subtract(x, F.pmod(x, d))) / d).cast("bigint")
 
 
 def ceil_div(x, d) -> Column:
@@ -22,9 +22,10 @@ def ceil_div(x, d) -> Column:
 
 
 def window_start(t, d) -> Column:
-    """Start of the epoch-aligned window [start, start + d) holding t."""
+    """Start of the epoch-aligned window [start, start + d) holding t; null where
+    the start does not fit a 64-bit integer."""
     t = _c(t)
-    return t - F.pmod(t, _c(d))
+    return F.try_subtract(t, F.pmod(t, _c(d)))
 
 
 def epoch_ms(ts: Column) -> Column:

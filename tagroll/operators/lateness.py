@@ -44,7 +44,7 @@ def close_table(records: DataFrame, time_col: str = "arrival_ms", zero_grace: bo
             .select("resolution", "_d", "_g", "part", "seq", t.alias("_t"))
             .groupBy("resolution", "_d", "_g", "part",
                      window_start(F.col("_t"), d).alias("window_start_ms"),
-                     floor_div(F.col("_t") - g, d).alias("_pos"))
+                     floor_div(F.try_subtract(F.col("_t"), g), d).alias("_pos"))
             .agg(F.min("seq").alias("_minseq"), F.max("_t").alias("_maxt"),
                  F.min_by("_t", "seq").alias("_firstt")))
     # Data points: records whose time t satisfies floor((t - g) / d) >= pos
@@ -72,7 +72,7 @@ def close_table(records: DataFrame, time_col: str = "arrival_ms", zero_grace: bo
             .withColumn("stream_time_ms", F.max("_maxt").over(by_part))
             .filter(F.col("_side") == 1)
             .select("resolution", "part", "window_start_ms", "late_after_seq", "closed_by_ms", "stream_time_ms",
-                    (F.col("window_start_ms") + F.col("_d") + F.col("_g") <= F.col("stream_time_ms"))
+                    (F.try_add(F.try_add("window_start_ms", "_d"), F.col("_g")) <= F.col("stream_time_ms"))
                     .alias("closed")))
 
 
@@ -88,7 +88,7 @@ def _close_table_zero_grace(records: DataFrame, time_col: str) -> DataFrame:
             .withColumn("closed_by_ms", F.min(F.struct("_minseq", "_firstt")).over(later)["_firstt"])
             .withColumn("stream_time_ms", F.max("_maxt").over(by_part))
             .select("resolution", "part", "window_start_ms", "late_after_seq", "closed_by_ms", "stream_time_ms",
-                    (F.col("window_start_ms") + F.col("_d") <= F.col("stream_time_ms")).alias("closed")))
+                    (F.try_add("window_start_ms", "_d") <= F.col("stream_time_ms")).alias("closed")))
 
 
 def attach_close_state(records: DataFrame, time_col: str = "arrival_ms",

@@ -42,4 +42,4 @@ def tumbling_window(df: DataFrame, resolutions, time_col: str = "arrival_ms") ->
     resolution; a time exactly at a window's end belongs to the next window."""
     out = with_resolutions(df, resolutions)
     start = window_start(F.col(time_col), F.col("_d"))
-    return out.withColumns({"window_start_ms": start, "window_end_ms": start + F.col("_d")})
+    return out.withColumns({"window_start_ms": start, "window_end_ms": F.try_add(start, F.col("_d"))})

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagroll.config import AGE_LIMIT_MS, HEARTBEAT_NAME, KEY, ONE_MINUTE, validate_resolutions
-from tagroll.functions.freshness import heartbeat_is_fresh, heartbeat_state, mask_stale_value
+from tagroll.functions.freshness import heartbeat_age, heartbeat_is_fresh, heartbeat_state, mask_stale_value
 from tagroll.operators.heartbeat import heartbeat_asof
 from tagroll.operators.lateness import attach_close_state
 from tagroll.operators.latest import latest_per_window
@@ -47,11 +47,11 @@ def windowed_records(telemetry: DataFrame, resolutions=(ONE_MINUTE,), time_col:
 
 def window_winners(telemetry: DataFrame, resolutions=(ONE_MINUTE,), time_col: str = "arrival_ms",
                    include_open: bool = False, marker: str = HEARTBEAT_NAME, dedupe: bool = False,
-                   extra_aggs: dict | None = None) -> DataFrame:
-    """Last-arrived non-late record per resolution, tag key and window; closed
-    windows only unless include_open."""
+                   extra_aggs: dict | None = None, include_late: bool = False) -> DataFrame:
+    """Last-arrived record per resolution, tag key and window; closed windows only
+    unless include_open, and no late records unless include_late."""
     recs = windowed_records(telemetry, resolutions, time_col, marker, dedupe)
-    keep = ~F.col("late")
+    keep = F.lit(True) if include_late else ~F.col("late")
     if not include_open:
         keep = keep & F.col("closed")
     return latest_per_window(recs.filter(keep), extra_aggs=extra_aggs)
@@ -61,11 +61,12 @@ def downsample_detail(telemetry: DataFrame, heartbeats: DataFrame, resolutions=(
                       time_col: str = "arrival_ms", include_open: bool = False,
                       heartbeat_key=KEY, limit_ms: int = AGE_LIMIT_MS,
                       marker: str = HEARTBEAT_NAME, dedupe: bool = False,
-                      extra_aggs: dict | None = None) -> DataFrame:
+                      extra_aggs: dict | None = None, include_late: bool = False) -> DataFrame:
     """Emitted window rows with the heartbeat used, its state and the masked
     reading. `value` is masked; `raw_value` keeps the winning reading."""
     resolutions = validate_resolutions(resolutions)
-    winners = window_winners(telemetry, resolutions, time_col, include_open, marker, dedupe, extra_aggs)
+    winners = window_winners(telemetry, resolutions, time_col, include_open, marker, dedupe, extra_aggs,
+                             include_late)
     return mask_windows(winners, heartbeats, resolutions, heartbeat_key, limit_ms)
 
 
@@ -86,7 +87,7 @@ def mask_windows(winners: DataFrame, heartbeats: DataFrame, resolutions, heartbe
         "now_ms": now,
         "fresh": fresh,
         "state": heartbeat_state(present, deleted, now, hb["ts"], limit_ms),
-        "age_ms": (now - live_ts).cast("bigint"),
+        "age_ms": heartbeat_age(now, live_ts),
         "raw_value": F.col("value"),
         "value": mask_stale_value(F.col("value"), fresh),
     }
@@ -105,10 +106,11 @@ def output_rows(detail: DataFrame, with_resolution: bool = False) -> DataFrame:
 
 def downsample(telemetry: DataFrame, heartbeats: DataFrame, resolution=ONE_MINUTE,
                time_col: str = "arrival_ms", include_open: bool = False, heartbeat_key=KEY,
-               limit_ms: int = AGE_LIMIT_MS, marker: str = HEARTBEAT_NAME) -> DataFrame:
+               limit_ms: int = AGE_LIMIT_MS, marker: str = HEARTBEAT_NAME, include_late: bool = False) -> DataFrame:
     """One resolution of the replay, in the published shape."""
     return output_rows(downsample_detail(telemetry, heartbeats, (resolution,), time_col,
-                                         include_open, heartbeat_key, limit_ms, marker))
+                                         include_open, heartbeat_key, limit_ms, marker,
+                                         include_late=include_late))
 
 
 def multi_resolution(telemetry: DataFrame, heartbeats: DataFrame, resolutions,

@@ -38,9 +38,7 @@ def publish(df: DataFrame, name: str, partition_by=None, fmt: str = "parquet") -
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.save(out)
-    back = spark.read.format(fmt).schema(df.schema).load(out) if not partition_by else \
-        spark.read.format(fmt).load(out)
-    return back.select(*df.columns)
+    return spark.read.format(fmt).schema(df.schema).load(out).select(*df.columns)
 
 
 def downsample_replay(spark: SparkSession, folder: str) -> DataFrame:
@@ -65,7 +63,7 @@ def route_by_resolution(spark: SparkSession, folder: str, prefix: str = TOPIC_PR
                          *rows.columns)
     out = work_dir(spark, "routed")
     write_by_topic(routed, out, fmt="parquet")
-    return spark.read.parquet(out).select(*routed.columns)
+    return spark.read.schema(routed.schema).parquet(out).select(*routed.columns)
 
 
 def backfill_with_open_windows(spark: SparkSession, folder: str) -> DataFrame:
@@ -129,9 +127,8 @@ def upsert_rollup_table(spark: SparkSession, folder: str) -> DataFrame:
     run(telemetry, heartbeats)
     cols = ["resolution", "tag_set", "name", "myclass", "ref_site_id", "asset_id", "site_date", "value",
             "latest_value", "ts", "id", "window_start_ms", "window_end_ms"]
-    if span[0] is None:
-        return multi_resolution(telemetry, heartbeats, res).select(*cols)
-    return spark.read.parquet(table).select(*cols)
+    rows = multi_resolution(telemetry, heartbeats, res).select(*cols)
+    return rows if span[0] is None else spark.read.schema(rows.schema).parquet(table).select(*cols)
 
 
 def window_configurations(spark: SparkSession, folder: str) -> DataFrame:

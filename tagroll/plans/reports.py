@@ -4,6 +4,8 @@ quality, partition progress and hot keys. Each is a function of
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -16,8 +18,11 @@ from tagroll.operators.ordering import previous_values
 from tagroll.operators.records import dedupe_records, drop_heartbeats
 from tagroll.operators.windows import tumbling_window
 from tagroll.plans.downsample import downsample, downsample_detail, windowed_records
+from tagroll.plans.replay_jobs import publish
 from tagroll.sources import tables
 
+log = logging.getLogger(__name__)
+
 OUT_KEY = ("tag_set", "name", "myclass", "id")
 HOUR_MS = 3_600_000
 
@@ -237,7 +242,7 @@ def missing_windows(spark: SparkSession, folder: str) -> DataFrame:
 def ingest_lag_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Per partition, how far arrival trails the device time of readings."""
     t = _telemetry(spark, folder).filter(F.col("ts").isNotNull())
-    lag = F.col("arrival_ms") - F.col("ts")
+    lag = F.try_subtract("arrival_ms", "ts")
     return t.groupBy("part").agg(
         F.count(F.lit(1)).alias("records"), F.min(lag).alias("min_lag_ms"), F.max(lag).alias("max_lag_ms"),
         F.avg(lag).alias("avg_lag_ms"), F.count(F.when(lag > AGE_LIMIT_MS, 1)).alias("over_5_min"),
@@ -245,11 +250,12 @@ def ingest_lag_stats(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def active_tags_approx(spark: SparkSession, folder: str) -> DataFrame:
-    """Approximate distinct tags reporting per hour (HyperLogLog++), one pass."""
+    """Approximate distinct tags reporting per hour (HyperLogLog++), one pass.
+    Null fields add nothing to a hash, so each field comes with a null flag."""
     t = drop_heartbeats(tables.telemetry(spark, folder))
     hour = floor_div(F.col("arrival_ms"), HOUR_MS) * HOUR_MS
     return t.groupBy(hour.alias("hour_start_ms")).agg(
-        F.approx_count_distinct(F.struct(*KEY), 0.01).alias("active_tags"))
+        F.approx_count_distinct(F.struct(*[x for c in KEY for x in (F.isnull(c), F.col(c))]), 0.01).alias("active_tags"))
 
 
 def top_tags_by_records(spark: SparkSession, folder: str, top: int = 10) -> DataFrame:
@@ -297,7 +303,9 @@ def late_record_counts(spark: SparkSession, folder: str) -> DataFrame:
     obs = Observation("late_records")
     out = (recs.groupBy("part", "resolution")
                .agg(F.count(F.lit(1)).alias("records"), F.count(F.when(F.col("late"), 1)).alias("late")))
-    return out.observe(obs, F.sum("late").alias("late_total"))
+    counts = publish(out.observe(obs, F.sum("late").alias("late_total")), "late_record_counts")
+    log.info("dropped %d late records", obs.get["late_total"] or 0)
+    return counts
 
 
 def open_window_snapshot(spark: SparkSession, folder: str) -> DataFrame:

@@ -100,7 +100,7 @@ def heartbeat_is_fresh(spark: SparkSession, folder: str, now_ms: int = AUDIT_INS
     """For each key with a heartbeat by `now_ms`: is it 0 to 5 minutes old?"""
     last = last_heartbeat_rows(tables.heartbeats(spark, folder), at_ms=now_ms)
     live_ts = F.when(~F.col("deleted"), F.col("ts"))
-    return last.select(*KEY, "deleted", (F.lit(now_ms) - live_ts).cast("bigint").alias("age_ms"),
+    return last.select(*KEY, "deleted", F.try_subtract(F.lit(now_ms).cast("bigint"), live_ts).alias("age_ms"),
                        is_fresh(F.lit(now_ms), F.col("ts"), F.col("deleted"), AGE_LIMIT_MS)
                        .alias("fresh"))
 

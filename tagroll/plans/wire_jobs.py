@@ -14,7 +14,7 @@ from tagroll.plans.downsample import downsample
 from tagroll.plans.replay_jobs import publish
 from tagroll.session import work_dir
 from tagroll.sources import tables
-from tagroll.sources.topics import (KEY_FIELDS, _is_object, _parse, _text, classify_records, decoded_columns,
+from tagroll.sources.topics import (KEY_FIELDS, _is_object, _parse, _reading_ok, _text, _ts_ok, _type, classify_records, decoded_columns,
                                     encode_rows, heartbeat_changelog, reading_type_of, rejected_records,
                                     topic_records)
 from tagroll.sources.topics import decode_heartbeats as decode_heartbeat_records
@@ -57,11 +57,11 @@ def decode_heartbeats(spark: SparkSession, folder: str) -> DataFrame:
     return decode_heartbeat_records(heartbeat_changelog(tables.heartbeat_wire(spark, folder), dedupe=True))
 
 
-def quarantine(telemetry_raw: DataFrame, heartbeat_raw: DataFrame) -> DataFrame:
+def quarantine(telemetry_raw: DataFrame, heartbeat_raw: DataFrame, reading_type: str = "double") -> DataFrame:
     """Every record of either topic that cannot be decoded, once, with its raw
     bytes and a reason."""
-    t = rejected_records(topic_records(telemetry_raw), "telemetry")
-    h = rejected_records(heartbeat_changelog(heartbeat_raw).drop("deleted"), "heartbeat")
+    t = rejected_records(topic_records(telemetry_raw), "telemetry", reading_type)
+    h = rejected_records(heartbeat_changelog(heartbeat_raw).drop("deleted"), "heartbeat", reading_type)
     return t.unionByName(h).dropDuplicates(["topic", "part", "seq"])
 
 
@@ -111,16 +111,16 @@ def key_encoding_variants(spark: SparkSession, folder: str) -> DataFrame:
 
 def wire_downsample(telemetry_raw: DataFrame, heartbeat_raw: DataFrame, resolution: Resolution = ONE_MINUTE,
                     prefix: str = TOPIC_PREFIX, observation: Observation | None = None,
-                    time_col: str = "arrival_ms") -> DataFrame:
+                    time_col: str = "arrival_ms", reading_type: str = "double") -> DataFrame:
     """The whole job from topic records: decode both topics, downsample with
     heartbeat masking and encode the output key and value JSON. Redelivered
     copies need no removal: they cannot change the last-arrived record or the
     last heartbeat. Rejected records are counted through `observation`."""
-    trecs = classify_records(topic_records(telemetry_raw), "telemetry")
+    trecs = classify_records(topic_records(telemetry_raw), "telemetry", reading_type)
     if observation is not None:
         trecs = trecs.observe(observation, F.count(F.col("reason")).alias("rejected_telemetry"))
-    telemetry = trecs.filter(F.col("reason").isNull()).select(*decoded_columns("telemetry"))
-    hrecs = classify_records(heartbeat_changelog(heartbeat_raw), "heartbeat")
+    telemetry = trecs.filter(F.col("reason").isNull()).select(*decoded_columns("telemetry", reading_type))
+    hrecs = classify_records(heartbeat_changelog(heartbeat_raw), "heartbeat", reading_type)
     heartbeats = hrecs.filter(F.col("reason").isNull()).select(*decoded_columns("heartbeat"))
     rows = downsample(telemetry, heartbeats, resolution, time_col=time_col)
     return encode_rows(rows).select(F.lit(resolution.topic(prefix)).alias("topic"), "key", "value",
@@ -138,6 +138,45 @@ def downsample_wire_replay(spark: SparkSession, folder: str) -> DataFrame:
     return publish(wire_downsample(traw, hraw, ONE_MINUTE), ONE_MINUTE.topic())
 
 
+def downsample_mixed_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """The job over raw topic records for feeds that mix numbers, text and
+    booleans: each published reading keeps its JSON type."""
+    traw, hraw = tables.telemetry_wire(spark, folder), tables.heartbeat_wire(spark, folder)
+    obs = Observation("quarantine")
+    quarantine(traw, hraw, "variant").observe(obs, F.count(F.lit(1)).alias("rejected")).write.parquet(work_dir(spark, "quarantine"))
+    log.info("quarantined %d undecodable records", obs.get.get("rejected", 0))
+    return publish(wire_downsample(traw, hraw, ONE_MINUTE, reading_type="variant"), "mixed-readings")
+
+
+# What a text has to look like to be a JSON number, and a JSON integer.
+_JSON_INTEGER = r"^-?(0|[1-9][0-9]*)$"
+_JSON_NUMBER = r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+
+
+def recover_rejected(spark: SparkSession, folder: str) -> DataFrame:
+    """Telemetry records that were rejected only because numbers came as quoted
+    text, decoded. The others stay in quarantine with their raw bytes."""
+    records = classify_records(topic_records(tables.telemetry_wire(spark, folder), dedupe=True), "telemetry").where("reason is not null")
+    v = F.col("_v")
+    quoted = {prop: F.coalesce(_type(v, prop) == "STRING", F.lit(False)) for prop in ("value", "latesValue", "ts")}
+    number = lambda prop: F.try_variant_get(v, f"$.{prop}", "string")
+    mended = {p: F.when(quoted[p], number(p).rlike(_JSON_NUMBER)).otherwise(_reading_ok(v, p, "double")) for p in ("value", "latesValue")}
+    mended["ts"] = F.when(quoted["ts"], number("ts").rlike(_JSON_INTEGER) & number("ts").try_cast("bigint").isNotNull()).otherwise(_ts_ok(v))
+    sound = _is_object(F.col("_k")) & _text(F.col("_k"), "name").isNotNull() & _is_object(v)
+    fixed = {"value": F.when(quoted["value"], number("value").try_cast("double")), "ts": F.when(quoted["ts"], number("ts").try_cast("bigint")),
+             "latest_value": F.when(quoted["latesValue"], number("latesValue").try_cast("double"))}
+    tried = records.withColumn("recovered", F.coalesce(sound & mended["value"] & mended["latesValue"] & mended["ts"], F.lit(False)))
+    obs = Observation("recovery")
+    tried.where(~F.col("recovered")).select("topic", "part", "seq", "arrival_ms", "key", "value", "reason").observe(
+        obs, F.count(F.lit(1)).alias("left")).write.parquet(work_dir(spark, "still-rejected"))
+    found = Observation("recovered")
+    rows = tried.where("recovered").select(*decoded_columns("telemetry"), *[c.alias(f"_{name}") for name, c in fixed.items()])
+    rows = rows.withColumns({name: F.coalesce(f"_{name}", name) for name in fixed}).drop(*[f"_{name}" for name in fixed])
+    rows = publish(rows.observe(found, F.count(F.lit(1)).alias("rows")), "recovered")
+    log.info("recovered %d records, %d stay rejected", found.get["rows"], obs.get["left"])
+    return rows
+
+
 __all__ = [
     "decode_heartbeats", "decode_telemetry", "decode_telemetry_variant", "downsample_wire_replay",
     "key_encoding_variants", "read_heartbeats", "read_telemetry", "reading_type_profile",

@@ -65,8 +65,17 @@ def kafka_stream(spark: SparkSession, topic: str, options: dict,
 
 # --------------------------------------------------------------- decoding --
 
+# Follows a payload while it is parsed, so that text after the JSON value shows.
+_END = "end of record"
+
+
 def _parse(b: Column) -> Column:
-    return F.try_parse_json(b.cast("string"))
+    """The one JSON value of a payload; null if the bytes are not UTF-8 or hold
+    anything else besides white space. The parser stops after a first value, so
+    the payload is parsed as an array that has to end with a mark of our own."""
+    text = b.cast("string")
+    row = F.try_parse_json(F.concat(F.lit("["), F.when(F.is_valid_utf8(text), text), F.lit(f', "{_END}"]')))
+    return F.when(F.try_variant_get(row, "$[1]", "string") == _END, F.try_variant_get(row, "$[0]", "variant"))
 
 
 def _type(v: Column, prop: str) -> Column:
@@ -186,12 +195,14 @@ def encode_rows(rows: DataFrame, explicit_nulls: bool = False) -> DataFrame:
     """Serialise output rows to the wire format: `key` is the tag key as
     `{tagSet, name, clazz, id}` and `value` the ten output fields. Null
     properties are left out unless explicit_nulls. Other columns are kept."""
+    doubles = {c for c, kind in rows.dtypes if kind == "double"}
+    reading = lambda c: _finite(F.col(c)) if c in doubles else F.col(c)
     opts = {"ignoreNullFields": "false" if explicit_nulls else "true"}
     key = F.to_json(F.struct(F.col("tag_set").alias("tagSet"), F.col("name"),
                              F.col("myclass").alias("clazz"), F.col("id")), opts)
     value = F.to_json(F.struct(
         F.col("tag_set").alias("tagSet"), F.col("name"), F.col("myclass"),
         F.col("ref_site_id").alias("refSiteId"), F.col("asset_id").alias("assetId"),
-        F.col("site_date").alias("siteDate"), _finite(F.col("value")).alias("value"),
-        _finite(F.col("latest_value")).alias("latestValue"), F.col("ts"), F.col("id")), opts)
+        F.col("site_date").alias("siteDate"), reading("value").alias("value"),
+        reading("latest_value").alias("latestValue"), F.col("ts"), F.col("id")), opts)
     return rows.withColumns({"key": key, "value": value})

@@ -9,22 +9,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagroll.config import KEY, ONE_MINUTE, resolutions_from_table
+from tagroll.config import KEY, ONE_MINUTE, PASSTHROUGH_TOPIC, resolutions_from_table
 from tagroll.session import work_dir
 from tagroll.sources import tables
-from tagroll.sources.sinks import read_batches
+from tagroll.sources.sinks import is_folder, read_batches
 from tagroll.sources.tables import WIRE_COLUMNS
-from tagroll.streaming.live import (latest_snapshot, start_heartbeat_query, start_passthrough_query,
+from tagroll.streaming.live import (FORWARDED_COLUMNS, latest_snapshot, start_heartbeat_query, start_passthrough_query,
                                     start_window_query)
 
 
+# A micro-batch reads about this much of a stored topic.
+BATCH_BYTES = 1 << 30
+
+
 def table_stream(spark: SparkSession, folder: str, name: str, max_files: int | None = None) -> DataFrame:
-    """A stored table read as a file stream (the table's schema is fixed)."""
+    """A stored table, one file or a folder of files, read as a file stream in
+    batches of bounded size."""
     schema = tables.read_table(spark, folder, name).select(*WIRE_COLUMNS).schema
-    r = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
-    if max_files:
-        r = r.option("maxFilesPerTrigger", max_files)
-    return r.parquet(folder)
+    r = spark.readStream.schema(schema)
+    r = r.option("maxFilesPerTrigger", max_files) if max_files else r.option("maxBytesPerTrigger", BATCH_BYTES)
+    path = f"{folder.rstrip('/')}/{name}.parquet"
+    return r.parquet(path) if is_folder(spark, path) else r.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
 
 
 class LiveRun:
@@ -44,16 +49,15 @@ class LiveRun:
 
 def run_live(heartbeat_raw: DataFrame, telemetry_raw: DataFrame, run: LiveRun, resolutions,
              time_col: str = "arrival_ms") -> None:
-    """Catch the heartbeat table up on its whole topic, then run the window
-    query to the end of the telemetry topic."""
-    q = start_heartbeat_query(heartbeat_raw, run.changelog, run.snapshots, run.hb_checkpoint,
-                              run.quarantine + "/heartbeats", horizon_dir=run.horizons)
-    q.awaitTermination()
-    q, qq = start_window_query(telemetry_raw, run.changelog, run.output, run.checkpoint, resolutions, time_col,
-                               quarantine_dir=run.quarantine + "/telemetry", horizon_dir=run.horizons)
-    q.awaitTermination()
-    if qq is not None:
-        qq.awaitTermination()
+    """Run the window query to the end of the telemetry topic. Each of its batches
+    first reads the heartbeat topic to its present end."""
+    def read_heartbeats() -> None:
+        start_heartbeat_query(heartbeat_raw, run.changelog, run.snapshots, run.hb_checkpoint,
+                              run.quarantine + "/heartbeats", horizon_dir=run.horizons).awaitTermination()
+
+    start_window_query(telemetry_raw, run.changelog, run.output, run.checkpoint, resolutions, time_col,
+                       quarantine_dir=run.quarantine + "/telemetry", horizon_dir=run.horizons,
+                       before_batch=read_heartbeats).awaitTermination()
 
 
 def _live(spark: SparkSession, folder: str, resolutions, time_col: str = "arrival_ms") -> DataFrame:
@@ -86,12 +90,18 @@ def passthrough_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Every decoded non-heartbeat reading forwarded unmasked, once per
     record, to the non-aggregate folder."""
     root = work_dir(spark, "passthrough")
-    q, qq = start_passthrough_query(table_stream(spark, folder, "telemetry_wire"), f"{root}/output",
-                                    f"{root}/checkpoints/passthrough", f"{root}/quarantine")
-    q.awaitTermination()
-    if qq is not None:
-        qq.awaitTermination()
-    return spark.read.parquet(f"{root}/output")
+    start_passthrough_query(table_stream(spark, folder, "telemetry_wire"), f"{root}/output",
+                            f"{root}/checkpoints/passthrough", f"{root}/quarantine").awaitTermination()
+    return read_batches(spark, f"{root}/output").select(*FORWARDED_COLUMNS)
+
+
+def publish_non_aggregate(spark: SparkSession, folder: str) -> DataFrame:
+    """Every decoded non-heartbeat reading of any JSON type, encoded for the
+    non-aggregate topic, once per record."""
+    root = work_dir(spark, "non-aggregate")
+    start_passthrough_query(table_stream(spark, folder, "telemetry_wire"), f"{root}/output", f"{root}/checkpoints/passthrough",
+                            f"{root}/quarantine", reading_type="variant", topic=PASSTHROUGH_TOPIC).awaitTermination()
+    return read_batches(spark, f"{root}/output").select("part", "seq", "topic", "key", "value", "timestamp")
 
 
 def heartbeat_snapshot_stream(spark: SparkSession, folder: str) -> DataFrame:

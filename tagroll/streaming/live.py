@@ -8,8 +8,8 @@ Two streaming queries cooperate:
 * the telemetry query decodes readings and hands each micro-batch to
   `foreachBatch`, which advances the window state with the same DataFrame
   operators as the replay. The state is two versioned tables in the shared
-  folder: per (resolution, source partition) the stream time and highest
-  offset seen, and one row per open (resolution, partition, tag, window)
+  folder: per (resolution, source partition) the stream time, highest offset
+  and number of late records seen, and one row per open (resolution, partition, tag, window)
   holding its last-arrived record. A record is late when its window end
   plus grace is at or before the stream time of the records before it; a
   window is emitted once its partition's stream time reaches its end plus
@@ -27,8 +27,11 @@ or a restart from the checkpoint publishes nothing twice.
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Callable
+
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -43,6 +46,8 @@ from tagroll.plans.downsample import mask_windows, output_rows
 from tagroll.sources.sinks import batch_committed, write_batch_once, write_kafka
 from tagroll.sources.topics import classify_records, decoded_columns, encode_rows, heartbeat_changelog, topic_records
 
+log = logging.getLogger(__name__)
+
 RECORD_FIELDS = ("part", "seq", "arrival_ms", "tag_set", "name", "clazz", "id", "ref_site_id", "asset_id",
                  "site_date", "value", "latest_value", "ts")
 
@@ -76,8 +81,9 @@ def advance_windows(readings: DataFrame, batch_id: int, state_dir: str, resoluti
     and partition: stream time, highest offset) and `<state_dir>/windows`
     (every window touched, with `closed`). A replayed batch recomputes the
     same version from the same inputs, so a crash between the writes leaves
-    nothing to repair. Records at or below a partition's highest offset
-    already seen are redeliveries and are skipped."""
+    nothing to repair. Records may come in any order of offsets: a copy cannot
+    change the last-arrived record, and one whose window has been published is
+    late. `late_records` in the progress table counts those."""
     spark = readings.sparkSession
     resolutions = validate_resolutions(resolutions)
     zero_grace = all(r.grace_ms == 0 for r in resolutions)
@@ -91,29 +97,30 @@ def advance_windows(readings: DataFrame, batch_id: int, state_dir: str, resoluti
     held = []  # side tables persisted for this batch only
     progress = _newest_before(spark, progress_dir, batch_id)
     if progress is None:
-        recs = recs.withColumns({"_prev_time": F.lit(None).cast("bigint"), "_prev_seq": F.lit(None).cast("bigint")})
+        recs = recs.withColumn("_prev_time", F.lit(None).cast("bigint"))
     else:
-        prev = progress.select("resolution", "part", F.col("stream_time_ms").alias("_prev_time"),
-                               F.col("max_seq").alias("_prev_seq"))
-        recs = (recs.join(broadcast_if_small(prev, held=held), ["resolution", "part"], "left")
-                    .filter(F.col("_prev_seq").isNull() | (F.col("seq") > F.col("_prev_seq"))))
+        prev = progress.select("resolution", "part", F.col("stream_time_ms").alias("_prev_time"))
+        recs = recs.join(broadcast_if_small(prev, held=held), ["resolution", "part"], "left")
     recs = recs.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         # Lateness inside the batch comes from the batch's own close table;
         # a window the previous stream time already passed takes no record.
         flagged = attach_close_state(recs, time_col, zero_grace=zero_grace, held=held)
-        passed = F.coalesce(F.col("window_end_ms") + F.col("_g") <= F.col("_prev_time"), F.lit(False))
+        passed = F.coalesce(F.try_add("window_end_ms", "_g") <= F.col("_prev_time"), F.lit(False))
         kept = flagged.filter(~(F.col("late") | passed))
 
-        batch_progress = recs.groupBy("resolution", "part").agg(
-            F.max(t).alias("stream_time_ms"), F.max("seq").alias("max_seq"))
+        batch_progress = flagged.groupBy("resolution", "part").agg(
+            F.max(t).alias("stream_time_ms"), F.max("seq").alias("max_seq"),
+            F.count(F.when(F.col("late") | passed, 1)).alias("late_records"))
         if progress is not None:
             batch_progress = (batch_progress.unionByName(progress.select(*batch_progress.columns))
                                             .groupBy("resolution", "part")
                                             .agg(F.max("stream_time_ms").alias("stream_time_ms"),
-                                                 F.max("max_seq").alias("max_seq")))
+                                                 F.max("max_seq").alias("max_seq"),
+                                                 F.sum("late_records").alias("late_records")))
         write_batch_once(batch_progress, progress_dir, batch_id)
         now_progress = spark.read.parquet(f"{progress_dir}/batch_id={int(batch_id)}")
+        log.info("batch %d: %d late records so far", batch_id, now_progress.agg(F.sum("late_records")).first()[0] or 0)
 
         pool = kept.select(*WINDOW_COLUMNS)
         previous = _newest_before(spark, windows_dir, batch_id)
@@ -123,7 +130,7 @@ def advance_windows(readings: DataFrame, batch_id: int, state_dir: str, resoluti
         winners = latest_per_window(pool, key=("part", *KEY), payload=payload).drop("_min_seq", "_max_seq")
         times = now_progress.select("resolution", "part", F.col("stream_time_ms").alias("_now"))
         state = (winners.join(broadcast_if_small(times, held=held), ["resolution", "part"], "left")
-                        .withColumn("closed", F.coalesce(F.col("window_end_ms") + F.col("_g") <= F.col("_now"),
+                        .withColumn("closed", F.coalesce(F.try_add("window_end_ms", "_g") <= F.col("_now"),
                                                          F.lit(False)))
                         .select(*WINDOW_COLUMNS, "closed"))
         write_batch_once(state, windows_dir, batch_id)
@@ -153,6 +160,10 @@ HEARTBEAT_SCHEMA = T.StructType([
 ])
 
 
+CHANGELOG_SCHEMA = T.StructType([*HEARTBEAT_SCHEMA.fields, T.StructField("batch_id", T.LongType())])
+HORIZON_SCHEMA = T.StructType([*HEARTBEAT_SCHEMA.fields, T.StructField("held_batch", T.LongType())])
+
+
 def heartbeat_batch_writer(changelog_dir: str, snapshot_dir: str, quarantine_dir: str | None = None,
                            horizon_dir: str | None = None, horizon_ms: int = 3_600_000,
                            margin_ms: int = 600_000):
@@ -165,15 +176,16 @@ def heartbeat_batch_writer(changelog_dir: str, snapshot_dir: str, quarantine_dir
     arrived before H (tombstones kept). A boundary is compacted once the
     heartbeat stream has reached H + margin_ms, and each one is built from the
     previous one plus the changelog between them, so a lookup as of any
-    instant reads one compacted table and a short changelog tail."""
+    instant reads one compacted table and a short changelog tail. A table names
+    the last changelog batch it holds, so that a heartbeat which lands later, from
+    a slow partition, is read from the changelog whatever its arrival time."""
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         if batch_committed(spark, snapshot_dir, batch_id):
             return
         accepted = batch.filter(F.col("reason").isNull()).select(*decoded_columns("heartbeat"))
         if quarantine_dir:
-            rejected = batch.filter(F.col("reason").isNotNull()).select(*REJECTED_COLUMNS)
-            write_batch_once(rejected, quarantine_dir, batch_id)
+            quarantine_new(batch, quarantine_dir, batch_id)
         write_batch_once(accepted, changelog_dir, batch_id)
         previous = latest_snapshot(spark, snapshot_dir, before=batch_id)
         merged = last_heartbeat_rows(previous.unionByName(accepted)).select(
@@ -182,7 +194,7 @@ def heartbeat_batch_writer(changelog_dir: str, snapshot_dir: str, quarantine_dir
         if horizon_dir:
             reached = merged.agg(F.max("arrival_ms")).first()[0]
             if reached is not None:
-                _advance_horizon(spark, changelog_dir, horizon_dir, reached - margin_ms, horizon_ms)
+                _advance_horizon(spark, changelog_dir, horizon_dir, reached - margin_ms, horizon_ms, batch_id)
     return write
 
 
@@ -198,22 +210,27 @@ def _versions(spark: SparkSession, folder: str) -> list[int]:
     return sorted(out)
 
 
+def _after_horizon(log_rows: DataFrame, base: DataFrame, boundary_ms: int) -> DataFrame:
+    """Changelog rows that the compacted table `base` of a boundary lacks."""
+    held = base.agg(F.max("held_batch")).first()[0]
+    return log_rows.filter((F.col("arrival_ms") >= boundary_ms) | (F.col("batch_id") > (-1 if held is None else held)))
+
+
 def _advance_horizon(spark: SparkSession, changelog_dir: str, horizon_dir: str, safe_ms: int,
-                     horizon_ms: int) -> None:
+                     horizon_ms: int, batch_id: int) -> None:
     """Compact the heartbeat changelog up to the newest hour boundary at or
     before safe_ms, starting from the previous boundary's table."""
     target = safe_ms - safe_ms % horizon_ms
     done = _versions(spark, horizon_dir)
     if done and done[-1] >= target:
         return
-    log = spark.read.schema(HEARTBEAT_SCHEMA).parquet(changelog_dir).select(*HEARTBEAT_SCHEMA.fieldNames())
+    fields = HEARTBEAT_SCHEMA.fieldNames()
+    rows = spark.read.schema(CHANGELOG_SCHEMA).parquet(changelog_dir).filter(
+        (F.col("arrival_ms") < target) & (F.col("batch_id") <= batch_id))
     if done:
-        base = spark.read.schema(HEARTBEAT_SCHEMA).parquet(f"{horizon_dir.rstrip('/')}/batch_id={done[-1]}")
-        tail = log.filter((F.col("arrival_ms") >= done[-1]) & (F.col("arrival_ms") < target))
-        rows = base.unionByName(tail)
-    else:
-        rows = log.filter(F.col("arrival_ms") < target)
-    compacted = last_heartbeat_rows(rows).select(*[f.name for f in HEARTBEAT_SCHEMA.fields])
+        base = spark.read.schema(HORIZON_SCHEMA).parquet(f"{horizon_dir.rstrip('/')}/batch_id={done[-1]}")
+        rows = base.select(*fields).unionByName(_after_horizon(rows, base, done[-1]).select(*fields))
+    compacted = last_heartbeat_rows(rows.select(*fields)).select(*fields, F.lit(batch_id).cast("bigint").alias("held_batch"))
     write_batch_once(compacted, horizon_dir, target)
 
 
@@ -221,14 +238,14 @@ def heartbeats_for(spark: SparkSession, changelog_dir: str, horizon_dir: str | N
                    hi_ms: int) -> DataFrame:
     """Heartbeat rows enough to answer every as-of lookup for instants in
     [lo_ms, hi_ms]: the compacted table of the newest boundary at or before
-    lo_ms plus the changelog after that boundary up to hi_ms."""
-    log = _read_or_empty(spark, changelog_dir, HEARTBEAT_SCHEMA).filter(F.col("arrival_ms") <= hi_ms)
+    lo_ms plus the changelog rows up to hi_ms that this table lacks."""
+    fields = HEARTBEAT_SCHEMA.fieldNames()
+    rows = _read_or_empty(spark, changelog_dir, CHANGELOG_SCHEMA).filter(F.col("arrival_ms") <= hi_ms)
     usable = [v for v in (_versions(spark, horizon_dir) if horizon_dir else []) if v <= lo_ms]
     if not usable:
-        return log
-    h = usable[-1]
-    base = spark.read.schema(HEARTBEAT_SCHEMA).parquet(f"{horizon_dir.rstrip('/')}/batch_id={h}")
-    return base.unionByName(log.filter(F.col("arrival_ms") >= h))
+        return rows.select(*fields)
+    base = spark.read.schema(HORIZON_SCHEMA).parquet(f"{horizon_dir.rstrip('/')}/batch_id={usable[-1]}")
+    return base.select(*fields).unionByName(_after_horizon(rows, base, usable[-1]).select(*fields))
 
 
 def latest_snapshot(spark: SparkSession, snapshot_dir: str, before: int | None = None) -> DataFrame:
@@ -242,8 +259,10 @@ def latest_snapshot(spark: SparkSession, snapshot_dir: str, before: int | None =
 def window_batch_writer(changelog_dir: str, out_dir: str, state_dir: str, resolutions,
                         time_col: str = "arrival_ms", prefix: str = TOPIC_PREFIX,
                         limit_ms: int = AGE_LIMIT_MS, horizon_dir: str | None = None,
-                        kafka_options: dict | None = None, quarantine_dir: str | None = None):
-    """foreachBatch function of the telemetry query. The batch holds the
+                        kafka_options: dict | None = None, quarantine_dir: str | None = None,
+                        before_batch: Callable[[], None] | None = None):
+    """foreachBatch function of the telemetry query. `before_batch` runs first,
+    to bring the heartbeat table up to date. The batch holds the
     topic records classified once (`reason` is null for records that
     decode): rejected records go to quarantine, and the decoded readings
     advance the window state; the windows they close are masked by the
@@ -260,11 +279,12 @@ def window_batch_writer(changelog_dir: str, out_dir: str, state_dir: str, resolu
         spark = batch.sparkSession
         if batch_committed(spark, out_dir, batch_id):
             return
+        if before_batch:
+            before_batch()
         classified = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             if quarantine_dir:
-                write_batch_once(classified.filter(F.col("reason").isNotNull()).select(*REJECTED_COLUMNS),
-                                 quarantine_dir, batch_id)
+                quarantine_new(classified, quarantine_dir, batch_id)
             readings = classified.filter(F.col("reason").isNull()).select(*decoded_columns("telemetry"))
             batch = advance_windows(readings, batch_id, state_dir, resolutions, time_col)
         finally:
@@ -290,12 +310,6 @@ def window_batch_writer(changelog_dir: str, out_dir: str, state_dir: str, resolu
     return write
 
 
-def quarantine_batch_writer(out_dir: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        write_batch_once(batch, out_dir, batch_id)
-    return write
-
-
 # ----------------------------------------------------------- starting ---
 
 def start_heartbeat_query(raw_stream: DataFrame, changelog_dir: str, snapshot_dir: str, checkpoint: str,
@@ -314,43 +328,90 @@ def start_window_query(raw_stream: DataFrame, changelog_dir: str, out_dir: str,
                        time_col: str = "arrival_ms", prefix: str = TOPIC_PREFIX,
                        quarantine_dir: str | None = None, trigger: dict | None = None,
                        horizon_dir: str | None = None, kafka_options: dict | None = None,
-                       state_dir: str | None = None):
+                       state_dir: str | None = None, before_batch: Callable[[], None] | None = None):
     """Start the telemetry query: decode, advance the window state, mask and
     publish once per batch. Rejected records go to quarantine from the same
-    query (the second return value is kept for callers and is None). The window
-    state lives in `state_dir`, by default beside the checkpoint, and a
+    query. `before_batch` runs at the start of each batch. The window state lives in `state_dir`, by default beside the checkpoint, and a
     restart from the same checkpoint continues from it."""
     state_dir = state_dir or checkpoint.rstrip("/") + "-state"
     classified = classify_records(topic_records(raw_stream), "telemetry")
     q = (classified.writeStream.foreachBatch(window_batch_writer(changelog_dir, out_dir, state_dir, resolutions,
                                                                  time_col, prefix, horizon_dir=horizon_dir,
                                                                  kafka_options=kafka_options,
-                                                                 quarantine_dir=quarantine_dir))
+                                                                 quarantine_dir=quarantine_dir,
+                                                                 before_batch=before_batch))
                    .option("checkpointLocation", checkpoint)
                    .trigger(**(trigger or {"availableNow": True})).start())
-    return q, None
+    return q
+
+
+FORWARDED_COLUMNS = ("part", "seq", "tag_set", "name", "myclass", "ref_site_id", "asset_id", "site_date", "value",
+                     "latest_value", "ts", "id")
+
+
+def passthrough_batch_writer(out_dir: str, quarantine_dir: str | None = None, marker: str = HEARTBEAT_NAME,
+                             reading_type: str = "double", topic: str | None = None, kafka_options: dict | None = None):
+    """foreachBatch function that forwards each decoded non-heartbeat reading
+    once, however late or out of order it comes.
+
+    A batch is compared with the records forwarded before it, of which only
+    those in its range of offsets are read. With `topic`, rows are encoded for that
+    topic and stamped with the time of their consumption."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        if batch_committed(spark, out_dir, batch_id):
+            return
+        classified = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            if quarantine_dir:
+                quarantine_new(classified, quarantine_dir, batch_id)
+            readings = drop_heartbeats(classified.filter(F.col("reason").isNull()).select(
+                *decoded_columns("telemetry", reading_type)), marker)
+            lowest, highest = readings.agg(F.min("seq"), F.max("seq")).first()
+            rows = new_records(readings, out_dir, batch_id, lowest, highest).withColumn("myclass", F.col("clazz"))
+            if topic:
+                rows = encode_rows(rows).select("part", "seq", F.lit(topic).alias("topic"), "key", "value",
+                                                F.current_timestamp().alias("timestamp"))
+                if kafka_options:
+                    write_kafka(rows, kafka_options)
+            else:
+                rows = rows.select(*FORWARDED_COLUMNS)
+            write_batch_once(rows, out_dir, batch_id)
+        finally:
+            classified.unpersist()
+    return write
+
+
+def new_records(records: DataFrame, out_dir: str, batch_id: int, lowest: int | None, highest: int | None,
+                key: tuple = ("part", "seq")) -> DataFrame:
+    """One copy of each record that no earlier batch in `out_dir` holds."""
+    records = records.dropDuplicates(list(key))
+    if lowest is None or not any(v < batch_id for v in _versions(records.sparkSession, out_dir)):
+        return records
+    schema = T.StructType([records.schema[c] for c in key] + [T.StructField("batch_id", T.LongType())])
+    before = records.sparkSession.read.schema(schema).parquet(out_dir).filter(
+        (F.col("batch_id") < batch_id) & F.col("seq").between(lowest, highest))
+    return records.join(before.select(*key), list(key), "left_anti")
+
+
+def quarantine_new(classified: DataFrame, quarantine_dir: str, batch_id: int) -> None:
+    """Keep one copy of each rejected record with its raw bytes, and report how
+    many this batch adds."""
+    rejected = classified.filter(F.col("reason").isNotNull()).select(*REJECTED_COLUMNS)
+    lowest, highest = rejected.agg(F.min("seq"), F.max("seq")).first()
+    seen = Observation("quarantine")
+    fresh = new_records(rejected, quarantine_dir, batch_id, lowest, highest, ("topic", "part", "seq"))
+    if write_batch_once(fresh.observe(seen, F.count(F.lit(1)).alias("rejected")), quarantine_dir, batch_id):
+        log.info("batch %d: quarantined %d records", batch_id, seen.get["rejected"])
 
 
 def start_passthrough_query(raw_stream: DataFrame, out_dir: str, checkpoint: str,
                             quarantine_dir: str | None = None, marker: str = HEARTBEAT_NAME,
-                            dedupe_delay: str = "10 minutes", trigger: dict | None = None):
+                            trigger: dict | None = None, reading_type: str = "double", topic: str | None = None,
+                            kafka_options: dict | None = None):
     """Forward each decoded non-heartbeat reading, unmasked, to the
-    non-aggregate folder. Copies redelivered under the same offset are
-    dropped by streaming deduplication on (part, seq, record time); the
-    watermark on record time, the consumption clock, bounds that state."""
-    c = classify_records(topic_records(raw_stream), "telemetry").withColumn(
-        "_rt", F.timestamp_millis(F.col("arrival_ms")))
-    ok = c.filter(F.col("reason").isNull()).select(*decoded_columns("telemetry"), "_rt")
-    rows = (drop_heartbeats(ok, marker).withWatermark("_rt", dedupe_delay)
-            .dropDuplicates(["part", "seq", "_rt"])
-            .select("part", "seq", "tag_set", "name", F.col("clazz").alias("myclass"), "ref_site_id",
-                    "asset_id", "site_date", "value", "latest_value", "ts", "id"))
-    q = (rows.writeStream.format("parquet").option("checkpointLocation", checkpoint)
-             .trigger(**(trigger or {"availableNow": True})).start(out_dir))
-    qq = None
-    if quarantine_dir:
-        bad = c.filter(F.col("reason").isNotNull()).select(*REJECTED_COLUMNS)
-        qq = (bad.writeStream.foreachBatch(quarantine_batch_writer(quarantine_dir))
-                 .option("checkpointLocation", checkpoint.rstrip("/") + "-quarantine")
-                 .trigger(**(trigger or {"availableNow": True})).start())
-    return q, qq
+    non-aggregate folder, and to `topic` if Kafka options are given."""
+    c = classify_records(topic_records(raw_stream), "telemetry", reading_type)
+    write = passthrough_batch_writer(out_dir, quarantine_dir, marker, reading_type, topic, kafka_options)
+    return (c.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+             .trigger(**(trigger or {"availableNow": True})).start())

@@ -98,3 +98,13 @@ def test_encoding_leaves_out_nulls_and_nan(spark):
     r = encode_rows(rows).select("key", "value").first()
     assert r.key == '{"tagSet":"s","name":"temp","clazz":"c","id":"7"}'
     assert r.value == '{"tagSet":"s","name":"temp","myclass":"c","assetId":"a","siteDate":"d","ts":5,"id":"7"}'
+
+
+def test_only_one_json_object_in_utf8_is_accepted(spark):
+    """Made-up payloads with invalid bytes or something after the value."""
+    from tagroll.sources.topics import classify_records
+    key, value = b'{"name":"n"}', b'{"value":1}'
+    rows = [(1, key, value), (2, b'{"name":"n\xff"}', value), (3, key, value + b" trailing"), (4, key, value + b'{"value":2}'),
+            (5, key, b"[" + value), (6, key, b" " + value + b"\n"), (7, key, value + b"] x"), (8, key, value + b",1")]
+    got = classify_records(spark.createDataFrame(rows, "seq int, key binary, value binary")).where("reason is null")
+    assert sorted(r.seq for r in got.collect()) == [1, 6]

@@ -30,3 +30,18 @@ def test_merge_replaces_inserts_and_repeats_cleanly(spark, scratch):
     got = spark.read.schema(first.schema).parquet(table).select(*first.columns).collect()
     assert_same_rows(got, [("r", "d1", "a", 1, 1.0), ("r", "d1", None, 1, 20.0), ("r", "d2", "b", 5, 3.0),
                            ("r", "d1", "c", 2, 4.0)])
+
+
+def test_overlapping_attempts_commit_once(spark, scratch, monkeypatch):
+    """The second attempt has passed its check before the first one commits."""
+    from tagroll.sources import sinks
+    real = sinks._rename_new
+
+    def overtaken(session, source, target):
+        monkeypatch.setattr(sinks, "_rename_new", real)
+        assert sinks.write_batch_once(spark.range(3), scratch, 0)
+        return real(session, source, target)
+
+    monkeypatch.setattr(sinks, "_rename_new", overtaken)
+    assert not sinks.write_batch_once(spark.range(3), scratch, 0)
+    assert sinks.read_batches(spark, scratch).count() == 3

@@ -63,13 +63,13 @@ def test_restart_mid_stream_equals_replay(spark, scratch):
     def stream():
         return spark.readStream.schema(SCHEMA).option("maxFilesPerTrigger", 1).parquet(tel_dir)
 
-    q, _ = start_window_query(stream(), run.changelog, run.output, run.checkpoint, (ONE_MINUTE,),
+    q = start_window_query(stream(), run.changelog, run.output, run.checkpoint, (ONE_MINUTE,),
                               trigger={"processingTime": "0 seconds"}, horizon_dir=run.horizons)
     deadline = time.time() + 120
     while q.isActive and len(q.recentProgress) < 1 and time.time() < deadline:
         time.sleep(0.1)
     q.stop()
-    q, _ = start_window_query(stream(), run.changelog, run.output, run.checkpoint, (ONE_MINUTE,),
+    q = start_window_query(stream(), run.changelog, run.output, run.checkpoint, (ONE_MINUTE,),
                               horizon_dir=run.horizons)
     q.awaitTermination()
     assert os.listdir(run.horizons)  # the lookups went through compacted heartbeat tables
@@ -135,3 +135,32 @@ def test_replayed_micro_batch_recomputes_the_same_window_state(spark, scratch):
     # a replay of batch 1, as after a failure before its output was committed
     again = advance_windows(readings(BATCHES[1]), 1, state, (ONE_MINUTE,))
     assert sorted((r.part, r.id, r.window_start_ms, r.seq) for r in again.collect()) == sorted(second)
+
+
+def test_lagging_and_disordered_partitions_lose_no_record(spark, scratch):
+    """Made-up topic: one partition hours behind, offsets out of order across
+    files, a redelivered record and a broken one in two batches."""
+    broken = (b"{}", b"{", "t", 0, 50, _ts(T0))
+    files = [[_record(0, 9, 9_000_000, "a", 1.0, T0), _record(1, 7, 0, "b", 2.0, T0), broken],
+             [_record(0, 3, 8_990_000, "a", 3.0, T0), _record(1, 2, 1_000, "c", 4.0, T0), broken],
+             [_record(1, 1, 2_000, "d", 5.0, T0), _record(0, 9, 9_000_000, "a", 1.0, T0)]]
+    source = os.path.join(scratch, "topic.parquet")
+    _stage(spark, files, source)
+    stream = jobs.table_stream(spark, scratch, "topic", max_files=1)
+    from tagroll.streaming.live import start_passthrough_query
+    start_passthrough_query(stream, f"{scratch}/out", f"{scratch}/cp", f"{scratch}/bad").awaitTermination()
+    assert sorted((r.part, r.seq) for r in read_batches(spark, f"{scratch}/out").collect()) == [(0, 3), (0, 9), (1, 1), (1, 2), (1, 7)]
+    assert read_batches(spark, f"{scratch}/bad").count() == 1
+
+
+def test_late_landing_heartbeat_is_seen_after_compaction(spark, scratch):
+    """Made-up heartbeats: partition 1 lands after the hour of its records was
+    compacted from partition 0."""
+    from tagroll.streaming.live import heartbeats_for
+    source, run = os.path.join(scratch, "h.parquet"), jobs.LiveRun(os.path.join(scratch, "run"))
+    _stage(spark, [[_record(0, 1, 0, "a", None, T0), _record(0, 2, 100_000, "a", None, T0 + 100_000)],
+                   [_record(1, 1, 10_000, "b", None, T0 + 10_000)]], source)
+    start_heartbeat_query(jobs.table_stream(spark, scratch, "h", max_files=1), run.changelog, run.snapshots, run.hb_checkpoint,
+                          horizon_dir=run.horizons, horizon_ms=20_000, margin_ms=0).awaitTermination()
+    got = heartbeats_for(spark, run.changelog, run.horizons, T0 + 100_000, T0 + 100_000)
+    assert {(r.id, r.ts) for r in got.collect()} >= {("b", T0 + 10_000), ("a", T0 + 100_000)}
