@@ -20,8 +20,8 @@ from tagroll.llm.words import EXACT, span_hashes, text_bytes
 
 VOCABULARY_FILE = "byte_bpe_50k.json"
 # A worker remembers the ids of about this many pieces, then starts afresh.
-REMEMBERED_PIECES = 2_000_000
-PLACE_BITS = 23
+REMEMBERED_PIECES = 600_000
+PLACE_BITS = 22
 
 _POINT = np.zeros(256, bool)
 _POINT[list(b".,;:!?")] = True

@@ -17,7 +17,7 @@ import pyarrow as pa
 SHINGLE_WORDS = 5
 # Texts are handled in runs of about this many bytes, whatever the batch size
 # Spark sends. A longer text is a run of its own.
-RUN_BYTES = 4 << 20
+RUN_BYTES = 2 << 20
 RUN_ROWS = 60_000
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
