@@ -8,8 +8,10 @@ and emitted, once the stream time of its partition reaches its end plus grace.
 Both tests depend only on the (partition, window) a record falls in and on its
 seq, so they are answered from a side table with one row per partition,
 resolution and window holding data. That table grows with the time span and
-the partition count, not with the record volume, and it is joined back with a
-size-checked broadcast. No step sorts a whole partition in one task.
+the partition count, not with the record volume. It is written to the shared
+folder, so Spark knows its size and broadcasts it only while it is small. No step
+sorts a whole partition in one task. Copies of a record cannot change a minimum
+or maximum, so side tables are computed from records with their copies.
 """
 
 from __future__ import annotations
@@ -19,6 +21,7 @@ from pyspark.sql import functions as F
 
 from tagroll.functions.time import floor_div, window_start
 from tagroll.operators.sizing import broadcast_if_small
+from tagroll.session import stored
 
 PART_WINDOW = ("resolution", "part", "window_start_ms")
 
@@ -96,11 +99,12 @@ def attach_close_state(records: DataFrame, time_col: str = "arrival_ms",
                        held: list | None = None) -> DataFrame:
     """Add `late` and `closed` to each record (which must carry the resolution
     columns and `window_start_ms`). Pass zero_grace when every resolution has
-    grace 0. `held` receives the persisted side table (see broadcast_if_small)."""
+    grace 0. A continuous job passes `held`, which receives the side table it
+    persists for the micro-batch (see broadcast_if_small)."""
     if table is None:
         table = close_table(records, time_col, zero_grace)
-    table = broadcast_if_small(table.select(*[F.col(c).alias("_c_" + c) for c in PART_WINDOW],
-                                            "late_after_seq", "stream_time_ms", "closed"), held=held)
+    table = table.select(*[F.col(c).alias("_c_" + c) for c in PART_WINDOW], "late_after_seq", "stream_time_ms", "closed")
+    table = stored(table, "window-closing") if held is None else broadcast_if_small(table, held)
     cond = None
     for c in PART_WINDOW:
         e = F.col(c).eqNullSafe(F.col("_c_" + c))
@@ -112,8 +116,9 @@ def attach_close_state(records: DataFrame, time_col: str = "arrival_ms",
 
 def stream_time_before(records: DataFrame, time_col: str = "arrival_ms",
                        rows_per_block: int = 1_000_000) -> DataFrame:
-    """Add `stream_time_ms`: the highest time among records of the same part
-    with a lower seq (null for a part's first record).
+    """One row per (part, seq) with `stream_time_ms`: the highest time among
+    records of the same part with a lower seq (null for a part's first record).
+    `records` may hold copies.
 
     The running maximum is taken in two levels so that no task holds a whole
     partition: seq ranges are cut into blocks of about `rows_per_block`
@@ -128,13 +133,15 @@ def stream_time_before(records: DataFrame, time_col: str = "arrival_ms",
         F.greatest(F.lit(1).cast("decimal(38,0)"),
                    F.ceil((F.col("_hi").cast("decimal(38,0)") - F.col("_lo") + 1)
                           / F.ceil(F.col("_n") / F.lit(rows_per_block)))))
-    r = records.join(broadcast_if_small(stats.select("part", "_lo", "_width")), "part")
+    r = records.join(stored(stats.select("part", "_lo", "_width"), "offset-ranges"), "part")
     r = r.withColumn("_blk", ((F.col("seq").cast("decimal(38,0)") - F.col("_lo")) / F.col("_width"))
                      .cast("bigint")).drop("_lo", "_width")
     blocks = r.groupBy("part", "_blk").agg(F.max(t).alias("_bmax"))
     before = Window.partitionBy("part").orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
     blocks = blocks.select("part", "_blk", F.max("_bmax").over(before).alias("_prev"))
-    r = r.join(broadcast_if_small(blocks), ["part", "_blk"], "left")
+    r = r.join(stored(blocks, "offset-blocks"), ["part", "_blk"], "left")
+    # Copies lie in one block, so one shuffle serves their removal and the window.
+    r = r.repartition("part", "_blk").dropDuplicates(["part", "_blk", "seq"])
     inside = Window.partitionBy("part", "_blk").orderBy("seq").rangeBetween(Window.unboundedPreceding, -1)
     return (r.withColumn("stream_time_ms", F.greatest(F.col("_prev"), F.max(t).over(inside)))
              .drop("_blk", "_prev"))

@@ -26,8 +26,8 @@ def _safe_key(cols) -> dict:
 def previous_values(df: DataFrame, key_cols, order_col: str, value_cols,
                     rows_per_block: int = 2_000_000) -> DataFrame:
     """Add `prev_<c>` for each value column and `has_prev`: the values of the
-    row with the next lower `order_col` of the same key (ties are not
-    expected; the order column identifies a row within its key)."""
+    row with the next lower `order_col` of the same key. The order column
+    identifies a row within its key; of several copies one is returned."""
     stats = df.agg(F.min(order_col), F.max(order_col), F.count(F.lit(1))).first()
     if stats[2] == 0:
         return df.withColumns({**{f"prev_{c}": F.lit(None).cast(df.schema[c].dataType) for c in value_cols},
@@ -42,7 +42,7 @@ def previous_values(df: DataFrame, key_cols, order_col: str, value_cols,
     last = d.groupBy(*kcols, "_blk").agg(F.max(rec).alias("_last"))
     prev_block = last.select(*kcols, "_blk", F.lag("_last").over(
         Window.partitionBy(*kcols).orderBy("_blk")).alias("_carry"))
-    joined = d.join(prev_block, kcols + ["_blk"], "inner")
+    joined = d.join(prev_block, kcols + ["_blk"], "inner").dropDuplicates([*kcols, "_blk", order_col])
     inside = F.lag(rec).over(Window.partitionBy(*kcols, "_blk").orderBy(order_col))
     prev = F.coalesce(inside, F.col("_carry"))
     out = joined.withColumn("_prev", prev)

@@ -1,4 +1,4 @@
-"""Size-checked broadcasts.
+"""Size-checked broadcasts within a micro-batch.
 
 A side is broadcast only after its row count has been measured; above the
 limit the join stays a shuffle join, so nothing that grows with the data is
@@ -16,15 +16,12 @@ from pyspark.sql import functions as F
 DEFAULT_BROADCAST_ROWS = 2_000_000
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS,
-                       held: list | None = None) -> DataFrame:
+def broadcast_if_small(df: DataFrame, held: list, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Materialise a derived side table, count it, and mark it for broadcast
     when it holds at most max_rows rows. The persisted copy is rebuilt from
-    lineage if an executor holding it is lost. A long-running caller passes
-    `held`, a list that receives the persisted copy so that it can be
-    released once the step that uses it is done."""
+    lineage if an executor holding it is lost. It is added to `held`, so that the
+    caller can release it once the micro-batch is done."""
     df = df.persist(StorageLevel.MEMORY_AND_DISK)
-    if held is not None:
-        held.append(df)
+    held.append(df)
     n = df.count()
     return F.broadcast(df) if n <= max_rows else df

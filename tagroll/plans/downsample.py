@@ -7,8 +7,7 @@ stood at that moment (now = window end + grace), and blanks the reading
 unless the heartbeat was between zero and five minutes old.
 
 Plan shape: one scan of telemetry (heartbeat records filtered in the scan),
-a small per-(partition, window) side table for lateness and closing joined by
-a size-checked broadcast, a partial `max_by` aggregate that sends one row per
+a small per-(partition, window) side table for lateness and closing, a partial `max_by` aggregate that sends one row per
 tag window and map task through the shuffle, and a running as-of lookup over
 heartbeats pre-reduced to one row per key and window-length bucket.
 """
@@ -21,7 +20,7 @@ from pyspark.sql import functions as F
 from tagroll.config import AGE_LIMIT_MS, HEARTBEAT_NAME, KEY, ONE_MINUTE, validate_resolutions
 from tagroll.functions.freshness import heartbeat_age, heartbeat_is_fresh, heartbeat_state, mask_stale_value
 from tagroll.operators.heartbeat import heartbeat_asof
-from tagroll.operators.lateness import attach_close_state
+from tagroll.operators.lateness import attach_close_state, close_table
 from tagroll.operators.latest import latest_per_window
 from tagroll.operators.records import dedupe_records, drop_heartbeats
 from tagroll.operators.windows import tumbling_window
@@ -38,11 +37,11 @@ def windowed_records(telemetry: DataFrame, resolutions=(ONE_MINUTE,), time_col:
     recs = drop_heartbeats(telemetry, marker)
     if time_col != "arrival_ms":
         recs = recs.filter(F.col(time_col).isNotNull())
+    resolutions = validate_resolutions(resolutions)
+    table = close_table(tumbling_window(recs, resolutions, time_col), time_col, all(r.grace_ms == 0 for r in resolutions))
     if dedupe:
         recs = dedupe_records(recs)
-    resolutions = validate_resolutions(resolutions)
-    recs = tumbling_window(recs, resolutions, time_col)
-    return attach_close_state(recs, time_col, zero_grace=all(r.grace_ms == 0 for r in resolutions))
+    return attach_close_state(tumbling_window(recs, resolutions, time_col), time_col, table)
 
 
 def window_winners(telemetry: DataFrame, resolutions=(ONE_MINUTE,), time_col: str = "arrival_ms",

@@ -217,7 +217,7 @@ def tag_catalog(spark: SparkSession, folder: str) -> DataFrame:
 def tag_attribute_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Records whose site or asset differs from the previous record of the
     same tag, in offset order, including changes to or from null."""
-    t = _telemetry(spark, folder, readings_only=False).select("part", "seq", *KEY, "ref_site_id", "asset_id")
+    t = _telemetry(spark, folder, readings_only=False, dedupe=False).select("part", "seq", *KEY, "ref_site_id", "asset_id")
     p = previous_values(t, KEY, "seq", ("ref_site_id", "asset_id"))
     changed = ~F.col("prev_ref_site_id").eqNullSafe(F.col("ref_site_id")) | \
         ~F.col("prev_asset_id").eqNullSafe(F.col("asset_id"))
@@ -369,7 +369,7 @@ def clock_step_backs(spark: SparkSession, folder: str) -> DataFrame:
     partition: a consumer with a slow clock. Such steps make stream time
     stand still and can turn later records late. The previous record is found
     in two levels, so a hot partition is not sorted in one task."""
-    t = _telemetry(spark, folder, readings_only=False).select("part", "seq", "arrival_ms")
+    t = _telemetry(spark, folder, readings_only=False, dedupe=False).select("part", "seq", "arrival_ms")
     p = previous_values(t, ("part",), "seq", ("seq", "arrival_ms"))
     return (p.filter(F.col("has_prev") & (F.col("arrival_ms") < F.col("prev_arrival_ms")))
              .select("part", "seq", "arrival_ms", "prev_seq", "prev_arrival_ms",

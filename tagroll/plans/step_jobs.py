@@ -64,9 +64,8 @@ def latest_per_window(spark: SparkSession, folder: str) -> DataFrame:
 def drop_late(spark: SparkSession, folder: str) -> DataFrame:
     """Per distinct non-heartbeat record: its one-minute window end, the stream
     time of its partition before it, and whether it is late."""
-    recs = dedupe_records(drop_heartbeat_records(tables.telemetry(spark, folder)))
-    recs = recs.select("part", "seq", "arrival_ms")
-    out = stream_time_before(recs)
+    recs = drop_heartbeat_records(tables.telemetry(spark, folder))
+    out = stream_time_before(recs.select("part", "seq", "arrival_ms"))
     end = F.col("arrival_ms") - F.pmod(F.col("arrival_ms"), F.lit(ONE_MINUTE.duration_ms)) + ONE_MINUTE.duration_ms
     return out.select("part", "seq", "arrival_ms", end.alias("window_end_ms"), "stream_time_ms",
                       F.coalesce(end + ONE_MINUTE.grace_ms <= F.col("stream_time_ms"), F.lit(False)).alias("late"))

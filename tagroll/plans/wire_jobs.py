@@ -12,10 +12,10 @@ from tagroll.config import KEY, ONE_MINUTE, TOPIC_PREFIX, Resolution
 from tagroll.functions.time import floor_div
 from tagroll.plans.downsample import downsample
 from tagroll.plans.replay_jobs import publish
-from tagroll.session import work_dir
+from tagroll.session import stored, work_dir
 from tagroll.sources import tables
 from tagroll.sources.topics import (KEY_FIELDS, _is_object, _parse, _reading_ok, _text, _ts_ok, _type, classify_records, decoded_columns,
-                                    encode_rows, heartbeat_changelog, reading_type_of, rejected_records,
+                                    encode_rows, heartbeat_changelog, reading_types, rejected_records,
                                     topic_records)
 from tagroll.sources.topics import decode_heartbeats as decode_heartbeat_records
 from tagroll.sources.topics import decode_telemetry as decode_telemetry_records
@@ -93,15 +93,14 @@ def reject_counts(spark: SparkSession, folder: str) -> DataFrame:
 def reading_type_profile(spark: SparkSession, folder: str) -> DataFrame:
     """How many telemetry records carry each JSON type of reading."""
     recs = topic_records(tables.telemetry_wire(spark, folder), dedupe=True)
-    return (recs.select(reading_type_of(recs).alias("value_type"))
+    return (reading_types(recs)
                 .groupBy("value_type").agg(F.count(F.lit(1)).alias("records")))
 
 
 def key_encoding_variants(spark: SparkSession, folder: str) -> DataFrame:
     """Tags whose records arrive under more than one key byte string."""
     recs = topic_records(tables.telemetry_wire(spark, folder), dedupe=True)
-    k = _parse(F.col("key"))
-    parsed = recs.select(F.col("key"), k.alias("_k"))
+    parsed = recs.select("key", F.inline(F.array(F.struct(_parse(F.col("key")).alias("_k")))))
     ok = parsed.filter(_is_object(F.col("_k")) & _text(F.col("_k"), "name").isNotNull())
     logical = ok.select("key", *[_text(F.col("_k"), prop).alias(name) for prop, name in KEY_FIELDS])
     return (logical.groupBy(*KEY)
@@ -109,20 +108,31 @@ def key_encoding_variants(spark: SparkSession, folder: str) -> DataFrame:
                    .filter(F.col("variants") > 1))
 
 
+def decoded_once(records: DataFrame, kind: str, reading_type: str) -> DataFrame:
+    """Decoded rows written to the shared folder, so that every payload is parsed
+    once however often the rows are read. A record that cannot be decoded carries
+    its raw form and the reason in `rejected`."""
+    raw = F.when(F.col("reason").isNotNull(), F.struct(*QUARANTINE_COLUMNS)).alias("rejected")
+    return stored(classify_records(records, kind, reading_type).select(*decoded_columns(kind, reading_type), raw), f"decoded-{kind}")
+
+
 def wire_downsample(telemetry_raw: DataFrame, heartbeat_raw: DataFrame, resolution: Resolution = ONE_MINUTE,
-                    prefix: str = TOPIC_PREFIX, observation: Observation | None = None,
+                    prefix: str = TOPIC_PREFIX, quarantine_dir: str | None = None,
                     time_col: str = "arrival_ms", reading_type: str = "double") -> DataFrame:
     """The whole job from topic records: decode both topics, downsample with
     heartbeat masking and encode the output key and value JSON. Redelivered
     copies need no removal: they cannot change the last-arrived record or the
-    last heartbeat. Rejected records are counted through `observation`."""
-    trecs = classify_records(topic_records(telemetry_raw), "telemetry", reading_type)
-    if observation is not None:
-        trecs = trecs.observe(observation, F.count(F.col("reason")).alias("rejected_telemetry"))
-    telemetry = trecs.filter(F.col("reason").isNull()).select(*decoded_columns("telemetry", reading_type))
-    hrecs = classify_records(heartbeat_changelog(heartbeat_raw), "heartbeat", reading_type)
-    heartbeats = hrecs.filter(F.col("reason").isNull()).select(*decoded_columns("heartbeat"))
-    rows = downsample(telemetry, heartbeats, resolution, time_col=time_col)
+    last heartbeat. Rejected records go to `quarantine_dir`, once each, and their
+    number to the log."""
+    telemetry = decoded_once(topic_records(telemetry_raw), "telemetry", reading_type)
+    heartbeats = decoded_once(heartbeat_changelog(heartbeat_raw), "heartbeat", reading_type)
+    if quarantine_dir is not None:
+        rejected = telemetry.select("rejected.*").unionByName(heartbeats.select("rejected.*")).where("reason is not null")
+        obs = Observation("quarantine")
+        rejected.dropDuplicates(["topic", "part", "seq"]).observe(obs, F.count(F.lit(1)).alias("rejected")).write.parquet(quarantine_dir)
+        log.info("quarantined %d undecodable records", obs.get.get("rejected", 0))
+    sound = F.col("rejected").isNull()
+    rows = downsample(telemetry.where(sound), heartbeats.where(sound), resolution, time_col=time_col)
     return encode_rows(rows).select(F.lit(resolution.topic(prefix)).alias("topic"), "key", "value",
                                     "window_start_ms")
 
@@ -130,22 +140,17 @@ def wire_downsample(telemetry_raw: DataFrame, heartbeat_raw: DataFrame, resoluti
 def downsample_wire_replay(spark: SparkSession, folder: str) -> DataFrame:
     """Raw topic records to encoded one-minute output: the rows go to the
     one-minute topic folder, undecodable records to a quarantine folder."""
-    traw, hraw = tables.telemetry_wire(spark, folder), tables.heartbeat_wire(spark, folder)
-    obs = Observation("quarantine")
-    quarantine(traw, hraw).observe(obs, F.count(F.lit(1)).alias("rejected")).write.parquet(
-        work_dir(spark, "quarantine"))
-    log.info("quarantined %d undecodable records", obs.get.get("rejected", 0))
-    return publish(wire_downsample(traw, hraw, ONE_MINUTE), ONE_MINUTE.topic())
+    rows = wire_downsample(tables.telemetry_wire(spark, folder), tables.heartbeat_wire(spark, folder), ONE_MINUTE,
+                           quarantine_dir=work_dir(spark, "quarantine"))
+    return publish(rows, ONE_MINUTE.topic())
 
 
 def downsample_mixed_readings(spark: SparkSession, folder: str) -> DataFrame:
     """The job over raw topic records for feeds that mix numbers, text and
     booleans: each published reading keeps its JSON type."""
-    traw, hraw = tables.telemetry_wire(spark, folder), tables.heartbeat_wire(spark, folder)
-    obs = Observation("quarantine")
-    quarantine(traw, hraw, "variant").observe(obs, F.count(F.lit(1)).alias("rejected")).write.parquet(work_dir(spark, "quarantine"))
-    log.info("quarantined %d undecodable records", obs.get.get("rejected", 0))
-    return publish(wire_downsample(traw, hraw, ONE_MINUTE, reading_type="variant"), "mixed-readings")
+    rows = wire_downsample(tables.telemetry_wire(spark, folder), tables.heartbeat_wire(spark, folder), ONE_MINUTE,
+                           quarantine_dir=work_dir(spark, "quarantine"), reading_type="variant")
+    return publish(rows, "mixed-readings")
 
 
 # What a text has to look like to be a JSON number, and a JSON integer.

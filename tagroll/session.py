@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -89,3 +89,13 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, name: str) -> str:
     """A new folder, unique to this call, under the shared checkpoint folder."""
     return f"{checkpoint_dir(spark)}/tagroll-work/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write a table as Parquet under the shared checkpoint folder and read it
+    back. This cuts the lineage: a lost executor costs no more than the step
+    that was running, a table used twice is computed once, and Spark knows its
+    size when it chooses how to join it."""
+    path = work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -53,14 +53,26 @@ def heartbeat_changelog(raw: DataFrame, dedupe: bool = False) -> DataFrame:
 
 
 def kafka_stream(spark: SparkSession, topic: str, options: dict,
-                 starting_offsets: str = "earliest") -> DataFrame:
+                 starting_offsets: str = "earliest", clock: str = "record") -> DataFrame:
     """A streaming read of one topic through Spark's Kafka source. `options`
-    carries the `kafka.*` client settings (servers, security)."""
+    carries the `kafka.*` client settings (servers, security).
+
+    `clock` says what a record's time is: `record`, the timestamp its producer or
+    broker gave it, or `consumption` (see with_clock)."""
     reader = (spark.readStream.format("kafka").option("subscribe", topic)
               .option("startingOffsets", starting_offsets).option("failOnDataLoss", "true"))
     for k, v in options.items():
         reader = reader.option(k, v)
-    return reader.load().select("key", "value", "topic", "partition", "offset", "timestamp")
+    return with_clock(reader.load().select("key", "value", "topic", "partition", "offset", "timestamp"), clock)
+
+
+def with_clock(records: DataFrame, clock: str) -> DataFrame:
+    """Topic records whose `timestamp` follows the `record` or `consumption` clock.
+    The latter is the time at which the micro-batch that reads them began. Spark logs
+    it with the batch, so a batch that is run again keeps it."""
+    if clock not in ("record", "consumption"):
+        raise ValueError(f"clock is 'record' or 'consumption', not {clock!r}")
+    return records.withColumn("timestamp", F.current_timestamp()) if clock == "consumption" else records
 
 
 # --------------------------------------------------------------- decoding --
@@ -170,18 +182,19 @@ def rejected_records(records: DataFrame, kind: str = "telemetry", reading_type:
         "topic", "part", "seq", "arrival_ms", "key", "value", "reason")
 
 
-def reading_type_of(records: DataFrame) -> Column:
-    """The JSON type class of a record's reading: unparsed, number, string,
-    boolean, null, absent or other."""
-    v = _parse(F.col("value"))
+def reading_types(records: DataFrame) -> DataFrame:
+    """`value_type`, the JSON type class of each record's reading: unparsed,
+    number, string, boolean, null, absent or other."""
+    v = F.col("_v")
     t = _type(v, "value")
-    return (F.when(F.col("value").isNull() | ~_is_object(v), F.lit("unparsed"))
+    kind = (F.when(~_is_object(v), F.lit("unparsed"))
             .when(t.isNull(), F.lit("absent"))
             .when(t == "VOID", F.lit("null"))
             .when(t.rlike(_NUMBER_PATTERN), F.lit("number"))
             .when(t == "STRING", F.lit("string"))
             .when(t == "BOOLEAN", F.lit("boolean"))
             .otherwise(F.lit("other")))
+    return records.select(F.inline(F.array(F.struct(_parse(F.col("value")).alias("_v"))))).select(kind.alias("value_type"))
 
 
 # --------------------------------------------------------------- encoding --

@@ -100,7 +100,7 @@ def advance_windows(readings: DataFrame, batch_id: int, state_dir: str, resoluti
         recs = recs.withColumn("_prev_time", F.lit(None).cast("bigint"))
     else:
         prev = progress.select("resolution", "part", F.col("stream_time_ms").alias("_prev_time"))
-        recs = recs.join(broadcast_if_small(prev, held=held), ["resolution", "part"], "left")
+        recs = recs.join(broadcast_if_small(prev, held), ["resolution", "part"], "left")
     recs = recs.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         # Lateness inside the batch comes from the batch's own close table;
@@ -129,7 +129,7 @@ def advance_windows(readings: DataFrame, batch_id: int, state_dir: str, resoluti
         payload = [c for c in PAYLOAD if c != "part"]
         winners = latest_per_window(pool, key=("part", *KEY), payload=payload).drop("_min_seq", "_max_seq")
         times = now_progress.select("resolution", "part", F.col("stream_time_ms").alias("_now"))
-        state = (winners.join(broadcast_if_small(times, held=held), ["resolution", "part"], "left")
+        state = (winners.join(broadcast_if_small(times, held), ["resolution", "part"], "left")
                         .withColumn("closed", F.coalesce(F.try_add("window_end_ms", "_g") <= F.col("_now"),
                                                          F.lit(False)))
                         .select(*WINDOW_COLUMNS, "closed"))

@@ -9,7 +9,7 @@ import datetime
 from pyspark.sql import functions as F
 
 from tagroll.sources.topics import (classify_records, decode_heartbeats, decode_telemetry, encode_rows,
-                                    heartbeat_changelog, reading_type_of, topic_records)
+                                    heartbeat_changelog, reading_types, topic_records, with_clock)
 
 KEY = b'{"tagSet":"s","name":"temp","clazz":"c","id":"7"}'
 GOOD = b'{"refSiteId":"site-1","assetId":"asset-7","siteDate":"2024-01-01","value":2.0,"latesValue":102.0,' \
@@ -85,8 +85,7 @@ def test_variant_readings_keep_their_json_type(spark):
 
 def test_reading_type_profile(spark):
     raw = topic_records(_raw(spark))
-    got = {r["t"]: r["n"] for r in raw.groupBy(reading_type_of(raw).alias("t")).agg(F.count("*").alias("n"))
-           .collect()}
+    got = {r["value_type"]: r["n"] for r in reading_types(raw).groupBy("value_type").agg(F.count("*").alias("n")).collect()}
     assert got["unparsed"] == 5 and got["string"] == 1 and got["other"] == 1 and got["absent"] == 1
 
 
@@ -108,3 +107,16 @@ def test_only_one_json_object_in_utf8_is_accepted(spark):
             (5, key, b"[" + value), (6, key, b" " + value + b"\n"), (7, key, value + b"] x"), (8, key, value + b",1")]
     got = classify_records(spark.createDataFrame(rows, "seq int, key binary, value binary")).where("reason is null")
     assert sorted(r.seq for r in got.collect()) == [1, 6]
+
+
+def test_consumption_clock_stamps_streamed_records_when_read(spark, tmp_path):
+    _raw(spark).write.parquet(str(tmp_path / "in"))
+    start = datetime.datetime.now()
+    stream = spark.readStream.schema(SCHEMA).parquet(str(tmp_path / "in"))
+    for clock in ("record", "consumption"):
+        with_clock(stream, clock).writeStream.trigger(availableNow=True).option(
+            "checkpointLocation", str(tmp_path / f"{clock}-checkpoint")).start(str(tmp_path / clock), "parquet").awaitTermination()
+    times = {c: [r.timestamp for r in spark.read.parquet(str(tmp_path / c)).collect()] for c in ("record", "consumption")}
+    assert len(times["consumption"]) == len(CASES) == len(times["record"])
+    assert max(times["record"]) < start - datetime.timedelta(days=1)
+    assert len(set(times["consumption"])) == 1 and min(times["consumption"]) >= start - datetime.timedelta(seconds=1)
