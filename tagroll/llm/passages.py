@@ -1,11 +1,13 @@
-"""Repeated passages: text that several documents share, found by paragraph.
+"""Repeated passages: text that several documents share, found by paragraph and
+by sentence.
 
 A paragraph is a line of at least LEAST_WORDS words. MinHash bands of its 5-word
 shingles bring similar paragraphs together, an exact Jaccard join checks them,
-and components of the links make clusters. A passage is a run of neighbouring
-paragraphs that occur elsewhere; only one of MIN_PASSAGE_WORDS words or more
-counts, so short common lines stay where they are. The first document of a
-cluster, by id, keeps its text.
+and components of the links make clusters. A passage inside a longer line is
+found by its sentences: those of all paragraphs that no cluster removes are
+compared as they are. A passage is a run of neighbouring sentences that occur
+elsewhere; only one of MIN_PASSAGE_WORDS words or more counts, so short common
+lines stay where they are. The first document with a passage, by id, keeps it.
 """
 
 from __future__ import annotations
@@ -17,6 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from tagroll.llm.components import components
 from tagroll.llm.ngram_join import SIMILARITY_PERCENT, links_in_places
@@ -29,7 +32,11 @@ MIN_PASSAGE_WORDS = 50
 BAND_ROWS = 2
 RECALL = 0.98
 
-_PARAGRAPH = "id long, line int, words int, digest long, bands array<long>"
+_SENTENCE = pa.struct([("number", pa.int32()), ("start", pa.int32()), ("end", pa.int32()), ("words", pa.int32()), ("sentence", pa.int64())])
+_STOP = np.zeros(256, bool)
+_STOP[list(b".!?")] = True
+_PARAGRAPH = ("id long, line int, digest long, bands array<long>, "
+              "sentences array<struct<number int, start int, end int, words int, sentence long>>")
 
 
 def band_count(similarity: float = SIMILARITY_PERCENT / 100, rows: int = BAND_ROWS, recall: float = RECALL) -> int:
@@ -38,21 +45,53 @@ def band_count(similarity: float = SIMILARITY_PERCENT / 100, rows: int = BAND_RO
     return ceil(log(1 - recall) / log(1 - similarity**rows))
 
 
-def _paragraphs(texts: pa.Array) -> tuple[np.ndarray, ...]:
-    """Text number, line number, word count, and the shingles (with the first of
-    each) of all paragraphs."""
-    data, offsets = text_bytes(texts)
-    words, first, start, _ = word_hashes(data, offsets)
-    breaks = np.concatenate([[0], np.cumsum(data == 10)])
-    owner = np.repeat(np.arange(len(texts)), np.diff(first))
-    line = breaks[start] - breaks[offsets[:-1]][owner]
-    begin = np.flatnonzero(np.concatenate([[True], (line[1:] != line[:-1]) | (owner[1:] != owner[:-1])])) if len(words) else start
-    count = np.diff(np.append(begin, len(words)))
-    long_enough = count >= LEAST_WORDS
-    words = words[np.repeat(long_enough, count)]
-    begin, count = begin[long_enough], count[long_enough]
-    grams, at = shingle_hashes(words, np.concatenate([[0], np.cumsum(count)]))
-    return owner[begin], line[begin], count, grams, at
+class _Paragraphs:
+    """All paragraphs of some texts: `owner` (text number), `line`, `count` of
+    words, and the shingles with the first of each paragraph."""
+
+    def __init__(self, texts: pa.Array):
+        self.data, self.offsets = text_bytes(texts)
+        words, first, start, end = word_hashes(self.data, self.offsets)
+        breaks = np.concatenate([[0], np.cumsum(self.data == 10)])
+        owner = np.repeat(np.arange(len(texts)), np.diff(first))
+        line = breaks[start] - breaks[self.offsets[:-1]][owner]
+        begin = np.flatnonzero(np.concatenate([[True], (line[1:] != line[:-1]) | (owner[1:] != owner[:-1])])) if len(words) else start
+        count = np.diff(np.append(begin, len(words)))
+        long_enough = count >= LEAST_WORDS
+        inside = np.repeat(long_enough, count)
+        self.words, self.start, self.end = words[inside], start[inside], end[inside]
+        begin, self.count = begin[long_enough], count[long_enough]
+        self.owner, self.line = owner[begin], line[begin]
+        self.grams, self.at = shingle_hashes(self.words, np.concatenate([[0], np.cumsum(self.count)]))
+
+    def digests(self) -> np.ndarray:
+        """A value for each paragraph that tells its shingles and length."""
+        if not len(self.owner):
+            return np.empty(0, np.int64)
+        return mix(np.add.reduceat(mix(self.grams), self.at[:-1]) + self.count.astype(np.uint64)).view(np.int64)
+
+    def sentences(self) -> pa.ListArray:
+        """The sentences of each paragraph, with their place in the text in bytes.
+
+        A sentence ends with a word that ends in one of `.!?`. One of fewer than
+        LEAST_WORDS words belongs to the next, or at the end of a line to the one before.
+        """
+        last = np.zeros(len(self.words), bool)
+        last[np.cumsum(self.count) - 1] = True
+        ends = np.flatnonzero(last | _STOP[self.data[self.end - 1]])
+        ends = ends[(np.diff(ends, prepend=-1) >= LEAST_WORDS) | last[ends]]
+        ends = np.delete(ends, np.flatnonzero(np.diff(ends, prepend=-1) < LEAST_WORDS) - 1)
+        begin = np.concatenate([[0], ends[:-1] + 1])
+        size = ends - begin + 1
+        place = np.arange(len(self.words), dtype=np.uint64) - np.repeat(begin, size).astype(np.uint64)
+        digest = mix(np.add.reduceat(mix(self.words ^ mix(place + np.uint64(1))), begin))
+        first = np.searchsorted(begin, np.concatenate([[0], np.cumsum(self.count)]))
+        owner = np.repeat(self.owner, np.diff(first))
+        number = np.arange(len(begin)) - np.searchsorted(owner, owner)
+        offset = self.offsets[owner]
+        columns = [number, self.start[begin] - offset, self.end[ends] - offset, size]
+        return pa.ListArray.from_arrays(pa.array(first.astype(np.int32)), pa.StructArray.from_arrays(
+            [pa.array(c.astype(np.int32)) for c in columns] + [pa.array(digest.view(np.int64))], fields=list(_SENTENCE)))
 
 
 def _banded(bands: int, rows: int):
@@ -61,31 +100,35 @@ def _banded(bands: int, rows: int):
         salts = mix(np.arange(1, bands * rows + 1, dtype=np.uint64))
         for batch in batches:
             for a, b in runs(batch["text"]):
-                owner, line, count, grams, at = _paragraphs(batch["text"][a:b])
-                if not len(owner):
+                found = _Paragraphs(batch["text"][a:b])
+                total = len(found.owner)
+                if not total:
                     continue
-                keys = np.zeros((len(owner), bands), np.uint64)
+                keys = np.zeros((total, bands), np.uint64)
                 for k, salt in enumerate(salts):
-                    keys[:, k // rows] = mix(keys[:, k // rows] ^ np.minimum.reduceat(mix(grams ^ salt), at[:-1]) + salt)
-                digest = mix(np.add.reduceat(mix(grams), at[:-1]) + count.astype(np.uint64))
-                lists = pa.ListArray.from_arrays(pa.array(np.arange(len(owner) + 1, dtype=np.int32) * bands),
+                    least = np.minimum.reduceat(mix(found.grams ^ salt), found.at[:-1])
+                    keys[:, k // rows] = mix(keys[:, k // rows] ^ least + salt)
+                lists = pa.ListArray.from_arrays(pa.array(np.arange(total + 1, dtype=np.int32) * bands),
                                                  pa.array(keys.view(np.int64).ravel()))
                 yield pa.RecordBatch.from_arrays(
-                    [batch["id"][a:b].take(pa.array(owner)), pa.array(line.astype(np.int32)), pa.array(count.astype(np.int32)),
-                     pa.array(digest.view(np.int64)), lists], names=["id", "line", "words", "digest", "bands"])
+                    [batch["id"][a:b].take(pa.array(found.owner)), pa.array(found.line.astype(np.int32)),
+                     pa.array(found.digests()), lists, found.sentences()],
+                    names=["id", "line", "digest", "bands", "sentences"])
 
     return banded
 
 
 def _chosen_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The shingle sets of the lines that `chosen` names by line and digest."""
+    """The shingle sets of the paragraphs whose digests are `chosen` for a text's
+    id. Another text with the same id may lack them."""
     np.seterr(over="ignore")
     for batch in batches:
         for a, b in runs(batch["text"]):
-            owner, line, _, grams, at = _paragraphs(batch["text"][a:b])
-            values, first = distinct_per_row(grams, at)
-            place = {key: k for k, key in enumerate(zip(owner.tolist(), line.tolist()))}
-            found = [(c["digest"], place[t, c["line"]]) for t, row in enumerate(batch["chosen"][a:b].to_pylist()) for c in row]
+            every = _Paragraphs(batch["text"][a:b])
+            values, first = distinct_per_row(every.grams, every.at)
+            place = {key: k for k, key in enumerate(zip(every.owner.tolist(), every.digests().tolist()))}
+            found = [(digest, place[t, digest]) for t, row in enumerate(batch["chosen"][a:b].to_pylist()) for digest in row
+                     if (t, digest) in place]
             sets = [values[first[k]:first[k + 1]].view(np.int64) for _, k in found]
             yield pa.RecordBatch.from_arrays(
                 [pa.array([d for d, _ in found], pa.int64()), pa.array([len(x) for x in sets], pa.int64()),
@@ -94,13 +137,14 @@ def _chosen_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                       min_words: int = MIN_PASSAGE_WORDS) -> DataFrame:
-    """One row for each paragraph of a passage that occurs elsewhere too.
-
-    Columns: `id_col`, `line` (from 0), `words`, `component_id` (names the cluster
-    of similar paragraphs), `first_id` (the least id with the cluster) and
-    `removable` (false for the first paragraph of a cluster). Documents without
-    such passages have no row. Null and empty texts, and rows with a null id, have
-    no paragraphs. A row that is repeated counts once.
+    """One row for each sentence of a passage that occurs elsewhere too.
+
+    Columns: `id_col`, `start` and `end` (its place in the text, in bytes of
+    UTF-8), `words`, `component_id` (names the cluster of similar paragraphs or
+    equal sentences), `first_id` (the least id with the cluster) and `removable`
+    (false where the cluster is first). Documents without such passages have no
+    row. Null and empty texts, and rows with a null id, have no paragraphs. A row
+    that is repeated counts once.
     """
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text")).where("id is not null")
     every = stored(rows.mapInArrow(_banded(band_count(), BAND_ROWS), _PARAGRAPH), "paragraphs")
@@ -109,8 +153,8 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     shared = keys.groupBy("place").agg(F.min("digest").alias("least"), F.max("digest").alias("most")).where("least < most")
     visits = stored(keys.join(shared, "place").select("place", F.col("digest").alias("id")).distinct(), "band-visits")
     example = every.join(visits.select(F.col("id").alias("digest")).distinct(), "digest", "left_semi").groupBy("digest").agg(
-        F.min(F.struct("id", "line")).alias("at"))
-    chosen = example.groupBy("at.id").agg(F.collect_list(F.struct("at.line", "digest")).alias("chosen"))
+        F.min("id").alias("id"))
+    chosen = example.groupBy("id").agg(F.collect_list("digest").alias("chosen"))
     sets = stored(rows.join(chosen, "id").select("text", "chosen").mapInArrow(
         _chosen_sets, "id long, n_shingles long, shingles array<long>").dropDuplicates(["id"]), "paragraph-sets")
     merged = components(links_in_places(visits, sets))
@@ -119,27 +163,57 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         "digest", F.coalesce("component", "digest").alias("component_id"), "first", "last")
     clusters = classes.groupBy("component_id").agg(F.min("first").alias("first"), F.max("last").alias("last")).where("first < last")
     where = classes.select("digest", "component_id").join(clusters.select("component_id", "first"), "component_id")
-    repeated = every.select("id", "line", "words", "digest").join(where, "digest").dropDuplicates(["id", "line"])
-    # A run goes on over lines too short to be paragraphs, so neighbours are numbered among paragraphs.
-    order = every.select("id", "line").distinct().join(repeated.select("id").distinct(), "id", "left_semi").select(
-        "id", "line", F.row_number().over(Window.partitionBy("id").orderBy("line")).alias("number"))
-    by_line = Window.partitionBy("id").orderBy("line")
-    run = repeated.join(order, ["id", "line"]).withColumn("run", F.col("number") - F.row_number().over(by_line))
+    lines = stored(every.join(where, "digest", "left").select(
+        "id", "sentences", "component_id", F.col("first.id").alias("first_id"),
+        F.coalesce(F.struct("id", "line") != F.col("first"), F.lit(False)).alias("removable")), "paragraph-clusters")
+    similar = lines.where("component_id is not null").select("id", "component_id", "first_id", "removable", F.inline("sentences"))
+    # What a cluster removes is no evidence against the same sentence elsewhere.
+    staying = lines.where("not removable").select("id", F.inline("sentences"))
+    shared = staying.groupBy("sentence").agg(F.min("id").alias("first_id"), F.max("id").alias("last_id")).where("first_id < last_id")
+    equal = staying.join(shared, "sentence").withColumn("component_id", F.col("sentence")).withColumn("removable", F.expr("id > first_id"))
+    found = F.struct("removable", "first_id", "component_id", "start", "end", "words")
+    repeated = similar.unionByName(equal.select(*similar.columns)).groupBy("id", "number").agg(F.max(found).alias("found")).select(
+        "id", "number", "found.*")
+    run = repeated.withColumn("run", F.col("number") - F.row_number().over(Window.partitionBy("id").orderBy("number")))
     total = F.sum("words").over(Window.partitionBy("id", "run"))
     return run.withColumn("total", total).where(F.col("total") >= min_words).select(
-        F.col("id").alias(id_col), "line", "words", "component_id", F.col("first.id").alias("first_id"),
-        (F.struct("id", "line") != F.col("first")).alias("removable"))
+        F.col("id").alias(id_col), "start", "end", "words", "component_id", "first_id", "removable")
+
+
+def cut(text: bytes, spans: list[tuple[int, int]]) -> bytes:
+    """`text` without the byte ranges `spans` and the white space they leave over."""
+    spans = sorted(spans)
+    kept = bytearray(text[:spans[0][0]])
+    for (_, end), (start, _) in zip(spans, [*spans[1:], (len(text), 0)]):
+        rest = text[end:start]
+        if not kept or kept.endswith(b"\n"):
+            rest = rest.lstrip()
+        elif kept[-1:].isspace():
+            rest = rest.lstrip(b" ")
+        kept += rest
+    return bytes(kept)
+
+
+@F.arrow_udf(StringType())
+def _without(texts: pa.Array, spans: pa.Array) -> pa.Array:
+    return pa.array([t.as_py() if not s.is_valid or not t.is_valid else
+                     cut(t.as_py().encode(), [(x["start"], x["end"]) for x in s.as_py()]).decode()
+                     for t, s in zip(texts, spans)], pa.string())
 
 
 def remove_passages(docs: DataFrame, passages: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """`docs` without the removable lines of `passages`. A document of which
-    nothing but white space would be left goes; the others keep all columns."""
-    lines = passages.where("removable").groupBy(F.col(id_col).alias("_passage_id")).agg(F.collect_set("line").alias("_passage_lines"))
-    joined = docs.join(lines, docs[id_col] == F.col("_passage_id"), "left")
-    kept = F.array_join(F.filter(F.split(F.col(text_col), "\n"), lambda x, i: ~F.array_contains("_passage_lines", i)), "\n")
-    text = F.when(F.col("_passage_lines").isNull(), F.col(text_col)).otherwise(kept)
-    return joined.withColumn(text_col, text).where(
-        F.col("_passage_lines").isNull() | F.col(text_col).rlike(r"\S")).select(*docs.columns)
+    """`docs` without the removable sentences of `passages`. A document of which
+    nothing but white space would be left goes; the others keep all columns.
+    Where rows with one id hold different texts, nothing tells which of them a
+    passage lies in, so they stay as they are."""
+    key, text = F.col(id_col).cast("long"), F.col(text_col)
+    versions = F.xxhash64(text)
+    single = docs.groupBy(key.alias("_passage_id")).agg(F.min(versions).alias("least"), F.max(versions).alias("most")).where("least = most")
+    spans = passages.where("removable").groupBy(F.col(id_col).alias("_passage_id")).agg(
+        F.collect_set(F.struct("start", "end")).alias("_passage_spans")).join(single.select("_passage_id"), "_passage_id", "left_semi")
+    joined = docs.join(spans, key == F.col("_passage_id"), "left")
+    return joined.withColumn(text_col, _without(text, "_passage_spans")).where(
+        F.col("_passage_spans").isNull() | text.rlike(r"\S")).select(*docs.columns)
 
 
 def document_passages(spark, folder: str) -> DataFrame:

@@ -10,7 +10,7 @@ import numpy as np
 from tagroll.llm.components import components
 from tagroll.llm.multi_index import near_duplicate_vectors
 from tagroll.llm.ngram_join import near_duplicate_components
-from tagroll.llm.passages import remove_passages, repeated_passages
+from tagroll.llm.passages import cut, remove_passages, repeated_passages
 
 
 def group(ids, linked):
@@ -75,6 +75,24 @@ def test_long_shared_passages_go_and_short_lines_stay(texts):
     assert repeated_passages(texts([])).count() == 0
 
 
+def test_a_passage_inside_longer_lines_goes(texts):
+    sentences = [" ".join(f"é{k}w{i}" for i in range(12)) + "." for k in range(6)]
+    passage = " ".join(sentences)
+    own = lambda name: " ".join(f"{name}{i}" for i in range(150)) + "."
+    docs = texts([(4, f"{own('a')} {passage} {own('b')}\nlast line"), (7, f"Oh no. {own('c')} {passage} Yes, they all said so.\n{own('d')}"),
+                  (8, f"{own('e')} {' '.join(sentences[:3])}"), (9, f"{own('f')}\n{passage}\n{own('g')}"), (9, "another text")])
+    found = repeated_passages(docs)
+    assert {(r.doc_id, r.first_id, r.removable) for r in found.collect()} == {(4, 4, False), (7, 4, True), (9, 4, True)}
+    left = {(r.doc_id, r.text) for r in remove_passages(docs, found).collect()}
+    shorter = (7, f"Oh no. {own('c')} Yes, they all said so.\n{own('d')}")
+    assert shorter in left and left - {shorter} == {(r.doc_id, r.text) for r in docs.where("doc_id <> 7").collect()}
+
+
+def test_cutting_leaves_no_double_white_space():
+    assert cut(b"a\nbb cc\nd", [(5, 7), (2, 4)]) == b"a\nd"
+    assert cut(b"a bb c", [(2, 4)]) == b"a c" and cut(b"bb\n\nc", [(0, 2)]) == b"c" and cut(b"bb", [(0, 2)]) == b""
+
+
 def test_vector_links_match_all_pairs(spark):
     random = np.random.default_rng(3)
     base = random.normal(size=(40, 16))
