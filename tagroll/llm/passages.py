@@ -1,5 +1,5 @@
-"""Repeated passages: text that several documents share, found by paragraph and
-by sentence.
+"""Repeated passages: text that several documents share, found by paragraph, by
+sentence and by word.
 
 A paragraph is a line of at least LEAST_WORDS words. MinHash bands of its 5-word
 shingles bring similar paragraphs together, an exact Jaccard join checks them,
@@ -8,6 +8,12 @@ found by its sentences: those of all paragraphs that no cluster removes are
 compared as they are. A passage is a run of neighbouring sentences that occur
 elsewhere; only one of MIN_PASSAGE_WORDS words or more counts, so short common
 lines stay where they are. The first document with a passage, by id, keeps it.
+
+Equal text that begins or ends within a sentence is found by windows of
+MIN_PASSAGE_WORDS words. In each window the word n-gram with the least hash is its
+anchor, so equal windows have equal anchors wherever they lie. Only windows around
+an anchor that several documents have are compared, all of them; those that several
+documents share join to passages with their true ends.
 """
 
 from __future__ import annotations
@@ -24,7 +30,7 @@ from pyspark.sql.types import StringType
 from tagroll.llm.components import components
 from tagroll.llm.ngram_join import SIMILARITY_PERCENT, links_in_places
 from tagroll.session import stored
-from tagroll.llm.words import SHINGLE_WORDS, distinct_per_row, mix, runs, shingle_hashes, text_bytes, word_hashes
+from tagroll.llm.words import SHINGLE_WORDS, distinct_per_row, mix, runs, shingle_hashes, text_bytes, window_hashes, word_hashes
 from tagroll.sources.tables import read_table
 
 LEAST_WORDS = SHINGLE_WORDS
@@ -35,6 +41,9 @@ RECALL = 0.98
 _SENTENCE = pa.struct([("number", pa.int32()), ("start", pa.int32()), ("end", pa.int32()), ("words", pa.int32()), ("sentence", pa.int64())])
 _STOP = np.zeros(256, bool)
 _STOP[list(b".!?")] = True
+# How a sentence of a passage was found: in a line like another, in a copy of the
+# first such line, or by itself.
+_SIMILAR, _COPIED, _EQUAL = range(3)
 _PARAGRAPH = ("id long, line int, digest long, bands array<long>, "
               "sentences array<struct<number int, start int, end int, words int, sentence long>>")
 
@@ -135,13 +144,109 @@ def _chosen_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                  pa.array(sets, pa.list_(pa.int64()))], names=["id", "n_shingles", "shingles"])
 
 
+def _one_text(first: np.ndarray, size: int) -> np.ndarray:
+    """The words with which `size` words of one text begin."""
+    count = np.maximum(np.diff(first) - size + 1, 0)
+    return np.arange(count.sum()) + np.repeat(first[:-1] - np.cumsum(count) + count, count)
+
+
+def _anchors(size: int):
+    def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        np.seterr(over="ignore")
+        gram = (size + 1) // 2
+        for batch in batches:
+            for a, b in runs(batch["text"]):
+                words, first, _, _ = word_hashes(*text_bytes(batch["text"][a:b]))
+                begin = _one_text(first, size)
+                if not len(begin):
+                    continue
+                grams = window_hashes(words, gram)
+                least = np.lib.stride_tricks.sliding_window_view(grams, size - gram + 1).argmin(axis=1)
+                at = np.unique(begin + least[begin])
+                owner = np.searchsorted(first, at, side="right") - 1
+                yield pa.RecordBatch.from_arrays(
+                    [batch["id"][a:b].take(pa.array(owner)), pa.array((at - first[owner]).astype(np.int32)),
+                     pa.array(grams[at].view(np.int64))], names=["id", "at", "anchor"])
+
+    return anchors
+
+
+def _windows(size: int):
+    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The windows around the words `near` that do not lie in a line that goes.
+
+        Words of a line that goes because it is like another are kept nowhere as
+        they are. A window with some of them comes twice: as it is, but not
+        to be kept for others, and with these words marked, so that it is equal to
+        windows that lose the same words."""
+        np.seterr(over="ignore")
+        reach = size - (size + 1) // 2 + 1
+        for batch in batches:
+            for a, b in runs(batch["text"]):
+                data, offsets = text_bytes(batch["text"][a:b])
+                words, first, start, end = word_hashes(data, offsets)
+                begin = _one_text(first, size)
+                if not len(begin):
+                    continue
+                near, similar, copied = (np.zeros(len(words) + 1, np.int64) for _ in range(3))
+                cluster = np.zeros(len(words), np.int64)
+                for t, (places, gone) in enumerate(zip(batch["near"][a:b], batch["gone"][a:b].to_pylist())):
+                    at = places.values.to_numpy() + first[t]
+                    near[at[at < first[t + 1]] + 1] = 1
+                    for span in gone or ():
+                        i, j = np.searchsorted(start, np.minimum(offsets[t] + [span["start"], span["end"]], offsets[t + 1]))
+                        (similar if span["how"] == _SIMILAR else copied)[i + 1:j + 1] = 1
+                        cluster[i:j] = span["component_id"]
+                marked = np.where(similar[1:] > 0, ~words, words)
+                near, similar, copied = map(np.cumsum, (near, similar, copied))
+                last = begin + size
+                inside = (copied[last] - copied[begin] == size) & (cluster[begin] == cluster[last - 1])
+                begin = begin[(near[begin + reach] > near[begin]) & (similar[last] - similar[begin] < size) & ~inside]
+                lossy = begin[similar[begin + size] > similar[begin]]
+                digest = np.concatenate([window_hashes(marked, size)[begin], window_hashes(words, size)[lossy]])
+                keeps = np.arange(len(digest)) < len(begin)
+                begin = np.concatenate([begin, lossy])
+                owner = np.searchsorted(first, begin, side="right") - 1
+                places = [begin - first[owner], start[begin] - offsets[owner], end[begin + size - 1] - offsets[owner]]
+                yield pa.RecordBatch.from_arrays(
+                    [batch["id"][a:b].take(pa.array(owner)), *[pa.array(p.astype(np.int32)) for p in places],
+                     pa.array(digest.view(np.int64)), pa.array(keeps)], names=["id", "at", "start", "end", "window", "keeps"])
+
+    return windows
+
+
+def _in_several(table: DataFrame, key: str) -> DataFrame:
+    """The values of `key` that several ids have, with the least id that `keeps` one."""
+    return stored(table.groupBy(key).agg(F.min(F.when(F.col("keeps"), F.col("id"))).alias("first_id"), F.max("id").alias("last_id")).where(
+        "first_id < last_id").drop("last_id"), f"shared-{key}s")
+
+
+def _equal_stretches(rows: DataFrame, found: DataFrame, size: int) -> DataFrame:
+    """The longest stretches of at least `size` words that an id's text shares with
+    the first id that has them, in what the sentences `found` leave."""
+    anchors = stored(rows.mapInArrow(_anchors(size), "id long, at int, anchor long"), "anchors")
+    near = anchors.join(_in_several(anchors.withColumn("keeps", F.lit(True)), "anchor"), "anchor").groupBy("id").agg(F.collect_set("at").alias("near"))
+    gone = found.where(F.col("removable") & (F.col("how") != _EQUAL)).groupBy("id").agg(
+        F.collect_list(F.struct("start", "end", "component_id", "how")).alias("gone"))
+    around = stored(near.join(gone, "id", "left"), "anchored-texts")
+    windows = stored(rows.join(around, "id").mapInArrow(
+        _windows(size), "id long, at int, start int, end int, window long, keeps boolean"), "windows")
+    shared = windows.join(_in_several(windows, "window"), "window").where("keeps or id > first_id")
+    place = F.dense_rank().over(Window.partitionBy("id", "first_id").orderBy("at"))
+    return shared.withColumn("run", F.col("at") - place).groupBy("id", "first_id", "run").agg(
+        F.min("start").alias("start"), F.max("end").alias("end"), (F.max("at") - F.min("at") + size).alias("words"),
+        F.min("window").alias("component_id")).withColumn("removable", F.expr("id > first_id"))
+
+
 def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                       min_words: int = MIN_PASSAGE_WORDS) -> DataFrame:
-    """One row for each sentence of a passage that occurs elsewhere too.
+    """One row for each sentence of a passage that occurs elsewhere too, and one for
+    each stretch of at least `min_words` words that is equal to one elsewhere. Their
+    places may overlap.
 
     Columns: `id_col`, `start` and `end` (its place in the text, in bytes of
-    UTF-8), `words`, `component_id` (names the cluster of similar paragraphs or
-    equal sentences), `first_id` (the least id with the cluster) and `removable`
+    UTF-8), `words`, `component_id` (names the cluster of similar paragraphs, equal
+    sentences or equal stretches), `first_id` (the least id with the cluster) and `removable`
     (false where the cluster is first). Documents without such passages have no
     row. Null and empty texts, and rows with a null id, have no paragraphs. A row
     that is repeated counts once.
@@ -161,28 +266,38 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     classes = every.groupBy("digest").agg(F.min(F.struct("id", "line")).alias("first"), F.max(F.struct("id", "line")).alias("last"))
     classes = classes.join(merged, classes.digest == merged.id, "left").select(
         "digest", F.coalesce("component", "digest").alias("component_id"), "first", "last")
-    clusters = classes.groupBy("component_id").agg(F.min("first").alias("first"), F.max("last").alias("last")).where("first < last")
-    where = classes.select("digest", "component_id").join(clusters.select("component_id", "first"), "component_id")
+    clusters = classes.groupBy("component_id").agg(
+        F.min("first").alias("first"), F.max("last").alias("last"), F.min_by("digest", "first").alias("model")).where("first < last")
+    where = classes.select("digest", "component_id").join(clusters.drop("last"), "component_id")
     lines = stored(every.join(where, "digest", "left").select(
         "id", "sentences", "component_id", F.col("first.id").alias("first_id"),
+        F.when(F.col("digest") == F.col("model"), _COPIED).otherwise(_SIMILAR).alias("how"),
         F.coalesce(F.struct("id", "line") != F.col("first"), F.lit(False)).alias("removable")), "paragraph-clusters")
-    similar = lines.where("component_id is not null").select("id", "component_id", "first_id", "removable", F.inline("sentences"))
+    similar = lines.where("component_id is not null").select("id", "component_id", "first_id", "removable", "how", F.inline("sentences"))
     # What a cluster removes is no evidence against the same sentence elsewhere.
     staying = lines.where("not removable").select("id", F.inline("sentences"))
     shared = staying.groupBy("sentence").agg(F.min("id").alias("first_id"), F.max("id").alias("last_id")).where("first_id < last_id")
-    equal = staying.join(shared, "sentence").withColumn("component_id", F.col("sentence")).withColumn("removable", F.expr("id > first_id"))
-    found = F.struct("removable", "first_id", "component_id", "start", "end", "words")
+    equal = staying.join(shared, "sentence").withColumn("component_id", F.col("sentence")).withColumn(
+        "removable", F.expr("id > first_id")).withColumn("how", F.lit(_EQUAL))
+    found = F.struct("removable", "first_id", "component_id", "start", "end", "words", "how")
     repeated = similar.unionByName(equal.select(*similar.columns)).groupBy("id", "number").agg(F.max(found).alias("found")).select(
         "id", "number", "found.*")
     run = repeated.withColumn("run", F.col("number") - F.row_number().over(Window.partitionBy("id").orderBy("number")))
     total = F.sum("words").over(Window.partitionBy("id", "run"))
-    return run.withColumn("total", total).where(F.col("total") >= min_words).select(
-        F.col("id").alias(id_col), "start", "end", "words", "component_id", "first_id", "removable")
+    columns = ["id", "start", "end", "words", "component_id", "first_id", "removable"]
+    sentences = stored(run.withColumn("total", total).where(F.col("total") >= min_words).select(*columns, "how"), "passage-sentences")
+    stretches = _equal_stretches(rows, sentences, min_words)
+    return sentences.select(*columns).union(stretches.select(*columns)).withColumnRenamed("id", id_col)
 
 
 def cut(text: bytes, spans: list[tuple[int, int]]) -> bytes:
-    """`text` without the byte ranges `spans` and the white space they leave over."""
-    spans = sorted(spans)
+    """`text` without the byte ranges `spans`, which may overlap, and the white space they leave over."""
+    apart: list[tuple[int, int]] = []
+    for start, end in sorted(spans):
+        if apart and start < apart[-1][1]:
+            start, end = apart[-1][0], max(end, apart.pop()[1])
+        apart.append((start, end))
+    spans = apart
     kept = bytearray(text[:spans[0][0]])
     for (_, end), (start, _) in zip(spans, [*spans[1:], (len(text), 0)]):
         rest = text[end:start]

@@ -116,6 +116,19 @@ def shingle_hashes(words: np.ndarray, first: np.ndarray, size: int = SHINGLE_WOR
     return grams[take], out_first
 
 
+def window_hashes(words: np.ndarray, size: int) -> np.ndarray:
+    """Hash of every `size` words in a row, also where they run from one text into the next."""
+    n = max(len(words) - size + 1, 0)
+    power = np.full(len(words) + 1, _BASE, np.uint64)
+    power[0] = 1
+    np.multiply.accumulate(power, out=power)
+    total = np.zeros(len(words) + 1, np.uint64)
+    np.cumsum(words * power[:-1], out=total[1:])
+    power[1:] = _BASE_INVERSE
+    np.multiply.accumulate(power, out=power)
+    return mix((total[size:] - total[:n]) * power[:n]) if n else np.empty(0, np.uint64)
+
+
 def shingle_sets(texts: pa.Array, size: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.ndarray]:
     """The distinct n-grams of each text, ascending, and the first of each text."""
     data, offsets = text_bytes(texts)

@@ -88,7 +88,21 @@ def test_a_passage_inside_longer_lines_goes(texts):
     assert shorter in left and left - {shorter} == {(r.doc_id, r.text) for r in docs.where("doc_id <> 7").collect()}
 
 
+def test_a_passage_without_sentence_borders_goes_to_its_true_ends(texts):
+    own = lambda name, n=150: " ".join(f"{name}{i}" for i in range(n))
+    passage, ragged = own("p", 55), f"{own('q', 24)}. {own('r', 30)}"
+    docs = texts([(4, f"{own('a')} {passage} {own('b')}"), (7, f"{own('c')} {passage} {own('d')}\n{own('e')} {ragged} {own('f')}"),
+                  (8, f"{own('g')} {ragged} {own('h')}"), (9, f"{own('i')} {own('p', 49)} {own('j')}")])
+    found = repeated_passages(docs)
+    assert {(r.doc_id, r.first_id, r.words, r.removable) for r in found.collect()} == {
+        (4, 4, 55, False), (7, 4, 55, True), (7, 7, 54, False), (8, 7, 54, True)}
+    left = {r.doc_id: r.text for r in remove_passages(docs, found).collect()}
+    assert left[7] == f"{own('c')} {own('d')}\n{own('e')} {ragged} {own('f')}" and left[8] == f"{own('g')} {own('h')}"
+    assert [left[k] for k in (4, 9)] == [r.text for r in docs.where("doc_id in (4, 9)").orderBy("doc_id").collect()]
+
+
 def test_cutting_leaves_no_double_white_space():
+    assert cut(b"a bb cc d", [(2, 7), (5, 7), (2, 4)]) == b"a d"
     assert cut(b"a\nbb cc\nd", [(5, 7), (2, 4)]) == b"a\nd"
     assert cut(b"a bb c", [(2, 4)]) == b"a c" and cut(b"bb\n\nc", [(0, 2)]) == b"c" and cut(b"bb", [(0, 2)]) == b""
 
