@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tagroll.config import KEY, ONE_MINUTE, PASSTHROUGH_TOPIC, resolutions_from_table
 from tagroll.session import work_dir
 from tagroll.sources import tables
-from tagroll.sources.sinks import is_folder, read_batches
+from tagroll.sources.sinks import date_files_in_order, is_folder, read_batches
 from tagroll.sources.tables import WIRE_COLUMNS
 from tagroll.streaming.live import (FORWARDED_COLUMNS, latest_snapshot, start_heartbeat_query, start_passthrough_query,
                                     start_window_query)
@@ -32,6 +32,17 @@ def table_stream(spark: SparkSession, folder: str, name: str, max_files: int | N
     return r.parquet(path) if is_folder(spark, path) else r.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
 
 
+def ordered_stream(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A stored topic as a file stream whose batches follow the offsets, as those
+    of the topic itself do, in whatever order the table's files were written. The
+    window query needs this: a record that comes after its window closed is late."""
+    raw = tables.read_table(spark, folder, name).select(*WIRE_COLUMNS)
+    path = work_dir(spark, name)
+    raw.orderBy("offset").write.parquet(path)
+    date_files_in_order(spark, path)
+    return spark.readStream.schema(raw.schema).option("maxBytesPerTrigger", BATCH_BYTES).parquet(path)
+
+
 class LiveRun:
     """Folders of one run of the continuous job: heartbeat changelog and
     snapshots, output, quarantine and checkpoints, all under one root."""
@@ -62,7 +73,7 @@ def run_live(heartbeat_raw: DataFrame, telemetry_raw: DataFrame, run: LiveRun, r
 
 def _live(spark: SparkSession, folder: str, resolutions, time_col: str = "arrival_ms") -> DataFrame:
     run = LiveRun(work_dir(spark, "live"))
-    run_live(table_stream(spark, folder, "heartbeat_wire"), table_stream(spark, folder, "telemetry_wire"),
+    run_live(table_stream(spark, folder, "heartbeat_wire"), ordered_stream(spark, folder, "telemetry_wire"),
              run, resolutions, time_col)
     return read_batches(spark, run.output)
 

@@ -88,6 +88,20 @@ def test_live_job_equals_replay_on_stored_topics(spark, data_dir):
     assert_same_rows(with_json(got.collect(), got.columns), with_json(want.collect(), want.columns))
 
 
+def test_live_job_equals_replay_when_files_are_out_of_order(spark, scratch, monkeypatch):
+    _stage(spark, BATCHES[::-1], os.path.join(scratch, "telemetry_wire.parquet"))
+    _stage(spark, [BEATS], os.path.join(scratch, "heartbeat_wire.parquet"))
+    monkeypatch.setattr(jobs, "BATCH_BYTES", 1)  # every file is a batch
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        got = jobs.downsample_live(spark, scratch)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    want = wire_downsample(tables.telemetry_wire(spark, scratch), tables.heartbeat_wire(spark, scratch))
+    assert_same_rows(with_json(got.collect(), got.columns), with_json(want.collect(), want.columns))
+    assert got.count() == 5
+
+
 def test_passthrough_stream_forwards_each_record_once(spark, data_dir):
     folder = os.path.join(data_dir, "sf0.001")
     got = jobs.passthrough_stream(spark, folder)
