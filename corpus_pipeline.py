@@ -41,8 +41,9 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents as often as the weight of their source asks for."""
-    return mix_sources(docs).select(*docs.columns)
+    """Documents as often as the weight of their source asks for, in the order of
+    the schedule. Those of one block share a place in it and follow by hash."""
+    return mix_sources(docs).orderBy("mix_position", F.xxhash64("doc_id", "text")).select(*docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
