@@ -19,7 +19,8 @@ from tagroll.llm.words import runs, text_bytes, word_hashes
 from tagroll.sources.tables import read_table
 
 # The model learns from at most this many labelled documents, those with the
-# smallest hash of their id, half of them for each label where there are enough.
+# smallest hash of their id. Both labels are as frequent among them as in the whole
+# table, so a score means the same whatever the table's size.
 TRAINING_DOCUMENTS = 20_000
 ACCEPTED_SCORE = 0.3
 STRETCH_WORDS = 16
@@ -103,10 +104,10 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, most: int = TRAINING
     """Fit the model to the texts of at most `most` documents that `labels`
     (columns `id_col` and `quality`) marks 0 or 1. Other labels are left out."""
     known = labels.where("quality in (0, 1)").select(id_col, F.col("quality").cast("int").alias("quality"))
-    chosen = [known.where(F.col("quality") == q).orderBy(F.xxhash64(id_col)).limit(most // 2) for q in (0, 1)]
+    chosen = known.orderBy(F.xxhash64(id_col)).limit(most)
     # At most `most` rows of an id and a label go to every executor.
     sample = docs.select(id_col, F.col(text_col).cast("string").alias("text")).join(
-        F.broadcast(chosen[0].union(chosen[1])), id_col)
+        F.broadcast(chosen), id_col)
     found = sample.select("text", "quality").mapInArrow(_features, "quality int, features array<float>").toArrow()
     rows = np.array(found["features"].to_pylist(), np.float32).reshape(-1, len(FEATURES))
     return fit(rows, np.asarray(found["quality"], np.float64))

@@ -28,6 +28,13 @@ def test_quality_of_odd_texts_and_without_labels(texts):
     assert len(got) == 5 and {r.quality_score for r in got} == {0.5}
 
 
+def test_a_bounded_sample_keeps_the_share_of_each_label(texts):
+    docs = texts([(i, f"some text {i}") for i in range(1000)])
+    labels = docs.select("doc_id", F.expr("int(doc_id % 10 > 0)").alias("quality"))
+    # Nine in ten are good: log-odds of 2.2.
+    assert 1.7 < train_quality_model(docs, labels, most=200).intercept < 2.8
+
+
 def test_languages_of_held_out_documents(spark, data_dir):
     docs = read_table(spark, f"{data_dir}/sf0.01", "documents")
     model = train_language_model(docs.where("doc_id % 3 <> 0"))
