@@ -3,7 +3,9 @@
 A rolling hash of seven bytes cuts a text into chunks wherever it hits a value
 that comes once in `block size` bytes; each chunk gives one character. An edit
 changes only the characters near it. The block size follows the text's length, so
-a signature has some 32 to 64 characters however long the text is. A fingerprint
+a signature has some 32 to 64 characters however long the text is. A text that
+repeats itself has few different values: its block size is halved until there are
+enough chunks, of which the 64th takes all that is left. A fingerprint
 `size:signature:signature` also has the signature at twice the block size, so
 texts whose sizes differ by a factor of two can still be compared.
 """
@@ -63,7 +65,14 @@ def fingerprints(texts: pa.Array) -> list[str]:
                 at, rest = at[coarse], rest[coarse] >> np.uint64(1)
             else:
                 size -= 1
-        for cut in (at, at[rest & np.uint64(1) == 0]):
+        most = None
+        while size > 0 and len(at) < LEAST_CHARACTERS - 1:
+            size -= 1
+            most = MOST_CHARACTERS - 1
+            own, low = rolling[offsets[t]:offsets[t + 1]], np.uint64(size + LEAST_BLOCK.bit_length() - 1)
+            at = np.flatnonzero(own & ((np.uint64(1) << low) - np.uint64(1)) == 0)
+            at, rest = at + offsets[t] + 1, own[at] >> low
+        for cut in (at[:most], at[rest & np.uint64(1) == 0][:most]):
             edge = np.concatenate([offsets[t:t + 1], cut, offsets[t + 1:t + 2]])
             edge = edge[np.concatenate([[True], edge[1:] > edge[:-1]])]
             starts.append(edge[:-1])
