@@ -30,7 +30,6 @@ from tagroll.session import work_dir
 from tagroll.sources.tables import read_table
 
 DOCUMENT_END_ID = 2
-ROUNDS = 4
 RULES_PER_ROUND = 3500
 # A rule costs eight bytes and a pair replaced saves two.
 LEAST_COUNT = 8
@@ -40,16 +39,20 @@ _BLOCK = ("shard long, block long, doc_ids array<long>, counts array<long>, n_id
           "rule_lengths binary, wide boolean, symbols binary, marks binary")
 
 
-def compress(ids: np.ndarray, rounds: int = ROUNDS) -> tuple[int, np.ndarray, np.ndarray, np.ndarray]:
+def compress(ids: np.ndarray) -> tuple[int, np.ndarray, np.ndarray, np.ndarray]:
     """Replace frequent pairs: the first new symbol, the rules as pairs, the
     number of ids each stands for, and the remaining sequence.
 
     Each round counts all pairs and replaces the most frequent ones together,
-    from the left where occurrences overlap.
+    from the left where occurrences overlap, until no pair is frequent. Where the
+    symbols then need 32 bits and take more room than the last 16-bit ones, these stay.
     """
     base = int(ids.max()) + 1 if len(ids) else 0
     sequence, rules, lengths = ids.astype(np.uint32), np.empty((0, 2), np.uint32), np.ones(0, np.uint32)
-    for _ in range(rounds):
+    narrow = rules, lengths, sequence
+    while True:
+        if base + len(rules) <= 1 << 16:
+            narrow = rules, lengths, sequence.copy()
         pairs = sequence[:-1].astype(np.uint64) << np.uint64(32) | sequence[1:]
         kinds, counts = np.unique(pairs, return_counts=True)
         often = np.flatnonzero(counts >= LEAST_COUNT)
@@ -78,6 +81,9 @@ def compress(ids: np.ndarray, rounds: int = ROUNDS) -> tuple[int, np.ndarray, np
         known = lambda s: np.where(s < base, 1, lengths[np.maximum(s.astype(np.int64) - base, 0)] if len(lengths) else 1)
         lengths = np.concatenate([lengths, (known(pair[:, 0]) + known(pair[:, 1])).astype(np.uint32)])
         rules = np.concatenate([rules, pair])
+    # A rule takes twelve bytes with its length.
+    if base + len(rules) > 1 << 16 >= base and 12 * len(rules) + 4 * len(sequence) > 12 * len(narrow[0]) + 2 * len(narrow[2]):
+        rules, lengths, sequence = narrow
     return base, rules, lengths, sequence
 
 

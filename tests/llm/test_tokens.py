@@ -77,6 +77,19 @@ def test_compressed_ids_expand_again(ids):
     assert [len(token_files.expand(np.array([base + k], np.uint32), base, rules)) for k in range(len(rules))] == lengths.tolist()
 
 
+def test_long_repeats_become_few_symbols():
+    ids = np.tile(np.arange(100, dtype=np.uint32), 640)
+    base, rules, _, symbols = token_files.compress(ids)
+    _, counts = np.unique(np.stack([symbols[:-1], symbols[1:]]), axis=1, return_counts=True)
+    assert counts.max() < token_files.LEAST_COUNT and token_files.expand(symbols, base, rules).tolist() == ids.tolist()
+
+
+def test_ids_never_take_more_room_for_wide_symbols():
+    ids = np.random.default_rng(1).zipf(1.3, 600_000).clip(max=60_000).astype(np.uint32)
+    base, rules, _, symbols = token_files.compress(ids)
+    assert base + len(rules) <= 1 << 16 and token_files.expand(symbols, base, rules).tolist() == ids.tolist()
+
+
 def test_token_files_keep_order_and_read_ranges(spark, texts):
     path = work_dir(spark, "test-token-files")
     token_files.write_token_files(texts(ROWS), path)
