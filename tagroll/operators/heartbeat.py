@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tagroll.config import KEY
 from tagroll.functions.time import ceil_div, floor_div
 from tagroll.operators.windows import with_resolutions
+from tagroll.session import stored
 
 HB_FIELDS = ("arrival_ms", "seq", "ts", "deleted")
 
@@ -40,7 +41,17 @@ def latest_heartbeat(heartbeats: DataFrame, at_ms: int | None = None, key=KEY) -
     return last.filter(~F.col("deleted")).select(*key, "ts", "arrival_ms", "seq")
 
 
-def heartbeat_asof(windows: DataFrame, heartbeats: DataFrame, resolutions, key=KEY) -> DataFrame:
+def _carried(windows: DataFrame, buckets: DataFrame, by: list, block: int) -> DataFrame:
+    """For each block of windows, the last heartbeat of its key before the block."""
+    last = buckets.groupBy(*by, "_block").agg(F.max(F.struct("_pos", "hb")).alias("_last"))
+    blocks = last.unionByName(windows.select(*by, "_block").distinct(), allowMissingColumns=True).groupBy(*by, "_block").agg(
+        F.first("_last", ignorenulls=True).alias("_last"))
+    earlier = Window.partitionBy(*by).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    return blocks.withColumn("hb", F.last("_last", ignorenulls=True).over(earlier)["hb"]).where("hb is not null").select(
+        *by, "_block", "hb", (F.col("_block") * block).alias("_pos"), F.lit(-1).alias("_side"))
+
+
+def heartbeat_asof(windows: DataFrame, heartbeats: DataFrame, resolutions, key=KEY, block: int | None = None) -> DataFrame:
     """Attach to each window row the heartbeat of its key as the table stood
     when the window closed: the last-arrived heartbeat with
     arrival_ms <= window end + grace, tombstone or not, as struct `hb`
@@ -52,6 +63,10 @@ def heartbeat_asof(windows: DataFrame, heartbeats: DataFrame, resolutions, key=K
     is a running `last(..., ignorenulls)` over the union of both sides, ordered
     by bucket; there is no range join and no pairing of windows with
     heartbeats. `windows` carries the resolution columns and window_start_ms.
+
+    A task holds all windows of a key. Where many tags share one, give `block`: the
+    lookup then runs in blocks of so many window lengths, each of which begins with
+    the last heartbeat before it. `windows` is written once for that.
     """
     hb = with_resolutions(heartbeats.select(*key, *HB_FIELDS), resolutions)
     # A heartbeat counts for every window whose end index W satisfies
@@ -64,11 +79,17 @@ def heartbeat_asof(windows: DataFrame, heartbeats: DataFrame, resolutions, key=K
     win = windows.withColumns({"_pos": floor_div(F.col("window_start_ms"), F.col("_d")) + 1,
                                "_side": F.lit(1)})
     both = win.unionByName(buckets, allowMissingColumns=True)
-    running = (Window.partitionBy("resolution", *key).orderBy("_pos", "_side")
+    by = ["resolution", *key]
+    if block:
+        in_block = floor_div(F.col("_pos"), F.lit(block))
+        win, buckets = stored(win.withColumn("_block", in_block), "windows"), buckets.withColumn("_block", in_block)
+        both = win.unionByName(buckets, allowMissingColumns=True).unionByName(_carried(win, buckets, by, block), allowMissingColumns=True)
+        by = [*by, "_block"]
+    running = (Window.partitionBy(*by).orderBy("_pos", "_side")
                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     return (both.withColumn("hb", F.last("hb", ignorenulls=True).over(running))
                 .filter(F.col("_side") == 1)
-                .drop("_pos", "_side"))
+                .drop("_pos", "_side", "_block"))
 
 
 def join_current_heartbeat(windows: DataFrame, current: DataFrame, key=KEY) -> DataFrame:

@@ -30,6 +30,10 @@ OUTPUT_COLUMNS = ("tag_set", "name", "myclass", "ref_site_id", "asset_id", "site
                   "value", "latest_value", "ts", "id", "window_start_ms", "window_end_ms")
 
 
+# Where several tags share a heartbeat, a task looks up so many window lengths at a time.
+WINDOWS_PER_BLOCK = 1024
+
+
 def windowed_records(telemetry: DataFrame, resolutions=(ONE_MINUTE,), time_col: str = "arrival_ms",
                      marker: str = HEARTBEAT_NAME, dedupe: bool = False) -> DataFrame:
     """Readings with their window at every resolution, and `late` and `closed`
@@ -75,7 +79,8 @@ def mask_windows(winners: DataFrame, heartbeats: DataFrame, resolutions, heartbe
     mask its reading. `winners` carries the resolution columns, the key, the
     window bounds and the winning record's fields."""
     hb_cols = heartbeats.select(*heartbeat_key, "arrival_ms", "seq", "ts", "deleted")
-    joined = heartbeat_asof(winners, hb_cols, resolutions, key=heartbeat_key)
+    shared = None if tuple(heartbeat_key) == KEY else WINDOWS_PER_BLOCK
+    joined = heartbeat_asof(winners, hb_cols, resolutions, heartbeat_key, shared)
     now = F.col("window_end_ms") + F.col("_g")
     hb = F.col("hb")
     present = hb.isNotNull()
@@ -95,12 +100,13 @@ def mask_windows(winners: DataFrame, heartbeats: DataFrame, resolutions, heartbe
     return joined.withColumns(cols)
 
 
-def output_rows(detail: DataFrame, with_resolution: bool = False) -> DataFrame:
-    """The published shape: the ten output fields plus the window bounds."""
+def output_rows(detail: DataFrame, with_resolution: bool = False, keep=()) -> DataFrame:
+    """The published shape: the ten output fields plus the window bounds, and the
+    columns `keep` after them."""
     cols = [F.col(c) if c != "myclass" else F.col("clazz").alias("myclass") for c in OUTPUT_COLUMNS]
     if with_resolution:
         cols = [F.col("resolution")] + cols
-    return detail.select(*cols)
+    return detail.select(*cols, *keep)
 
 
 def downsample(telemetry: DataFrame, heartbeats: DataFrame, resolution=ONE_MINUTE,

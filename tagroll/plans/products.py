@@ -7,8 +7,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tagroll.config import KEY, ONE_MINUTE, resolutions_from_table
-from tagroll.functions.time import window_start
+from tagroll.config import AGE_LIMIT_MS, KEY, ONE_MINUTE, resolutions_from_table
+from tagroll.functions.time import ceil_div, floor_div
 from tagroll.operators.records import drop_heartbeats
 from tagroll.plans.downsample import OUTPUT_COLUMNS, downsample, downsample_detail, mask_windows, output_rows
 from tagroll.sources import tables
@@ -38,19 +38,31 @@ def reading_statistics(spark: SparkSession, folder: str) -> DataFrame:
 
 def fill_quiet_windows(spark: SparkSession, folder: str) -> DataFrame:
     """The one-minute rows, and a row for each closed minute in which a tag was
-    silent but its heartbeat fresh, with the last record before it."""
+    silent but its heartbeat fresh, with the last record before it.
+
+    Quiet minutes are made from the heartbeats, each of which keeps at most the few
+    minutes after it fresh, so a tag that is silent for a year costs nothing."""
     telemetry, heartbeats = tables.telemetry(spark, folder), tables.heartbeats(spark, folder)
-    detail = downsample_detail(telemetry, heartbeats, (ONE_MINUTE,))
     step = ONE_MINUTE.duration_ms
+    until = F.try_add("ts", F.lit(AGE_LIMIT_MS))
+    first, last = ceil_div(F.greatest("arrival_ms", "ts"), F.lit(step)), floor_div(until, F.lit(step))
+    ends = heartbeats.where(~F.col("deleted") & (F.col("arrival_ms") <= until) & (first <= last)).select(
+        *KEY, F.explode(F.sequence(first, last)).alias("end")).distinct()
+    vouched = ends.select(
+        F.lit(ONE_MINUTE.name).alias("resolution"), F.lit(step).cast("long").alias("_d"), F.lit(0).cast("long").alias("_g"), *KEY,
+        ((F.col("end") - 1) * step).alias("window_start_ms"), (F.col("end") * step).alias("window_end_ms"), F.lit(None).cast("double").alias("value"))
+    vouched = mask_windows(vouched, heartbeats, (ONE_MINUTE,)).where("fresh").select(*KEY, "window_start_ms", "window_end_ms", F.lit(True).alias("filled"))
+    rows = downsample_detail(telemetry, heartbeats, (ONE_MINUTE,)).withColumn("filled", F.lit(False)).unionByName(vouched, allowMissingColumns=True)
+    copied = ["ref_site_id", "asset_id", "site_date", "latest_value", "ts"]
+    record = F.struct("part", F.col("window_start_ms").alias("at"), F.col("raw_value").alias("value"), *copied)
+    upto = Window.partitionBy(*KEY).orderBy("window_start_ms", "filled")
+    rows = rows.withColumn("before", F.last(F.when(~F.col("filled"), record), ignorenulls=True).over(upto)).where(
+        "not filled or before.at < window_start_ms")
+    # One row for each source partition.
     reached = drop_heartbeats(telemetry).groupBy("part").agg(F.max("arrival_ms").alias("reached"))
-    following = F.lead("window_start_ms").over(Window.partitionBy(*KEY).orderBy("window_start_ms"))
-    gaps = detail.withColumn("following", following).join(reached, "part").withColumn(
-        "last", F.least("following", window_start(F.col("reached"), step)) - step).where(F.col("last") > F.col("window_start_ms"))
-    quiet = gaps.withColumn("window_start_ms", F.explode(F.sequence(F.col("window_start_ms") + step, F.col("last"), F.lit(step).cast("long"))))
-    quiet = quiet.select("resolution", "_d", "_g", *KEY, "window_start_ms", (F.col("window_start_ms") + step).alias("window_end_ms"),
-                         "ref_site_id", "asset_id", "site_date", F.col("raw_value").alias("value"), "latest_value", "ts")
-    filled = mask_windows(quiet, heartbeats, (ONE_MINUTE,)).where("fresh")
-    return output_rows(detail).withColumn("filled", F.lit(False)).union(output_rows(filled).withColumn("filled", F.lit(True)))
+    rows = rows.withColumn("part", F.col("before.part")).join(F.broadcast(reached), "part").where("not filled or window_end_ms <= reached")
+    rows = rows.withColumns({c: F.when(F.col("filled"), F.col(f"before.{c}")).otherwise(F.col(c)) for c in ["value", *copied]})
+    return output_rows(rows, keep=("filled",))
 
 
 def late_upload_corrections(spark: SparkSession, folder: str) -> DataFrame:

@@ -154,8 +154,8 @@ def downsample_mixed_readings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # What a text has to look like to be a JSON number, and a JSON integer.
-_JSON_INTEGER = r"^-?(0|[1-9][0-9]*)$"
-_JSON_NUMBER = r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+_JSON_INTEGER = r"\A-?(0|[1-9][0-9]*)\z"
+_JSON_NUMBER = r"\A-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 
 
 def recover_rejected(spark: SparkSession, folder: str) -> DataFrame:

@@ -99,6 +99,18 @@ def _text(v: Column, prop: str) -> Column:
     return F.try_variant_get(v, f"$.{prop}", "string")
 
 
+# Text that may have been a JSON number.
+_NUMERIC = r"\A-?[0-9]+(\.[0-9]+)?(E-?[0-9]+)?\z"
+
+
+def _written_text(v: Column, prop: str, payload: str) -> Column:
+    """A property as text, where a number keeps its written form: 7.50 is another id
+    than 7.5. Parsed values have lost that form, so it is read from the payload."""
+    text = _text(v, prop)
+    written = F.regexp_extract(F.col(payload).cast("string"), rf'"{prop}"\s*:\s*(-?[0-9][0-9.eE+-]*)', 1)
+    return F.when(text.rlike(_NUMERIC) & (written.try_cast("double") == text.try_cast("double")), written).otherwise(text)
+
+
 def _is_object(v: Column) -> Column:
     return F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
 
@@ -153,11 +165,11 @@ def classify_records(records: DataFrame, kind: str = "telemetry", reading_type:
 def decoded_columns(kind: str = "telemetry", reading_type: str = "double") -> list:
     k, v = F.col("_k"), F.col("_v")
     cols = [F.col("part"), F.col("seq"), F.col("arrival_ms")]
-    cols += [_text(k, prop).alias(name) for prop, name in KEY_FIELDS]
+    cols += [_written_text(k, prop, "key").alias(name) for prop, name in KEY_FIELDS]
     if kind == "heartbeat":
         cols += [F.try_variant_get(v, "$.ts", "bigint").alias("ts"), F.col("deleted")]
         return cols
-    cols += [_text(v, prop).alias(name) for prop, name in TEXT_FIELDS]
+    cols += [_written_text(v, prop, "value").alias(name) for prop, name in TEXT_FIELDS]
     cols += [_reading(v, prop, reading_type).alias(name) for prop, name in READING_FIELDS]
     cols += [F.try_variant_get(v, "$.ts", "bigint").alias("ts")]
     return cols

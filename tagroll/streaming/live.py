@@ -3,8 +3,9 @@
 Two streaming queries cooperate:
 
 * the heartbeat query decodes the heartbeat changelog and, per micro-batch,
-  appends the accepted records to a changelog folder and publishes a new
-  compacted snapshot version (last record per key, tombstones kept);
+  appends the accepted records to a changelog folder and publishes the last record of
+  each key in the batch (tombstones kept) as a new version of the heartbeat table. The
+  whole table is compacted once in COMPACT_EVERY batches;
 * the telemetry query decodes readings and hands each micro-batch to
   `foreachBatch`, which advances the window state with the same DataFrame
   operators as the replay. The state is two versioned tables in the shared
@@ -160,6 +161,8 @@ HEARTBEAT_SCHEMA = T.StructType([
 ])
 
 
+# The heartbeat table is written whole once in so many batches.
+COMPACT_EVERY = 32
 CHANGELOG_SCHEMA = T.StructType([*HEARTBEAT_SCHEMA.fields, T.StructField("batch_id", T.LongType())])
 HORIZON_SCHEMA = T.StructType([*HEARTBEAT_SCHEMA.fields, T.StructField("held_batch", T.LongType())])
 
@@ -168,8 +171,9 @@ def heartbeat_batch_writer(changelog_dir: str, snapshot_dir: str, quarantine_dir
                            horizon_dir: str | None = None, horizon_ms: int = 3_600_000,
                            margin_ms: int = 600_000):
     """foreachBatch function of the heartbeat query: append the batch to the
-    changelog and publish a new compacted snapshot version, both once per
-    batch identity.
+    changelog and publish what it changes in the heartbeat table, both once per
+    batch identity. Work follows the batch's own keys; only every COMPACT_EVERY-th
+    batch writes the whole table.
 
     With horizon_dir it also keeps compacted tables at hour boundaries: the
     table at boundary H holds the last record per key among those that
@@ -187,17 +191,22 @@ def heartbeat_batch_writer(changelog_dir: str, snapshot_dir: str, quarantine_dir
         if quarantine_dir:
             quarantine_new(batch, quarantine_dir, batch_id)
         write_batch_once(accepted, changelog_dir, batch_id)
-        previous = latest_snapshot(spark, snapshot_dir, before=batch_id)
-        merged = last_heartbeat_rows(previous.unionByName(accepted)).select(
-            *[f.name for f in HEARTBEAT_SCHEMA.fields])
-        write_batch_once(merged, snapshot_dir, batch_id)
+        accepted = spark.read.schema(HEARTBEAT_SCHEMA).parquet(f"{changelog_dir.rstrip('/')}/batch_id={batch_id}")
+        if batch_id % COMPACT_EVERY == COMPACT_EVERY - 1:
+            whole = last_heartbeat_rows(latest_snapshot(spark, snapshot_dir, before=batch_id).unionByName(accepted))
+            write_batch_once(whole.select(*HEARTBEAT_SCHEMA.fieldNames()), _compacted(snapshot_dir), batch_id)
+        write_batch_once(last_heartbeat_rows(accepted).select(*HEARTBEAT_SCHEMA.fieldNames()), snapshot_dir, batch_id)
         if horizon_dir:
-            reached = merged.agg(F.max("arrival_ms")).first()[0]
+            reached = accepted.agg(F.max("arrival_ms")).first()[0]
             if reached is not None:
                 _advance_horizon(spark, changelog_dir, horizon_dir, reached - margin_ms, horizon_ms, batch_id)
     return write
 
 
+def _compacted(snapshot_dir: str) -> str:
+    return snapshot_dir.rstrip("/") + "-compacted"
+
+
 def _versions(spark: SparkSession, folder: str) -> list[int]:
     from tagroll.sources.sinks import _fs
     fs, p = _fs(spark, folder)
@@ -249,11 +258,17 @@ def heartbeats_for(spark: SparkSession, changelog_dir: str, horizon_dir: str | N
 
 
 def latest_snapshot(spark: SparkSession, snapshot_dir: str, before: int | None = None) -> DataFrame:
-    """The newest complete snapshot version (last row per key, tombstones kept)."""
-    versions = [v for v in _versions(spark, snapshot_dir) if before is None or v < before]
-    if not versions:
+    """The heartbeat table after the newest batch, or the newest one `before` a batch:
+    the last row per key, tombstones kept. It is the newest compacted table with the
+    changes of the batches since."""
+    published = [v for v in _versions(spark, snapshot_dir) if before is None or v < before]
+    if not published:
         return spark.createDataFrame([], HEARTBEAT_SCHEMA)
-    return spark.read.schema(HEARTBEAT_SCHEMA).parquet(f"{snapshot_dir.rstrip('/')}/batch_id={max(versions)}")
+    whole = [v for v in _versions(spark, _compacted(snapshot_dir)) if v <= published[-1]][-1:]
+    paths = [f"{_compacted(snapshot_dir)}/batch_id={v}" for v in whole]
+    paths += [f"{snapshot_dir.rstrip('/')}/batch_id={v}" for v in published if not whole or v > whole[0]]
+    rows = spark.read.schema(HEARTBEAT_SCHEMA).parquet(*paths)
+    return rows if len(paths) == 1 else last_heartbeat_rows(rows).select(*HEARTBEAT_SCHEMA.fieldNames())
 
 
 def window_batch_writer(changelog_dir: str, out_dir: str, state_dir: str, resolutions,

@@ -120,3 +120,20 @@ def test_consumption_clock_stamps_streamed_records_when_read(spark, tmp_path):
     assert len(times["consumption"]) == len(CASES) == len(times["record"])
     assert max(times["record"]) < start - datetime.timedelta(days=1)
     assert len(set(times["consumption"])) == 1 and min(times["consumption"]) >= start - datetime.timedelta(seconds=1)
+
+
+def test_numbers_used_as_text_keep_their_written_form(spark):
+    """Made-up ids that are equal as numbers and not as text."""
+    ids = ["7.50", "7.5", "1.0", "-0.0", "12345678901234567890123", "1e2", "100", '"7.50"', '"a: 1.0"']
+    rows = [(f'{{"x": {{"z": 1.0}}, "id" : {i}, "name":"temp"}}'.encode(), f'{{"assetId":{i},"value":1.50}}'.encode(), "t", 0, n, T) for n, i in enumerate(ids)]
+    got = decode_telemetry(topic_records(spark.createDataFrame(rows, SCHEMA))).orderBy("seq").collect()
+    assert [r.id for r in got] == [r.asset_id for r in got] == [i.strip('"') for i in ids]
+
+
+def test_only_whole_numbers_are_recovered(spark, scratch):
+    """Made-up readings sent as quoted text."""
+    from tagroll.plans.wire_jobs import recover_rejected
+    texts = ["12", "-1.5e3", "12\\n", " 12", "012", "NaN", "", "1."]
+    rows = [(KEY, f'{{"value":"{t}","ts":5}}'.encode(), "t", 0, n, T) for n, t in enumerate(texts)]
+    spark.createDataFrame(rows, SCHEMA).write.parquet(f"{scratch}/telemetry_wire.parquet")
+    assert sorted((r.seq, r.value) for r in recover_rejected(spark, scratch).collect()) == [(0, 12.0), (1, -1500.0)]

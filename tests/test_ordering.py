@@ -43,3 +43,17 @@ def test_previous_values_matches_brute_force(spark):
         prior = sorted((s2, site) for _, s2, _, k2, site in rows if k2 == k and s2 < s)
         want.append((s, prior[-1][1] if prior else None, bool(prior)))
     assert_same_rows(got, want)
+
+
+def test_lookup_in_blocks_finds_the_same_heartbeats(spark, data_dir):
+    from tagroll.config import DEFAULT_RESOLUTIONS
+    from tagroll.operators.heartbeat import heartbeat_asof
+    from tagroll.plans.downsample import window_winners
+    from tagroll.sources import tables
+    for folder in ("sf0.001", "odd"):
+        heartbeats = tables.heartbeats(spark, f"{data_dir}/{folder}")
+        windows = window_winners(tables.telemetry(spark, f"{data_dir}/{folder}"), DEFAULT_RESOLUTIONS).select(
+            "resolution", "_d", "_g", "tag_set", "id", "name", "clazz", "window_start_ms")
+        plain, blocked = (sorted(map(str, heartbeat_asof(windows, heartbeats, DEFAULT_RESOLUTIONS, ("tag_set", "id"), b).select(
+            "resolution", "tag_set", "id", "name", "clazz", "window_start_ms", "hb").collect())) for b in (None, 7))
+        assert plain == blocked and any("hb=Row" in r for r in plain)

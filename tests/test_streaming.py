@@ -178,3 +178,17 @@ def test_late_landing_heartbeat_is_seen_after_compaction(spark, scratch):
                           horizon_dir=run.horizons, horizon_ms=20_000, margin_ms=0).awaitTermination()
     got = heartbeats_for(spark, run.changelog, run.horizons, T0 + 100_000, T0 + 100_000)
     assert {(r.id, r.ts) for r in got.collect()} >= {("b", T0 + 10_000), ("a", T0 + 100_000)}
+
+
+def test_heartbeat_table_of_many_batches(spark, scratch, monkeypatch):
+    """Made-up heartbeats: each batch writes its own keys, every third the whole table."""
+    from tagroll.streaming import live
+    monkeypatch.setattr(live, "COMPACT_EVERY", 3)
+    source, run = os.path.join(scratch, "h.parquet"), jobs.LiveRun(os.path.join(scratch, "run"))
+    ids = ["a", "b", "a", "c", "b", "d", "a", "e"]
+    _stage(spark, [[_record(0, n, n * 1000, i, None, T0 + n)] for n, i in enumerate(ids)], source)
+    start_heartbeat_query(jobs.table_stream(spark, scratch, "h", max_files=1), run.changelog, run.snapshots, run.hb_checkpoint).awaitTermination()
+    table = lambda before: {r.id: r.ts - T0 for r in live.latest_snapshot(spark, run.snapshots, before).collect()}
+    assert [table(n) for n in range(1, 9)] == [{i: k for k, i in enumerate(ids[:n])} for n in range(1, 9)]
+    assert spark.read.parquet(f"{run.snapshots}/batch_id=7").count() == 1
+    assert spark.read.parquet(f"{run.snapshots}-compacted/batch_id=5").count() == 4
