@@ -76,3 +76,21 @@ def late_upload_corrections(spark: SparkSession, folder: str) -> DataFrame:
     joined = complete.join(old, same_key, "left")
     return joined.where(~F.struct(*OUTPUT_COLUMNS).eqNullSafe(F.col("old"))).select(
         *OUTPUT_COLUMNS, F.col("old").isNotNull().alias("replaces"))
+
+
+def restore_blanked_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """One-minute rows whose reading was blanked although some heartbeat of the tag,
+    whenever it arrived, was fresh by the device's clock when the window closed; with
+    their reading. Rows of tags that had been removed by then stay blanked.
+
+    Each heartbeat names the few window ends it vouches for, so no window is compared
+    with a tag's whole heartbeat history."""
+    telemetry, heartbeats = tables.telemetry(spark, folder), tables.heartbeats(spark, folder)
+    step = F.lit(ONE_MINUTE.duration_ms)
+    first, last = ceil_div(F.col("ts"), step), floor_div(F.try_add("ts", F.lit(AGE_LIMIT_MS)), step)
+    vouched = heartbeats.where(~F.col("deleted") & (first <= last)).select(
+        F.struct(*KEY).alias("tag"), F.explode(F.transform(F.sequence(first, last), lambda end: end * step)).alias("window_end_ms")).distinct()
+    blanked = downsample_detail(telemetry, heartbeats, (ONE_MINUTE,)).where("value is null and raw_value is not null").where(
+        ~F.coalesce(F.col("hb.deleted"), F.lit(False)))
+    restored = blanked.withColumns({"tag": F.struct(*KEY), "value": F.col("raw_value")}).join(vouched, ["tag", "window_end_ms"], "left_semi")
+    return output_rows(restored)
