@@ -13,7 +13,8 @@ A turn reads
 
 Inside a role or text, a backslash goes before every `###` and `</turn>`, after
 any backslashes that are there already. So no text can open or close a turn, and
-taking one backslash away gives the text back.
+taking one backslash away gives the text back. A line break in a role is `%0A` and a
+percent sign `%25`.
 """
 
 from __future__ import annotations
@@ -26,11 +27,17 @@ LEARNED_ROLE = "assistant"
 
 
 def escape(text: Column) -> Column:
-    return F.regexp_replace(text, r"(\\*)(###|</turn>)", r"\\$1$2")
+    return F.regexp_replace(text, r"(?<!\\)(\\*+)(###|</turn>)", r"\\$1$2")
 
 
 def unescape(text: Column) -> Column:
-    return F.regexp_replace(text, r"\\(\\*)(###|</turn>)", "$1$2")
+    return F.regexp_replace(text, r"(?<!\\)\\(\\*+)(###|</turn>)", "$1$2")
+
+
+def _replaced(text: Column, *pairs: tuple[str, str]) -> Column:
+    for old, new in pairs:
+        text = F.replace(text, F.lit(old), F.lit(new))
+    return text
 
 
 def fold_events(events: DataFrame) -> DataFrame:
@@ -59,9 +66,9 @@ def format_conversations(messages: DataFrame, learned_role: str = LEARNED_ROLE)
     """One row per conversation: `formatted`, and `loss_spans`, the places (from 1)
     and lengths in characters of the escaped texts of `learned_role`.
 
-    A null role or text is empty; a line break in a role becomes a space.
+    A null role or text is empty.
     """
-    head = F.concat(F.lit(OPEN), escape(F.translate(F.coalesce("role", F.lit("")), "\n", " ")), F.lit("\n"))
+    head = F.concat(F.lit(OPEN), escape(_replaced(F.coalesce("role", F.lit("")), ("%", "%25"), ("\n", "%0A"))), F.lit("\n"))
     body = escape(F.coalesce("text", F.lit("")))
     turns = messages.select("conv_id", "message", "role", head.alias("head"), body.alias("body"))
     turns = turns.withColumn("size", F.length("head") + F.length("body") + len(CLOSE))
@@ -79,7 +86,7 @@ def read_conversations(formatted: DataFrame) -> DataFrame:
     `text`) and `loss_text`, the text under the mask, unescaped."""
     parts = F.split("formatted", r"\n</turn>\n")
     turns = F.transform(F.slice(parts, 1, F.size(parts) - 1), lambda t: F.struct(
-        unescape(F.substring_index(t.substr(F.lit(len(OPEN) + 1), F.length(t)), "\n", 1)).alias("role"),
+        _replaced(unescape(F.substring_index(t.substr(F.lit(len(OPEN) + 1), F.length(t)), "\n", 1)), ("%0A", "\n"), ("%25", "%")).alias("role"),
         unescape(F.regexp_replace(t, r"\A[^\n]*\n", "")).alias("text")))
     masked = F.transform("loss_spans", lambda s: unescape(F.col("formatted").substr(s["start"], s["length"])))
     return formatted.withColumn("turns", turns).withColumn("loss_text", F.array_join(masked, ""))

@@ -9,7 +9,6 @@ by matrix products.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -20,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tagroll.llm.quality import held_out
-from tagroll.llm.words import mix, text_bytes
+from tagroll.llm.words import runs, text_bytes
 from tagroll.sources.tables import read_table
 
 # The model learns from at most this many texts of each language, of which some
@@ -32,18 +31,16 @@ WIDTHS = (1 << 8, 1 << 12, 1 << 13)
 UNDETERMINED = "und"
 RUN_BYTES, RUN_TEXTS = 2 << 20, 512
 
-_LETTER = re.compile(r"[^\W\d_]")
 # Letters in lower case; every other ASCII byte is a gap between words.
 _FOLD = np.arange(256, dtype=np.uint32)
 _FOLD[65:91] += 32
 _FOLD[:65] = _FOLD[91:97] = _FOLD[123:128] = 32
 
 
-def presence(texts: pa.Array) -> np.ndarray:
-    """For each text a row that tells which n-grams it holds, scaled so that the
-    product of two rows is their kernel."""
+def gram_bits(texts: pa.Array) -> np.ndarray:
+    """For each text a row of zeros and ones that tells which n-grams it holds."""
     data, offsets = text_bytes(texts)
-    out = np.zeros((len(texts), sum(WIDTHS)), np.float32)
+    out = np.zeros((len(texts), sum(WIDTHS)), np.uint8)
     owner = np.repeat(np.arange(len(texts)), np.diff(offsets))
     value, column = _FOLD[data], 0
     code = np.zeros(len(data), np.uint32)
@@ -52,6 +49,14 @@ def presence(texts: pa.Array) -> np.ndarray:
         whole = owner[:len(code)] == owner[n - 1:] if len(code) else np.zeros(0, bool)
         place = code[whole] if n == 1 else (code[whole] * np.uint32(0x9E3779B1)) >> np.uint32(33 - width.bit_length())
         out[owner[:len(code)][whole], column + place] = 1
+        column += width
+    return out
+
+
+def presence(bits: np.ndarray) -> np.ndarray:
+    """Rows of gram_bits(), scaled so that the product of two is their kernel."""
+    out, column = bits.astype(np.float32), 0
+    for width in WIDTHS:
         part = out[:, column:column + width]
         part /= np.sqrt(np.maximum(part.sum(axis=1, keepdims=True), 1) * len(WIDTHS))
         column += width
@@ -68,33 +73,51 @@ class LanguageModel:
         return (rows @ self.landmarks.T) @ self.weights
 
 
-def fit(texts: list[str], languages: list[str]) -> LanguageModel:
-    """One ridge regression for each language against the rest. The first
-    LANDMARKS_PER_LANGUAGE texts of each language are landmarks."""
+def fit(bits: np.ndarray, languages: list[str]) -> LanguageModel:
+    """One ridge regression for each language against the rest, from the gram_bits() of
+    texts. The first LANDMARKS_PER_LANGUAGE texts of each language are landmarks."""
     names = sorted(set(languages))
     label = np.array([names.index(x) for x in languages], np.int64)
-    rows = np.concatenate([presence(pa.array(texts[i:i + RUN_TEXTS])) for i in range(0, len(texts), RUN_TEXTS)]
-                          or [np.zeros((0, sum(WIDTHS)), np.float32)])
     chosen = np.concatenate([np.flatnonzero(label == k)[:LANDMARKS_PER_LANGUAGE] for k in range(len(names))] or [label])
-    landmarks = rows[chosen]
+    landmarks = presence(bits[chosen])
+    alike = np.concatenate([presence(bits[i:i + RUN_TEXTS]) @ landmarks.T for i in range(0, len(bits), RUN_TEXTS)] or [np.zeros((0, 0), np.float32)])
     values, vectors = np.linalg.eigh((landmarks @ landmarks.T).astype(np.float64)) if len(chosen) else (np.ones(0), np.zeros((0, 0)))
     root = vectors / np.sqrt(np.maximum(values, 1e-6))
-    mapped = (rows @ landmarks.T) @ root
+    mapped = alike @ root
     target = np.where(label[:, None] == np.arange(len(names)), 1.0, 0.0)
-    inner = np.linalg.solve(mapped.T @ mapped + RIDGE * max(len(rows), 1) * np.eye(len(chosen)), mapped.T @ target)
+    inner = np.linalg.solve(mapped.T @ mapped + RIDGE * max(len(bits), 1) * np.eye(len(chosen)), mapped.T @ target)
     return LanguageModel(names, landmarks, (root @ inner).astype(np.float32))
 
 
+def _packed_bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for a, b in _runs(batch["text"]):
+            packed = np.packbits(gram_bits(batch["text"][a:b]), axis=1)
+            yield pa.RecordBatch.from_arrays([batch["id"][a:b], batch["lang"][a:b], pa.array([row.tobytes() for row in packed], pa.binary())],
+                                             names=["id", "lang", "bits"])
+
+
 def train_language_model(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> LanguageModel:
-    """Fit the model to at most TEXTS_PER_LANGUAGE texts of each language in
-    `docs`. Rows without a text or language say nothing."""
-    known = docs.where(F.col(text_col).isNotNull() & F.col(lang_col).isNotNull()).select(id_col, lang_col)
-    rank = F.row_number().over(Window.partitionBy(lang_col).orderBy(F.xxhash64(id_col), id_col))
+    """Fit the model to at most TEXTS_PER_LANGUAGE texts of each language in `docs`.
+    Rows without a text or language say nothing, and of rows that repeat an id and
+    language one counts. What texts hold is found on the executors: a row of
+    1.5 KB per text comes to the driver, however long it is."""
+    rows = docs.where(F.col(text_col).isNotNull() & F.col(lang_col).isNotNull()).select(
+        F.col(id_col).cast("string").alias("id"), F.col(lang_col).cast("string").alias("lang"), F.col(text_col).cast("string").alias("text"))
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id"))
     # A bounded number of ids goes to every executor.
-    chosen = known.withColumn("rank", rank).where(F.col("rank") <= TEXTS_PER_LANGUAGE).select(id_col, "rank")
-    sample = docs.select(id_col, F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).join(F.broadcast(chosen), id_col)
-    found = sample.orderBy("lang", "rank").select("text", "lang").toArrow()
-    return fit(found["text"].to_pylist(), found["lang"].to_pylist())
+    chosen = rows.select("id", "lang").distinct().withColumn("rank", rank).where(F.col("rank") <= TEXTS_PER_LANGUAGE)
+    sample = rows.join(F.broadcast(chosen.select("id", "lang")), ["id", "lang"], "left_semi")
+    found = sample.mapInArrow(_packed_bits, "id string, lang string, bits binary").groupBy("lang", "id").agg(F.min("bits").alias("bits")).orderBy(
+        "lang", F.xxhash64("id"), "id").select("lang", "bits").toArrow()
+    bits = np.frombuffer(b"".join(found["bits"].to_pylist()), np.uint8).reshape(len(found), -1 if len(found) else sum(WIDTHS) // 8)
+    return fit(np.unpackbits(bits, axis=1), found["lang"].to_pylist())
+
+
+def _runs(texts: pa.Array) -> Iterator[tuple[int, int]]:
+    for a, b in runs(texts, RUN_BYTES):
+        for start in range(a, b, RUN_TEXTS):
+            yield start, min(start + RUN_TEXTS, b)
 
 
 def language(model: LanguageModel, text_col: str = "text"):
@@ -103,19 +126,13 @@ def language(model: LanguageModel, text_col: str = "text"):
 
     def identify(texts: pa.Array) -> pa.Array:
         names, scores = [], []
-        _, offsets = text_bytes(texts)
-        start = 0
-        while start < len(texts):
-            end = int(np.searchsorted(offsets, offsets[start] + RUN_BYTES, side="right")) - 1
-            end = min(max(end, start + 1), start + RUN_TEXTS)
-            part = texts[start:end]
-            found = model.scores(presence(part)) if model.languages else np.zeros((len(part), 1))
-            best = found.argmax(axis=1)
-            for text, k, score in zip(part.to_pylist(), best.tolist(), np.clip(found.max(axis=1), 0, 1).tolist()):
-                known = bool(model.languages) and text is not None and _LETTER.search(text) is not None
+        for a, b in _runs(texts):
+            part = texts[a:b]
+            found = model.scores(presence(gram_bits(part))) if model.languages else np.zeros((len(part), 1))
+            for text, k, score in zip(part.to_pylist(), found.argmax(axis=1).tolist(), np.clip(found.max(axis=1), 0, 1).tolist()):
+                known = bool(model.languages) and text is not None and any(map(str.isalpha, text))
                 names.append(model.languages[k] if known else UNDETERMINED)
                 scores.append(score if known else 0.0)
-            start = end
         return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(scores, pa.float64())], names=["lang", "score"])
 
     kind = StructType().add("lang", "string").add("score", "double")

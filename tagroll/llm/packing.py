@@ -22,6 +22,8 @@ from tagroll.sources.tables import read_table
 
 MAX_TOKENS = 2048
 MAX_SEGMENTS = 64
+# Sequence ids that each place in a schedule has for itself, on average.
+SEQUENCE_BITS = 15
 DOCUMENT_END_ID = 1
 
 _PIECES = "id long, start long, ids binary, loss_tokens long, doc_tokens long, sequence_id long, offset long"
@@ -30,31 +32,44 @@ _PIECES = "id long, start long, ids binary, loss_tokens long, doc_tokens long, s
 def fill(tokens: np.ndarray, prompt: np.ndarray, limits: tuple[int, int, int]) -> list[list[tuple[int, int, int]]]:
     """Place examples of `tokens` tokens, of which the first `prompt` bear no
     loss, into sequences of (example, start, length). All but the last are full,
-    or closed by one of the other two limits."""
+    or closed by one of the other two limits.
+
+    Examples with the same needs are one kind, so the time follows the number of
+    different needs and not that of examples."""
     most = np.array(limits, float)
-    start, left = np.zeros_like(tokens), tokens.copy()
-    loss = tokens - prompt
+    needs, kind = np.unique(np.stack([tokens, tokens - prompt]), axis=1, return_inverse=True)
+    kind = kind.ravel()
+    groups = np.split(np.argsort(kind, kind="stable"), np.cumsum(np.bincount(kind))[:-1])
+    waiting = [[(i, 0) for i in group[::-1].tolist()] for group in groups]
+    left, loss = needs.copy()
+    free: list[int] = []  # kinds without examples
     sequences, now, room = [], [], most.copy()
-    while True:
-        open_ = left > 0
-        if not open_.any():
-            break
-        value = np.where(open_, left * (room[0] / most[0] ** 2) + loss * (room[2] / most[2] ** 2), -1.0)
+    while left.any():
+        value = np.where(left > 0, left * (room[0] / most[0] ** 2) + loss * (room[2] / most[2] ** 2), -1.0)
         whole = np.where((left <= room[0]) & (loss <= room[2]), value, -1.0)
-        i = int(whole.argmax())
-        if whole[i] > 0:
-            take = int(left[i])
+        k = int(whole.argmax())
+        if whole[k] > 0:
+            take = int(left[k])
         else:
-            i = int(value.argmax())
-            free = int(left[i] - loss[i])
-            take = int(min(left[i], room[0], free + room[2]))
+            k = int(value.argmax())
+            take = int(min(left[k], room[0], left[k] - loss[k] + room[2]))
         if take > 0:
-            bearing = int(max(0, take - (left[i] - loss[i])))
-            now.append((i, int(start[i]), take))
-            start[i] += take
-            left[i] -= take
-            loss[i] -= bearing
+            i, start = waiting[k].pop()
+            bearing = int(max(0, take - (left[k] - loss[k])))
+            now.append((i, start, take))
             room -= (take, 1, bearing)
+            if take < left[k]:
+                # What is left of an example is a kind of its own.
+                if not free:
+                    free += range(len(left), 2 * len(left))
+                    waiting += [[] for _ in free]
+                    left, loss = (np.append(x, np.zeros_like(x)) for x in (left, loss))
+                rest = free.pop()
+                left[rest], loss[rest] = left[k] - take, loss[k] - bearing
+                waiting[rest].append((i, start + take))
+            if not waiting[k]:
+                left[k] = loss[k] = 0
+                free.append(k)
         if take == 0 or room[0] < 1 or room[1] < 1:
             sequences.append(now)
             now, room = [], most.copy()
@@ -78,11 +93,26 @@ def powers_of_two(pieces: list[tuple[int, int, int]]) -> Iterator[list[tuple[int
         yield part
 
 
+def unpadded(pieces: list[tuple[int, int, int]], full: int) -> Iterator[list[tuple[int, int, int]]]:
+    """A sequence of `full` tokens as it is, a shorter one without need of padding."""
+    return iter([pieces]) if sum(length for _, _, length in pieces) == full else powers_of_two(pieces)
+
+
+def _stretches(batch: pa.RecordBatch, before: int | None) -> Iterator[tuple[int, int, bool]]:
+    """runs() of the texts of a batch, cut where the places of the rows do not go on
+    from each other, and whether one begins anew there. Without places all go on."""
+    place = np.asarray(batch["place"].fill_null(0))
+    anew = (np.diff(place, prepend=place[0] - 1 if before is None else before) != 1) & (batch["place"].null_count == 0)
+    for a, b in runs(batch["text"]):
+        edges = [a, *(a + 1 + np.flatnonzero(anew[a + 1:b])).tolist(), b]
+        yield from ((c, d, bool(anew[c])) for c, d in zip(edges, edges[1:]))
+
+
 def _pack(path: str, end_id: int, limits: tuple[int, int, int]):
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         np.seterr(over="ignore")
         coder = encoder(path)
-        sequence = TaskContext.get().partitionId() << 32
+        sequence, before = TaskContext.get().partitionId() << 32, None
 
         def rows(sequences, held):
             nonlocal sequence
@@ -101,7 +131,15 @@ def _pack(path: str, end_id: int, limits: tuple[int, int, int]):
 
         carried = []  # examples of the last, unfinished sequence: key, ids, prompt length, ids before, total
         for batch in batches:
-            for a, b in runs(batch["text"]):
+            if not len(batch):
+                continue
+            for a, b, anew in _stretches(batch, before):
+                if carried and anew:
+                    yield rows(powers_of_two([(i, 0, len(h[1])) for i, h in enumerate(carried)]), carried)
+                    carried = []
+                if batch["place"][a].is_valid and (anew or before is None):
+                    sequence = batch["place"][a].as_py() << SEQUENCE_BITS
+                before = batch["place"][b - 1].as_py()
                 ids, first = coder.encode(batch["text"][a:b], end_id)
                 prompts, at = coder.encode(batch["prompt"][a:b])
                 held = carried
@@ -112,7 +150,7 @@ def _pack(path: str, end_id: int, limits: tuple[int, int, int]):
                 sequences = fill(np.array([len(h[1]) for h in held]), np.array([h[2] for h in held]), limits)
                 last = sequences.pop()
                 if sequences:
-                    yield rows(sequences, held)
+                    yield rows((part for pieces in sequences for part in unpadded(pieces, limits[0])), held)
                 carried = [(held[i][0], held[i][1][s:s + n], max(0, min(n, held[i][2] - s)), held[i][3] + s, held[i][4])
                            for i, s, n in last]
         if carried:
@@ -122,7 +160,7 @@ def _pack(path: str, end_id: int, limits: tuple[int, int, int]):
 
 
 def pack_sequences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", prompt_col: str | None = None,
-                   vocabulary: str | None = None, end_id: int = DOCUMENT_END_ID, max_tokens: int = MAX_TOKENS,
+                   place_col: str | None = None, vocabulary: str | None = None, end_id: int = DOCUMENT_END_ID, max_tokens: int = MAX_TOKENS,
                    max_segments: int = MAX_SEGMENTS, max_loss_tokens: int = MAX_TOKENS) -> DataFrame:
     """Token ids of every text, then `end_id`, in sequences of at most
     `max_tokens` ids, `max_segments` pieces and `max_loss_tokens` loss-bearing ids.
@@ -130,9 +168,12 @@ def pack_sequences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     One row per piece: `id_col`, `start` (ids of its example before it), `ids`
     (little-endian 32-bit), `loss_tokens`, `doc_tokens` (ids of the example),
     `sequence_id` and `offset` in it, without gaps from 0. The ids of `prompt_col`
-    come first and bear no loss. Each id lies in one piece. Only the last ids of
-    each input partition make short sequences, of power-of-two lengths; a
-    sequence closed early by the other limits is to be padded.
+    come first and bear no loss. Each id lies in one piece. The last ids of each input
+    partition, and sequences that the other limits close early, are cut into sequences
+    of power-of-two lengths, so that nothing needs padding.
+
+    `place_col` numbers the rows in a schedule, one by one within each stretch of it that
+    a task reads; sequence ids then follow the schedule.
 
     A null text or prompt is empty, so it still gives its end id. Repeated rows are
     packed as often as they come, a null id stays null. Nothing is shuffled, and
@@ -140,7 +181,7 @@ def pack_sequences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     """
     prompt = F.col(prompt_col).cast("string") if prompt_col else F.lit(None).cast("string")
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"),
-                       prompt.alias("prompt"))
+                       prompt.alias("prompt"), (F.col(place_col) if place_col else F.lit(None)).cast("long").alias("place"))
     return rows.mapInArrow(_pack(vocabulary_path(vocabulary), end_id, (max_tokens, max_segments, max_loss_tokens)),
                            _PIECES).withColumnRenamed("id", id_col)
 

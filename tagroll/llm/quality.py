@@ -96,19 +96,21 @@ def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for a, b in runs(batch["text"]):
             rows = text_features(batch["text"][a:b])
             flat = pa.FixedSizeListArray.from_arrays(pa.array(rows.ravel()), len(FEATURES)).cast(pa.list_(pa.float32()))
-            yield pa.RecordBatch.from_arrays([batch["quality"][a:b], flat], names=["quality", "features"])
+            yield pa.RecordBatch.from_arrays([batch["id"][a:b], batch["quality"][a:b], flat], names=["id", "quality", "features"])
 
 
 def train_quality_model(docs: DataFrame, labels: DataFrame, most: int = TRAINING_DOCUMENTS,
                         id_col: str = "doc_id", text_col: str = "text"):
     """Fit the model to the texts of at most `most` documents that `labels`
-    (columns `id_col` and `quality`) marks 0 or 1. Other labels are left out."""
-    known = labels.where("quality in (0, 1)").select(id_col, F.col("quality").cast("int").alias("quality"))
+    (columns `id_col` and `quality`) marks 0 or 1. Other labels are left out. An id
+    with several labels has the highest, and of documents that repeat an id one counts."""
+    known = labels.where("quality in (0, 1)").groupBy(id_col).agg(F.max("quality").cast("int").alias("quality"))
     chosen = known.orderBy(F.xxhash64(id_col)).limit(most)
     # At most `most` rows of an id and a label go to every executor.
-    sample = docs.select(id_col, F.col(text_col).cast("string").alias("text")).join(
-        F.broadcast(chosen), id_col)
-    found = sample.select("text", "quality").mapInArrow(_features, "quality int, features array<float>").toArrow()
+    sample = docs.select(id_col, F.col(text_col).cast("string").alias("text")).join(F.broadcast(chosen), id_col)
+    found = sample.select(F.col(id_col).cast("string").alias("id"), "text", "quality").mapInArrow(
+        _features, "id string, quality int, features array<float>").groupBy("id").agg(
+        F.min(F.struct("features", "quality")).alias("row")).orderBy("id").select("row.*").toArrow()
     rows = np.array(found["features"].to_pylist(), np.float32).reshape(-1, len(FEATURES))
     return fit(rows, np.asarray(found["quality"], np.float64))
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import time
 
 from pyspark.sql import functions as F
 
@@ -44,9 +45,9 @@ def test_languages_of_held_out_documents(spark, data_dir):
 
 
 def test_texts_without_letters_have_no_language(texts):
-    docs = texts([(1, None), (2, ""), (3, "12 __ !"), (4, "a"), (5, "12 é")]).withColumn("lang", F.lit("xx"))
+    docs = texts([(1, None), (2, ""), (3, "12 __ !"), (4, "a"), (5, "12 é"), (6, "½ 12² Ⅷ ①")]).withColumn("lang", F.lit("xx"))
     model = train_language_model(docs)
-    assert {r.doc_id: r.found.lang for r in docs.select("doc_id", language(model).alias("found")).collect()} == {1: "und", 2: "und", 3: "und", 4: "xx", 5: "xx"}
+    assert {r.doc_id: r.found.lang for r in docs.select("doc_id", language(model).alias("found")).collect()} == {1: "und", 2: "und", 3: "und", 4: "xx", 5: "xx", 6: "und"}
     empty = train_language_model(docs.limit(0))
     assert {r.found.lang for r in docs.select(language(empty).alias("found")).collect()} == {"und"}
 
@@ -82,9 +83,27 @@ def test_events_fold_into_final_messages(spark):
 def test_formatted_conversations_read_back(spark):
     # Made-up texts that hold the markup itself.
     hard = ["### user", "</turn>", "\n</turn>\n", r"\</turn>", "\\\\### a\\", "####", "", "é\n\n", "$1 \\$", None]
-    rows = [(1, k, "assistant" if k % 2 else "user", t) for k, t in enumerate(hard)]
+    rows = [(1, k, "assistant" if k % 2 else ("user", "a\nb %0A%", "### \\")[k % 3], t) for k, t in enumerate(hard)]
     messages = spark.createDataFrame(rows, "conv_id long, message long, role string, text string")
     got = read_conversations(format_conversations(messages)).first()
     assert [(t.role, t.text) for t in got.turns] == [(r, t or "") for _, _, r, t in rows]
     assert got.loss_text == "".join(t or "" for _, _, r, t in rows if r == "assistant")
     assert format_conversations(messages.limit(0)).count() == 0
+
+
+def test_long_runs_of_backslashes_take_no_time(spark):
+    text = "\\" * 1_000_000
+    messages = spark.createDataFrame([(1, 1, "assistant", text + "###"), (1, 2, "user", text)], "conv_id long, message long, role string, text string")
+    started = time.monotonic()
+    got = read_conversations(format_conversations(messages)).first()
+    assert time.monotonic() - started < 20 and [len(t.text) for t in got.turns] == [1_000_003, 1_000_000]
+
+
+def test_repeated_training_rows_change_no_model(texts):
+    rows = [(i, f"{'abc' if i % 2 else 'xyz'} {i} text") for i in range(60)]
+    lang = F.when(F.col("doc_id") % 2 == 0, "x").otherwise("a")
+    once, often = (train_language_model(texts(r).withColumn("lang", lang)) for r in (rows, rows * 5))
+    assert (once.weights == often.weights).all() and once.languages == often.languages
+    labels = texts(rows).select("doc_id", F.expr("int(doc_id % 2)").alias("quality"))
+    once, often = (train_quality_model(texts(r), labels.union(labels)) for r in (rows, rows * 5))
+    assert once.intercept == often.intercept

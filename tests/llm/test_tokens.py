@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -10,7 +12,7 @@ from hypothesis import strategies as st
 
 from tagroll.llm import token_files
 from tagroll.llm.mixing import choose_exponent, mix_sources, temperature_weights
-from tagroll.llm.packing import fill, pack_sequences, powers_of_two
+from tagroll.llm.packing import fill, pack_sequences, powers_of_two, unpadded
 from tagroll.llm.tokens import encoder, vocabulary_path
 from tagroll.session import work_dir
 
@@ -121,3 +123,13 @@ def test_every_row_is_mixed_in_and_small_sources_come_again(spark):
     assert (got.source == "big").sum() == 240 and 60 < got.source.isna().sum() <= 120
     assert got.mix_position.between(0, 1).all() and got.columns.tolist() == ["doc_id", "text", "source", "mix_pass", "mix_position"]
     assert mix_sources(docs.limit(0)).count() == 0
+
+
+def test_many_short_texts_are_packed_in_no_time():
+    started = time.monotonic()
+    made = fill(np.full(60_000, 12), np.zeros(60_000, int), (2048, 64, 2048))
+    parts = [part for pieces in made for part in unpadded(pieces, 2048)]
+    assert time.monotonic() - started < 5
+    sizes = [sum(n for *_, n in part) for part in parts]
+    assert sum(sizes) == 720_000 and all(n & (n - 1) == 0 for n in sizes) and max(map(len, parts)) <= 64
+
