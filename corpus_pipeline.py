@@ -19,6 +19,9 @@ from tagroll.llm.quality import held_out, score_quality, train_quality_model
 from tagroll.session import stored
 from tagroll.sources.tables import read_table
 
+# More rows than a file of mixed documents has.
+FILE_ROWS = 1 << 24
+
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality model accepts."""
@@ -47,8 +50,12 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids in packed sequences."""
-    return pack_sequences(docs)
+    """Token ids in packed sequences, whose ids follow the schedule: that is the order
+    of the mixed files by name and of the rows in them."""
+    if not docs.inputFiles():
+        return pack_sequences(docs)
+    place = F.regexp_extract("_metadata.file_name", r"part-(\d+)", 1).cast("long") * FILE_ROWS + F.col("_metadata.row_index")
+    return pack_sequences(docs.withColumn("schedule_place", place), place_col="schedule_place")
 
 
 STAGES = [
