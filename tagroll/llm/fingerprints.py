@@ -37,7 +37,7 @@ def fingerprints(texts: pa.Array) -> list[str]:
         return [f"{LEAST_BLOCK}::"] * len(texts)
     rolling = np.zeros(len(data), np.uint64)
     value = EXACT[data]
-    for k in range(WINDOW):
+    for k in range(min(WINDOW, len(data))):
         rolling[k:] += value[:len(data) - k] * np.uint64(pow(5, k))
     for k in range(1, WINDOW):  # take out what lies before a text's own beginning
         for near in range(k):
