@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from tagroll.llm.components import components
 from tagroll.llm.prefix_tree import linked_groups
 from tagroll.session import stored
-from tagroll.llm.words import SHINGLE_WORDS, mix, runs, shingle_sets
+from tagroll.llm.words import BLOCK_BYTES, SHINGLE_WORDS, mix, runs, shingle_sets
 from tagroll.sources.tables import read_table
 
 SIMILARITY_PERCENT = 75
@@ -51,7 +51,7 @@ def _count_blocks(bits: int, size: int):
         for batch in batches:
             ids = np.asarray(batch["id"].fill_null(-1), np.int64)
             known = np.asarray(batch["id"].is_valid())
-            for a, b in runs(batch["text"]):
+            for a, b in runs(batch["text"], BLOCK_BYTES):
                 grams, first = shingle_sets(batch["text"][a:b], size)
                 counts = np.diff(first)
                 docs = np.zeros((5, b - a), np.int64)

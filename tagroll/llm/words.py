@@ -9,6 +9,7 @@ and five shifted copies of the word hashes give every 5-word shingle.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import numpy as np
@@ -16,8 +17,9 @@ import pyarrow as pa
 
 SHINGLE_WORDS = 5
 # Texts are handled in runs of about this many bytes, whatever the batch size
-# Spark sends. A longer text is a run of its own.
-RUN_BYTES = 2 << 20
+# Spark sends. A longer text is a run of its own. What is stored or sent by run is made
+# from larger ones.
+RUN_BYTES, BLOCK_BYTES = 1 << 20, 2 << 20
 RUN_ROWS = 60_000
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -53,6 +55,15 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
+def give_back_memory() -> None:
+    """Return free memory to the system. Python workers live on between tasks, and
+    would keep the most that any task has taken."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 def runs(texts: pa.Array, run_bytes: int = RUN_BYTES) -> Iterator[tuple[int, int]]:
     """Consecutive ranges of texts of about `run_bytes` bytes each, of at most
     RUN_ROWS texts."""
@@ -63,6 +74,7 @@ def runs(texts: pa.Array, run_bytes: int = RUN_BYTES) -> Iterator[tuple[int, int
         end = min(max(end, start + 1), start + RUN_ROWS, len(texts))
         yield start, end
         start = end
+    give_back_memory()
 
 
 def span_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray, letters: np.ndarray) -> np.ndarray:
