@@ -59,16 +59,17 @@ class LiveRun:
 
 
 def run_live(heartbeat_raw: DataFrame, telemetry_raw: DataFrame, run: LiveRun, resolutions,
-             time_col: str = "arrival_ms") -> None:
+             time_col: str = "arrival_ms", trigger: dict | None = None) -> None:
     """Run the window query to the end of the telemetry topic. Each of its batches
-    first reads the heartbeat topic to its present end."""
+    first reads the heartbeat topic to its present end. With a `trigger` such as
+    {"processingTime": "10 seconds"} the job keeps running until it is stopped."""
     def read_heartbeats() -> None:
         start_heartbeat_query(heartbeat_raw, run.changelog, run.snapshots, run.hb_checkpoint,
                               run.quarantine + "/heartbeats", horizon_dir=run.horizons).awaitTermination()
 
     start_window_query(telemetry_raw, run.changelog, run.output, run.checkpoint, resolutions, time_col,
                        quarantine_dir=run.quarantine + "/telemetry", horizon_dir=run.horizons,
-                       before_batch=read_heartbeats).awaitTermination()
+                       before_batch=read_heartbeats, trigger=trigger).awaitTermination()
 
 
 def _live(spark: SparkSession, folder: str, resolutions, time_col: str = "arrival_ms") -> DataFrame:

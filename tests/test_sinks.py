@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from compare import assert_same_rows
 
 from tagroll.sources.sinks import merge_into_table, read_batches, write_batch_once
@@ -45,3 +47,17 @@ def test_overlapping_attempts_commit_once(spark, scratch, monkeypatch):
     monkeypatch.setattr(sinks, "_rename_new", overtaken)
     assert not sinks.write_batch_once(spark.range(3), scratch, 0)
     assert sinks.read_batches(spark, scratch).count() == 3
+
+
+def test_only_own_tables_can_be_discarded(spark):
+    import pytest
+
+    from tagroll.session import discard, stored
+    kept, gone = stored(spark.range(3), "kept"), stored(spark.range(4), "gone")
+    folder = os.path.dirname(gone.inputFiles()[0].removeprefix("file://"))
+    discard(gone)
+    assert not os.path.exists(folder) and kept.count() == 3
+    for other in (gone, spark.read.parquet(os.path.dirname(kept.inputFiles()[0]))):
+        with pytest.raises(KeyError):
+            discard(other)
+    assert kept.count() == 3
