@@ -29,7 +29,7 @@ from pyspark.sql.types import StringType
 
 from tagroll.llm.components import components
 from tagroll.llm.ngram_join import SIMILARITY_PERCENT, links_in_places
-from tagroll.session import stored
+from tagroll.session import discard, stored
 from tagroll.llm.words import SHINGLE_WORDS, distinct_per_row, mix, runs, shingle_hashes, text_bytes, window_hashes, word_hashes
 from tagroll.sources.tables import read_table
 
@@ -225,12 +225,15 @@ def _equal_stretches(rows: DataFrame, found: DataFrame, size: int) -> DataFrame:
     """The longest stretches of at least `size` words that an id's text shares with
     the first id that has them, in what the sentences `found` leave."""
     anchors = stored(rows.mapInArrow(_anchors(size), "id long, at int, anchor long"), "anchors")
-    near = anchors.join(_in_several(anchors.withColumn("keeps", F.lit(True)), "anchor"), "anchor").groupBy("id").agg(F.collect_set("at").alias("near"))
+    several = _in_several(anchors.withColumn("keeps", F.lit(True)), "anchor")
+    near = anchors.join(several, "anchor", "left_semi").groupBy("id").agg(F.collect_set("at").alias("near"))
     gone = found.where(F.col("removable") & (F.col("how") != _EQUAL)).groupBy("id").agg(
         F.collect_list(F.struct("start", "end", "component_id", "how")).alias("gone"))
     around = stored(near.join(gone, "id", "left"), "anchored-texts")
+    discard(anchors)
     windows = stored(rows.join(around, "id").mapInArrow(
         _windows(size), "id long, at int, start int, end int, window long, keeps boolean"), "windows")
+    discard(around)
     shared = windows.join(_in_several(windows, "window"), "window").where("keeps or id > first_id")
     place = F.dense_rank().over(Window.partitionBy("id", "first_id").orderBy("at"))
     return shared.withColumn("run", F.col("at") - place).groupBy("id", "first_id", "run").agg(
@@ -257,12 +260,14 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     keys = every.select(F.explode("bands").alias("place"), "digest")
     shared = keys.groupBy("place").agg(F.min("digest").alias("least"), F.max("digest").alias("most")).where("least < most")
     visits = stored(keys.join(shared, "place").select("place", F.col("digest").alias("id")).distinct(), "band-visits")
-    example = every.join(visits.select(F.col("id").alias("digest")).distinct(), "digest", "left_semi").groupBy("digest").agg(
-        F.min("id").alias("id"))
+    # A common line is reduced to one row before it meets anything.
+    example = every.groupBy("digest").agg(F.min("id").alias("id")).join(
+        visits.select(F.col("id").alias("digest")).distinct(), "digest", "left_semi")
     chosen = example.groupBy("id").agg(F.collect_list("digest").alias("chosen"))
     sets = stored(rows.join(chosen, "id").select("text", "chosen").mapInArrow(
         _chosen_sets, "id long, n_shingles long, shingles array<long>").dropDuplicates(["id"]), "paragraph-sets")
-    merged = components(links_in_places(visits, sets))
+    merged = stored(components(links_in_places(visits, sets)), "paragraph-components")
+    discard(visits, sets)
     classes = every.groupBy("digest").agg(F.min(F.struct("id", "line")).alias("first"), F.max(F.struct("id", "line")).alias("last"))
     classes = classes.join(merged, classes.digest == merged.id, "left").select(
         "digest", F.coalesce("component", "digest").alias("component_id"), "first", "last")
@@ -273,6 +278,7 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         "id", "sentences", "component_id", F.col("first.id").alias("first_id"),
         F.when(F.col("digest") == F.col("model"), _COPIED).otherwise(_SIMILAR).alias("how"),
         F.coalesce(F.struct("id", "line") != F.col("first"), F.lit(False)).alias("removable")), "paragraph-clusters")
+    discard(every)
     similar = lines.where("component_id is not null").select("id", "component_id", "first_id", "removable", "how", F.inline("sentences"))
     # What a cluster removes is no evidence against the same sentence elsewhere.
     staying = lines.where("not removable").select("id", F.inline("sentences"))
@@ -286,6 +292,7 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     total = F.sum("words").over(Window.partitionBy("id", "run"))
     columns = ["id", "start", "end", "words", "component_id", "first_id", "removable"]
     sentences = stored(run.withColumn("total", total).where(F.col("total") >= min_words).select(*columns, "how"), "passage-sentences")
+    discard(lines)
     stretches = _equal_stretches(rows, sentences, min_words)
     return sentences.select(*columns).union(stretches.select(*columns)).withColumnRenamed("id", id_col)
 
