@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tagroll.llm.tokens import encoder, vocabulary_path
-from tagroll.llm.words import runs
+from tagroll.llm.words import BLOCK_BYTES, runs
 from tagroll.session import work_dir
 from tagroll.sources.tables import read_table
 
@@ -124,7 +124,7 @@ def _encode(path: str, end_id: int):
         np.seterr(over="ignore")
         coder, shard, block = encoder(path), TaskContext.get().partitionId(), 0
         for batch in batches:
-            for a, b in runs(batch["text"]):
+            for a, b in runs(batch["text"], BLOCK_BYTES):
                 ids, first = coder.encode(batch["text"][a:b], end_id)
                 base, rules, lengths, symbols = compress(ids)
                 size = np.ones(len(symbols), np.int64)
