@@ -104,9 +104,15 @@ def train_language_model(docs: DataFrame, id_col: str = "doc_id", text_col: str
     1.5 KB per text comes to the driver, however long it is."""
     rows = docs.where(F.col(text_col).isNotNull() & F.col(lang_col).isNotNull()).select(
         F.col(id_col).cast("string").alias("id"), F.col(lang_col).cast("string").alias("lang"), F.col(text_col).cast("string").alias("text"))
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id"))
+    # Ids come in the order of their hash. So that no task ranks more of them as the
+    # table grows, only hashes low enough to hold some two samples are ranked.
+    hashed = F.xxhash64("id")
+    share = F.least(F.lit(1.0), 2.0 * TEXTS_PER_LANGUAGE / F.greatest(F.approx_count_distinct("id"), F.lit(1)))
+    shares = rows.groupBy("lang").agg(share.alias("share"))
+    low = rows.select("id", "lang").join(F.broadcast(shares), "lang").where(hashed.cast("double") <= (F.col("share") * 2 - 1) * 2.0 ** 63)
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy(hashed, "id"))
     # A bounded number of ids goes to every executor.
-    chosen = rows.select("id", "lang").distinct().withColumn("rank", rank).where(F.col("rank") <= TEXTS_PER_LANGUAGE)
+    chosen = low.select("id", "lang").distinct().withColumn("rank", rank).where(F.col("rank") <= TEXTS_PER_LANGUAGE)
     sample = rows.join(F.broadcast(chosen.select("id", "lang")), ["id", "lang"], "left_semi")
     found = sample.mapInArrow(_packed_bits, "id string, lang string, bits binary").groupBy("lang", "id").agg(F.min("bits").alias("bits")).orderBy(
         "lang", F.xxhash64("id"), "id").select("lang", "bits").toArrow()

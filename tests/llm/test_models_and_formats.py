@@ -44,6 +44,16 @@ def test_languages_of_held_out_documents(spark, data_dir):
     assert total > 80 and right / total > 0.95
 
 
+def test_language_sample_is_full_for_rare_and_common_languages(texts, monkeypatch):
+    from tagroll.llm import language as module
+    monkeypatch.setattr(module, "TEXTS_PER_LANGUAGE", 20)
+    monkeypatch.setattr(module, "fit", lambda bits, languages: languages)
+    # Made-up rows: ids repeat, one language has fewer texts than the sample, one text has no id.
+    docs = texts([(i % 1500, f"text {i}") for i in range(3000)] + [(None, "text")]).withColumn(
+        "lang", F.expr("case when doc_id is null then 'none' when doc_id < 7 then 'rare' else 'common' end"))
+    assert train_language_model(docs) == ["common"] * 20 + ["rare"] * 7
+
+
 def test_texts_without_letters_have_no_language(texts):
     docs = texts([(1, None), (2, ""), (3, "12 __ !"), (4, "a"), (5, "12 é"), (6, "½ 12² Ⅷ ①")]).withColumn("lang", F.lit("xx"))
     model = train_language_model(docs)
