@@ -8,8 +8,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from tagroll.config import KEY, ONE_MINUTE, PASSTHROUGH_TOPIC, resolutions_from_table
+from tagroll.config import DEFAULT_RESOLUTIONS, KEY, ONE_MINUTE, PASSTHROUGH_TOPIC, resolutions_from_table
 from tagroll.session import work_dir
 from tagroll.sources import tables
 from tagroll.sources.sinks import date_files_in_order, is_folder, read_batches
@@ -53,23 +54,51 @@ class LiveRun:
         self.snapshots = f"{self.root}/heartbeat_snapshots"
         self.horizons = f"{self.root}/heartbeat_hourly"
         self.output = f"{self.root}/output"
+        self.readings = f"{self.root}/readings"
         self.quarantine = f"{self.root}/quarantine"
         self.hb_checkpoint = f"{self.root}/checkpoints/heartbeats"
         self.checkpoint = f"{self.root}/checkpoints/windows"
 
 
-def run_live(heartbeat_raw: DataFrame, telemetry_raw: DataFrame, run: LiveRun, resolutions,
-             time_col: str = "arrival_ms", trigger: dict | None = None) -> None:
-    """Run the window query to the end of the telemetry topic. Each of its batches
-    first reads the heartbeat topic to its present end. With a `trigger` such as
-    {"processingTime": "10 seconds"} the job keeps running until it is stopped."""
+def start_live(heartbeat_raw: DataFrame, telemetry_raw: DataFrame, run: LiveRun, resolutions,
+               time_col: str = "arrival_ms", trigger: dict | None = None, reading_type: str = "double",
+               with_readings: bool = False, kafka_options: dict | None = None) -> StreamingQuery:
+    """Start the continuous job and return its query. It runs to the end of the
+    telemetry topic, or until it is stopped if it has a `trigger` such as
+    {"processingTime": "10 seconds"}. Each batch first reads the heartbeat topic to its
+    present end. A later start with the same `run` goes on where this one stopped.
+
+    `with_readings` also publishes each single reading, unmasked. With the
+    `reading_type` variant, readings may be any JSON scalar and keep their type."""
     def read_heartbeats() -> None:
-        start_heartbeat_query(heartbeat_raw, run.changelog, run.snapshots, run.hb_checkpoint,
-                              run.quarantine + "/heartbeats", horizon_dir=run.horizons).awaitTermination()
+        start_heartbeat_query(heartbeat_raw, run.changelog, run.snapshots, run.hb_checkpoint, run.quarantine + "/heartbeats",
+                              horizon_dir=run.horizons, reading_type=reading_type).awaitTermination()
+
+    return start_window_query(telemetry_raw, run.changelog, run.output, run.checkpoint, resolutions, time_col,
+                              quarantine_dir=run.quarantine + "/telemetry", horizon_dir=run.horizons,
+                              before_batch=read_heartbeats, trigger=trigger, reading_type=reading_type,
+                              readings_dir=run.readings if with_readings else None, kafka_options=kafka_options)
+
+
+def run_live(heartbeat_raw: DataFrame, telemetry_raw: DataFrame, run: LiveRun, resolutions, **options) -> None:
+    """start_live(), waiting until the job ends."""
+    start_live(heartbeat_raw, telemetry_raw, run, resolutions, **options).awaitTermination()
+
 
-    start_window_query(telemetry_raw, run.changelog, run.output, run.checkpoint, resolutions, time_col,
-                       quarantine_dir=run.quarantine + "/telemetry", horizon_dir=run.horizons,
-                       before_batch=read_heartbeats, trigger=trigger).awaitTermination()
+def start_service(heartbeat_raw: DataFrame, telemetry_raw: DataFrame, run: LiveRun, resolutions=DEFAULT_RESOLUTIONS,
+                  trigger: dict | None = None, kafka_options: dict | None = None) -> StreamingQuery:
+    """The whole service: single readings and the rollups of all resolutions, each to
+    its own topic, until the returned query is stopped."""
+    return start_live(heartbeat_raw, telemetry_raw, run, resolutions, trigger=trigger or {"processingTime": "10 seconds"},
+                      reading_type="variant", with_readings=True, kafka_options=kafka_options)
+
+
+def published(spark: SparkSession, run: LiveRun) -> DataFrame:
+    """All that a service has published so far. Single readings have no resolution or window."""
+    columns = ("resolution", "topic", "part", "seq", "key", "value", "window_start_ms")
+    single = read_batches(spark, run.readings).withColumns(
+        {"resolution": F.lit(None).cast("string"), "window_start_ms": F.lit(None).cast("bigint")})
+    return single.select(*columns).unionByName(read_batches(spark, run.output).select(*columns))
 
 
 def _live(spark: SparkSession, folder: str, resolutions, time_col: str = "arrival_ms") -> DataFrame:
@@ -98,6 +127,14 @@ def downsample_event_time_live(spark: SparkSession, folder: str) -> DataFrame:
     return _live(spark, folder, (ONE_MINUTE,), time_col="ts").select("topic", "key", "value", "window_start_ms")
 
 
+def publish_all_topics_live(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole service over both stored topics, stopped at their end."""
+    run = LiveRun(work_dir(spark, "service"))
+    start_service(table_stream(spark, folder, "heartbeat_wire"), ordered_stream(spark, folder, "telemetry_wire"), run,
+                  resolutions_from_table(tables.resolutions(spark, folder)), trigger={"availableNow": True}).awaitTermination()
+    return published(spark, run)
+
+
 def passthrough_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Every decoded non-heartbeat reading forwarded unmasked, once per
     record, to the non-aggregate folder."""

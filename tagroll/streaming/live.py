@@ -29,14 +29,16 @@ or a restart from the checkpoint publishes nothing twice.
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tagroll.config import AGE_LIMIT_MS, HEARTBEAT_NAME, KEY, TOPIC_PREFIX, TOPIC_SUFFIX, validate_resolutions
+from tagroll.config import (AGE_LIMIT_MS, HEARTBEAT_NAME, KEY, PASSTHROUGH_TOPIC, TOPIC_PREFIX, TOPIC_SUFFIX,
+                            validate_resolutions)
 from tagroll.operators.heartbeat import last_heartbeat_rows
 from tagroll.operators.lateness import attach_close_state
 from tagroll.operators.latest import PAYLOAD, latest_per_window
@@ -62,6 +64,19 @@ WINDOW_COLUMNS = ("resolution", "_d", "_g", "part", "tag_set", "name", "clazz",
                   "window_end_ms", *[c for c in PAYLOAD if c != "part"])
 
 
+@contextmanager
+def _held(batch: DataFrame) -> Iterator[DataFrame]:
+    """Keep a batch at hand inside the block, unless the caller does so already."""
+    if batch.is_cached:
+        yield batch
+        return
+    batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        yield batch
+    finally:
+        batch.unpersist()
+
+
 # ------------------------------------------------------- window state ---
 
 def _newest_before(spark: SparkSession, folder: str, batch_id: int) -> DataFrame | None:
@@ -275,7 +290,7 @@ def window_batch_writer(changelog_dir: str, out_dir: str, state_dir: str, resolu
                         time_col: str = "arrival_ms", prefix: str = TOPIC_PREFIX,
                         limit_ms: int = AGE_LIMIT_MS, horizon_dir: str | None = None,
                         kafka_options: dict | None = None, quarantine_dir: str | None = None,
-                        before_batch: Callable[[], None] | None = None):
+                        before_batch: Callable[[], None] | None = None, reading_type: str = "double"):
     """foreachBatch function of the telemetry query. `before_batch` runs first,
     to bring the heartbeat table up to date. The batch holds the
     topic records classified once (`reason` is null for records that
@@ -296,16 +311,12 @@ def window_batch_writer(changelog_dir: str, out_dir: str, state_dir: str, resolu
             return
         if before_batch:
             before_batch()
-        classified = batch.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
+        with _held(batch) as classified:
             if quarantine_dir:
                 quarantine_new(classified, quarantine_dir, batch_id)
-            readings = classified.filter(F.col("reason").isNull()).select(*decoded_columns("telemetry"))
-            batch = advance_windows(readings, batch_id, state_dir, resolutions, time_col)
-        finally:
-            classified.unpersist()
-        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
+            readings = classified.filter(F.col("reason").isNull()).select(*decoded_columns("telemetry", reading_type))
+            closed = advance_windows(readings, batch_id, state_dir, resolutions, time_col)
+        with _held(closed) as batch:
             now = F.col("window_end_ms") + F.col("_g")
             lo, hi = batch.agg(F.min(now), F.max(now)).first()
             if lo is None:
@@ -313,15 +324,13 @@ def window_batch_writer(changelog_dir: str, out_dir: str, state_dir: str, resolu
             else:
                 heartbeats = heartbeats_for(spark, changelog_dir, horizon_dir, lo, hi)
             detail = mask_windows(batch, heartbeats, resolutions, KEY, limit_ms)
-            rows = output_rows(detail, with_resolution=True)
+            rows = output_rows(detail, with_resolution=True, keep=("part", "seq"))
             encoded = encode_rows(rows).select(
                 "resolution", F.concat(F.lit(prefix), F.col("resolution"), F.lit(TOPIC_SUFFIX)).alias("topic"),
-                "key", "value", "window_start_ms")
+                "part", "seq", "key", "value", "window_start_ms")
             if kafka_options:
                 write_kafka(encoded, kafka_options)
             write_batch_once(encoded, out_dir, batch_id)
-        finally:
-            batch.unpersist()
     return write
 
 
@@ -329,10 +338,11 @@ def window_batch_writer(changelog_dir: str, out_dir: str, state_dir: str, resolu
 
 def start_heartbeat_query(raw_stream: DataFrame, changelog_dir: str, snapshot_dir: str, checkpoint: str,
                           quarantine_dir: str | None = None, trigger: dict | None = None,
-                          horizon_dir: str | None = None, horizon_ms: int = 3_600_000, margin_ms: int = 600_000):
+                          horizon_dir: str | None = None, horizon_ms: int = 3_600_000, margin_ms: int = 600_000,
+                          reading_type: str = "double"):
     """Start the heartbeat query; run it to the end of the topic (trigger
     availableNow) before the telemetry query starts, then keep it running."""
-    c = classify_records(heartbeat_changelog(raw_stream), "heartbeat")
+    c = classify_records(heartbeat_changelog(raw_stream), "heartbeat", reading_type)
     w = (c.writeStream.foreachBatch(heartbeat_batch_writer(changelog_dir, snapshot_dir, quarantine_dir,
                                                            horizon_dir, horizon_ms, margin_ms))
           .option("checkpointLocation", checkpoint))
@@ -343,21 +353,31 @@ def start_window_query(raw_stream: DataFrame, changelog_dir: str, out_dir: str,
                        time_col: str = "arrival_ms", prefix: str = TOPIC_PREFIX,
                        quarantine_dir: str | None = None, trigger: dict | None = None,
                        horizon_dir: str | None = None, kafka_options: dict | None = None,
-                       state_dir: str | None = None, before_batch: Callable[[], None] | None = None):
+                       state_dir: str | None = None, before_batch: Callable[[], None] | None = None,
+                       reading_type: str = "double", readings_dir: str | None = None):
     """Start the telemetry query: decode, advance the window state, mask and
     publish once per batch. Rejected records go to quarantine from the same
     query. `before_batch` runs at the start of each batch. The window state lives in `state_dir`, by default beside the checkpoint, and a
-    restart from the same checkpoint continues from it."""
+    restart from the same checkpoint continues from it.
+
+    With `readings_dir` each batch first forwards its single readings, unmasked, to
+    the non-aggregate topic. Both outputs share one parse of the topic."""
     state_dir = state_dir or checkpoint.rstrip("/") + "-state"
-    classified = classify_records(topic_records(raw_stream), "telemetry")
-    q = (classified.writeStream.foreachBatch(window_batch_writer(changelog_dir, out_dir, state_dir, resolutions,
-                                                                 time_col, prefix, horizon_dir=horizon_dir,
-                                                                 kafka_options=kafka_options,
-                                                                 quarantine_dir=quarantine_dir,
-                                                                 before_batch=before_batch))
-                   .option("checkpointLocation", checkpoint)
-                   .trigger(**(trigger or {"availableNow": True})).start())
-    return q
+    classified = classify_records(topic_records(raw_stream), "telemetry", reading_type)
+    publish_windows = window_batch_writer(changelog_dir, out_dir, state_dir, resolutions, time_col, prefix, horizon_dir=horizon_dir,
+                                          kafka_options=kafka_options, quarantine_dir=quarantine_dir, before_batch=before_batch,
+                                          reading_type=reading_type)
+    publish_readings = readings_dir and passthrough_batch_writer(readings_dir, reading_type=reading_type, topic=PASSTHROUGH_TOPIC,
+                                                                 kafka_options=kafka_options)
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        with _held(batch):
+            if publish_readings:
+                publish_readings(batch, batch_id)
+            publish_windows(batch, batch_id)
+
+    return (classified.writeStream.foreachBatch(publish).option("checkpointLocation", checkpoint)
+            .trigger(**(trigger or {"availableNow": True})).start())
 
 
 FORWARDED_COLUMNS = ("part", "seq", "tag_set", "name", "myclass", "ref_site_id", "asset_id", "site_date", "value",
@@ -376,8 +396,7 @@ def passthrough_batch_writer(out_dir: str, quarantine_dir: str | None = None, ma
         spark = batch.sparkSession
         if batch_committed(spark, out_dir, batch_id):
             return
-        classified = batch.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
+        with _held(batch) as classified:
             if quarantine_dir:
                 quarantine_new(classified, quarantine_dir, batch_id)
             readings = drop_heartbeats(classified.filter(F.col("reason").isNull()).select(
@@ -392,8 +411,6 @@ def passthrough_batch_writer(out_dir: str, quarantine_dir: str | None = None, ma
             else:
                 rows = rows.select(*FORWARDED_COLUMNS)
             write_batch_once(rows, out_dir, batch_id)
-        finally:
-            classified.unpersist()
     return write
 
 
