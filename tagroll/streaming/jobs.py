@@ -80,9 +80,10 @@ def start_live(heartbeat_raw: DataFrame, telemetry_raw: DataFrame, run: LiveRun,
                               readings_dir=run.readings if with_readings else None, kafka_options=kafka_options)
 
 
-def run_live(heartbeat_raw: DataFrame, telemetry_raw: DataFrame, run: LiveRun, resolutions, **options) -> None:
+def run_live(heartbeat_raw: DataFrame, telemetry_raw: DataFrame, run: LiveRun, resolutions,
+             time_col: str = "arrival_ms", **options) -> None:
     """start_live(), waiting until the job ends."""
-    start_live(heartbeat_raw, telemetry_raw, run, resolutions, **options).awaitTermination()
+    start_live(heartbeat_raw, telemetry_raw, run, resolutions, time_col, **options).awaitTermination()
 
 
 def start_service(heartbeat_raw: DataFrame, telemetry_raw: DataFrame, run: LiveRun, resolutions=DEFAULT_RESOLUTIONS,
