@@ -56,3 +56,14 @@ def test_batches_and_restarts_change_nothing(spark, data_dir, scratch):
                                         f"{scratch}/out", f"{scratch}/cp").awaitTermination()
     got = [(r.part, r.seq) for r in read_batches(spark, f"{scratch}/out").collect()]
     assert len(got) == len(set(got)) and set(got) == wanted(spark, folder)
+
+
+def test_a_busy_tag_is_not_paired_with_all_its_heartbeats(spark):
+    """200,000 readings and as many heartbeats of one tag within minutes, made up for the test."""
+    tag = ["'t' tag_set", "'n' name", "'c' clazz", "cast(null as string) id"]
+    beats = spark.range(200_000).selectExpr("id arrival_ms", "id - 7 ts", "false deleted", *tag)
+    readings = spark.range(200_000).selectExpr("id * 3 seq", "id * 3 arrival_ms", *tag)
+    got = vouched.with_vouched(readings, vouched.live_spans(beats)).groupBy("vouched").agg(F.count("*"), F.max("arrival_ms")).collect()
+    # The last heartbeat comes at 199,999 and is stamped 7 ms earlier.
+    last = 199_992 + 300_000
+    assert {r[0]: r[1] for r in got} == {True: last // 3 + 1, False: 200_000 - last // 3 - 1}
