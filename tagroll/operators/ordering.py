@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tagroll.operators.sizing import TASK_ROWS
+
 
 def _safe_key(cols) -> dict:
     out = {}
@@ -42,6 +44,8 @@ def previous_values(df: DataFrame, key_cols, order_col: str, value_cols,
     last = d.groupBy(*kcols, "_blk").agg(F.max(rec).alias("_last"))
     prev_block = last.select(*kcols, "_blk", F.lag("_last").over(
         Window.partitionBy(*kcols).orderBy("_blk")).alias("_carry"))
+    # As many tasks as the rows need, whatever partition sizes Spark would choose.
+    d = d.repartition(1 + n // TASK_ROWS, *kcols, "_blk")
     joined = d.join(prev_block, kcols + ["_blk"], "inner").dropDuplicates([*kcols, "_blk", order_col])
     inside = F.lag(rec).over(Window.partitionBy(*kcols, "_blk").orderBy(order_col))
     prev = F.coalesce(inside, F.col("_carry"))

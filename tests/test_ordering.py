@@ -57,3 +57,13 @@ def test_lookup_in_blocks_finds_the_same_heartbeats(spark, data_dir):
         plain, blocked = (sorted(map(str, heartbeat_asof(windows, heartbeats, DEFAULT_RESOLUTIONS, ("tag_set", "id"), b).select(
             "resolution", "tag_set", "id", "name", "clazz", "window_start_ms", "hb").collect())) for b in (None, 7))
         assert plain == blocked and any("hb=Row" in r for r in plain)
+
+
+def test_previous_values_deal_rows_out_by_their_number(spark, monkeypatch):
+    """A task's memory follows the rows it gets, so their number decides, not that of the cores."""
+    from tagroll.operators import ordering
+    monkeypatch.setattr(ordering, "TASK_ROWS", 100)
+    rows = spark.range(2000).selectExpr("id seq", "id % 50 tag", "id site")
+    found = previous_values(rows, ["tag"], "seq", ("site",))
+    assert found.rdd.getNumPartitions() == 21
+    assert found.where("has_prev and prev_site = site - 50").count() == 1950
