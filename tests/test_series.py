@@ -12,6 +12,7 @@ import duckdb
 import numpy as np
 import pytest
 
+from tagroll.operators import sizing
 from tagroll.plans import devices, products, replay_jobs, series
 
 HEARTBEAT = "Edge_Heartbeat"
@@ -209,3 +210,19 @@ def test_restored_readings(spark, folder):
     found = products.restore_blanked_readings(spark, folder).collect()
     assert found
     same(found, wanted)
+
+
+def made_up_readings(spark, scratch):
+    """2,000 readings of 50 tags, a second apart, made up for the test."""
+    spark.range(2000).selectExpr(
+        "0 part", "id seq", "id * 1000 arrival_ms", "'t' tag_set", "'n' name", "'c' clazz", "string(id % 50) id", "'s' ref_site_id", "'a' asset_id",
+        "'d' site_date", "double(id) value", "double(id) latest_value", "id * 1000 ts").write.parquet(f"{scratch}/telemetry.parquet")
+    spark.sql("select 'minute' name, 60000L duration_ms, 0L grace_ms").write.parquet(f"{scratch}/resolutions.parquet")
+    return scratch
+
+
+def test_points_are_dealt_out_by_their_number(spark, scratch, monkeypatch):
+    """A task's memory follows the rows it gets, so their number decides, not that of the cores."""
+    monkeypatch.setattr(sizing, "TASK_ROWS", 100)
+    telemetry = series.tables.telemetry(spark, made_up_readings(spark, scratch))
+    assert series.tag_points(telemetry, HOUR).rdd.getNumPartitions() == 21
