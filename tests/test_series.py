@@ -226,3 +226,9 @@ def test_points_are_dealt_out_by_their_number(spark, scratch, monkeypatch):
     monkeypatch.setattr(sizing, "TASK_ROWS", 100)
     telemetry = series.tables.telemetry(spark, made_up_readings(spark, scratch))
     assert series.tag_points(telemetry, HOUR).rdd.getNumPartitions() == 21
+
+
+def test_blocks_of_means_are_dealt_out_by_their_number(spark, scratch, monkeypatch):
+    monkeypatch.setattr(sizing, "TASK_ROWS", 100)
+    means = series.time_weighted_means(spark, made_up_readings(spark, scratch))
+    assert means.rdd.getNumPartitions() == 21
