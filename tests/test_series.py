@@ -232,3 +232,9 @@ def test_blocks_of_means_are_dealt_out_by_their_number(spark, scratch, monkeypat
     monkeypatch.setattr(sizing, "TASK_ROWS", 100)
     means = series.time_weighted_means(spark, made_up_readings(spark, scratch))
     assert means.rdd.getNumPartitions() == 21
+
+
+def test_charts_are_dealt_out_by_the_number_of_points(spark, scratch, monkeypatch):
+    monkeypatch.setattr(sizing, "TASK_ROWS", 100)
+    charts = series.chart_series(spark, made_up_readings(spark, scratch), most=10)
+    assert charts.rdd.getNumPartitions() == 21 and charts.count() == 500
