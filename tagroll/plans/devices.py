@@ -10,6 +10,7 @@ from tagroll.config import AGE_LIMIT_MS
 from tagroll.functions.time import floor_div
 from tagroll.operators.medians import exact_medians
 from tagroll.operators.records import dedupe_records
+from tagroll.operators.sizing import spread
 from tagroll.session import stored
 from tagroll.sources import tables
 
@@ -33,14 +34,11 @@ def device_uptime(spark: SparkSession, folder: str, gap_ms: int = AGE_LIMIT_MS)
         F.min("first").alias("start_ms"), F.max("last").alias("end_ms"), F.sum("held").alias("heartbeats")).drop("period")
 
 
-def clock_drift(spark: SparkSession, folder: str) -> DataFrame:
-    """How far each device's clock is off, and how much that changes in an hour.
-
-    The offset is the median of device time less arrival; the drift compares the
-    medians of the first and last third of the device's history. So uploads that come
-    hours late and single stray stamps count for nothing.
-    """
-    records = dedupe_records(tables.telemetry(spark, folder)).where("ts is not null").select(
+def clock_numbers(telemetry: DataFrame) -> DataFrame:
+    """The numbers (`number`) whose medians tell how a device's clock runs, `of` a device
+    and `what`: all its offsets, and the offsets and arrivals of the first and last third
+    of its history."""
+    records = dedupe_records(spread(telemetry, telemetry, "part", "seq")).where("ts is not null").select(
         F.struct("tag_set", "id").alias("device"), "arrival_ms", F.try_subtract("ts", "arrival_ms").alias("offset")).where("offset is not null")
     spans = records.groupBy("device").agg(F.min("arrival_ms").alias("first"), F.max("arrival_ms").alias("last"))
     placed = records.join(stored(spans, "device-spans"), "device")
@@ -50,6 +48,17 @@ def clock_drift(spark: SparkSession, folder: str) -> DataFrame:
         entry("offset", "offset", F.lit(True)), entry("early", "offset", early), entry("late", "offset", late),
         entry("early_at", "arrival_ms", early), entry("late_at", "arrival_ms", late)))
     numbers = placed.select("device", F.inline(entries)).select(F.struct("device", "what").alias("of"), "number")
+    return spread(numbers, telemetry, "of", "number")
+
+
+def clock_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each device's clock is off, and how much that changes in an hour.
+
+    The offset is the median of device time less arrival; the drift compares the
+    medians of the first and last third of the device's history. So uploads that come
+    hours late and single stray stamps count for nothing.
+    """
+    numbers = clock_numbers(tables.telemetry(spark, folder))
     medians = exact_medians(numbers, "of", "number")
     pick = lambda what, column="median": F.max(F.when(F.col("of.what") == what, F.col(column)))
     found = medians.groupBy("of.device").agg(pick("offset", "rows").alias("records"), pick("offset").alias("offset_ms"), *[

@@ -238,3 +238,9 @@ def test_charts_are_dealt_out_by_the_number_of_points(spark, scratch, monkeypatc
     monkeypatch.setattr(sizing, "TASK_ROWS", 100)
     charts = series.chart_series(spark, made_up_readings(spark, scratch), most=10)
     assert charts.rdd.getNumPartitions() == 21 and charts.count() == 500
+
+
+def test_clock_numbers_are_dealt_out_by_their_number(spark, scratch, monkeypatch):
+    monkeypatch.setattr(sizing, "TASK_ROWS", 100)
+    telemetry = series.tables.telemetry(spark, made_up_readings(spark, scratch))
+    assert devices.clock_numbers(telemetry).rdd.getNumPartitions() == 21
