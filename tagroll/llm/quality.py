@@ -35,9 +35,17 @@ FEATURES = ("log_words", "mean_word", "upper", "digits", "marks", "symbols", "wi
             "distinct_words", "distinct_pairs", "worst_upper", "worst_symbols", "worst_repeated", "worst_marks", "longest_word")
 
 
+def _totals(values: np.ndarray) -> np.ndarray:
+    """Sums of all values before each one. They count bytes of texts, of which Arrow
+    hands over less than 2 GB at once."""
+    total = np.zeros(len(values) + 1, np.int32)
+    np.cumsum(values, dtype=np.int32, out=total[1:])
+    return total
+
+
 def _sums(values: np.ndarray, first: np.ndarray) -> np.ndarray:
-    total = np.concatenate([[0], np.cumsum(values, dtype=np.int64)])
-    return total[first[1:]] - total[first[:-1]]
+    total = _totals(values)
+    return (total[first[1:]] - total[first[:-1]]).astype(np.int64)
 
 
 def text_features(texts: pa.Array) -> np.ndarray:
@@ -66,9 +74,8 @@ def text_features(texts: pa.Array) -> np.ndarray:
         kinds = [len(np.unique(values[first[t]:first[t + 1]])) for t in full]
         return np.array(kinds) / count[full] ** 0.9
 
-    edge = np.concatenate([[0], np.cumsum(_KINDS[0][data])]), np.concatenate([[0], np.cumsum(_KINDS[4][data])]), \
-        np.concatenate([[0], np.cumsum(_KINDS[3][data])])
-    per_word = [(c[end] - c[start]) / np.maximum(length, 1) for c in edge[:1]] + [(c[end] - c[start]) for c in edge[1:]]
+    upper_chars, symbol_chars, mark_chars = (c[end] - c[start] for c in (_totals(_KINDS[k][data]) for k in (0, 4, 3)))
+    per_word = upper_chars / np.maximum(length, 1), symbol_chars, mark_chars
     # Stretches of STRETCH_WORDS words in a row; a shorter text is one stretch.
     block = np.arange(len(words)) - np.repeat(first[:-1], count)
     begin = np.flatnonzero(block % STRETCH_WORDS == 0)

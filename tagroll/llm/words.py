@@ -47,7 +47,9 @@ _SPACE[[9, 10, 11, 12, 13, 32]] = True
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of all texts in one array, and the offsets of each text
     in it. A null text is empty."""
-    texts = texts.cast(pa.large_string()).fill_null("")
+    texts = texts.cast(pa.large_string())
+    if texts.null_count:
+        texts = texts.fill_null("")
     offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
     data = texts.buffers()[2]
     if data is None or len(texts) == 0:
@@ -67,7 +69,7 @@ def give_back_memory() -> None:
 def runs(texts: pa.Array, run_bytes: int = RUN_BYTES) -> Iterator[tuple[int, int]]:
     """Consecutive ranges of texts of about `run_bytes` bytes each, of at most
     RUN_ROWS texts."""
-    _, offsets = text_bytes(texts)
+    offsets = text_bytes(texts)[1]
     start = 0
     while start < len(texts):
         end = int(np.searchsorted(offsets, offsets[start] + run_bytes, side="right")) - 1
@@ -77,17 +79,34 @@ def runs(texts: pa.Array, run_bytes: int = RUN_BYTES) -> Iterator[tuple[int, int
     give_back_memory()
 
 
+def _powers(base: int, count: int) -> np.ndarray:
+    power = np.full(count, base % (1 << 64), np.uint64)
+    power[:1] = 1
+    return np.multiply.accumulate(power)
+
+
+# Sums are made in slices of so many bytes, whose temporary arrays fit a processor's cache.
+_SLICE = 1 << 15
+_NEAR, _NEAR_INVERSE = _powers(int(_BASE), _SLICE), _powers(int(_BASE_INVERSE), _SLICE)
+
+
 def span_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray, letters: np.ndarray) -> np.ndarray:
     """Hash of each byte range of `data`; `letters` gives every byte's value."""
     n = len(data)
-    power = np.full(n + 1, _BASE, np.uint64)
-    power[0] = 1
-    np.multiply.accumulate(power, out=power)
+    far, far_inverse = (_powers(pow(int(b), _SLICE, 1 << 64), n // _SLICE + 1) for b in (_BASE, _BASE_INVERSE))
     total = np.zeros(n + 1, np.uint64)
-    np.cumsum(letters[data] * power[:-1], out=total[1:])
-    power[1:] = _BASE_INVERSE
-    np.multiply.accumulate(power, out=power)
-    return mix((total[end] - total[start]) * power[start] + (end - start).astype(np.uint64))
+    for k, a in enumerate(range(0, n, _SLICE)):
+        values = letters[data[a:a + _SLICE]]
+        values *= _NEAR[:len(values)]
+        values *= far[k]
+        values[:1] += total[a:a + 1]
+        np.cumsum(values, out=total[a + 1:a + 1 + len(values)])
+    hashes = total[end]
+    hashes -= total[start]
+    hashes *= _NEAR_INVERSE[start % _SLICE]
+    hashes *= far_inverse[start // _SLICE]
+    hashes += (end - start).astype(np.uint64)
+    return mix(hashes)
 
 
 def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 
 import numpy as np
 
@@ -11,6 +12,7 @@ from tagroll.llm.components import components
 from tagroll.llm.multi_index import near_duplicate_vectors
 from tagroll.llm.ngram_join import near_duplicate_components
 from tagroll.llm.passages import cut, remove_passages, repeated_passages
+from tagroll.llm.words import EXACT, span_hashes
 
 
 def group(ids, linked):
@@ -121,3 +123,15 @@ def test_vector_links_match_all_pairs(spark):
     assert [got[i].n_links for i in range(len(rows))] == (close.sum(1) - 1).tolist()
     assert all(got[i].n_links == 0 and got[i].kept for i in range(len(rows), len(got)))
     assert near_duplicate_vectors(table.limit(0)).count() == 0
+
+
+def test_hashing_needs_little_memory_beside_the_text():
+    data = np.frombuffer(b"some words " * 100_000, np.uint8)
+    start = np.array([0, 11, 99_000, 0, 11 * 40_000])
+    end = start + np.array([4, 4, 4, 440_000, 440_000])
+    tracemalloc.start()
+    found = span_hashes(data, start, end, EXACT)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found[0] == found[1] == found[2] and found[3] == found[4] != found[0]
+    assert peak < 12 * len(data)
