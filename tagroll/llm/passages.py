@@ -323,6 +323,11 @@ def _without(texts: pa.Array, spans: pa.Array) -> pa.Array:
                      for t, s in zip(texts, spans)], pa.string())
 
 
+# Spark would cut the texts once for a filter on the result and again for the result
+# itself, with two Python workers a task, if it were free to repeat the function.
+_without = _without.asNondeterministic()
+
+
 def remove_passages(docs: DataFrame, passages: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """`docs` without the removable sentences of `passages`. A document of which
     nothing but white space would be left goes; the others keep all columns.

@@ -103,6 +103,14 @@ def test_a_passage_without_sentence_borders_goes_to_its_true_ends(texts):
     assert [left[k] for k in (4, 9)] == [r.text for r in docs.where("doc_id in (4, 9)").orderBy("doc_id").collect()]
 
 
+def test_texts_are_cut_once(spark, texts):
+    docs = texts([(1, "one two"), (2, "three")])
+    passages = spark.createDataFrame([(1, 0, 3, True), (2, 0, 5, True)], "doc_id long, start int, end int, removable boolean")
+    kept = remove_passages(docs, passages).selectExpr("doc_id", "text", "length(text) as n")
+    assert [tuple(r) for r in kept.collect()] == [(1, "two", 3)]
+    assert kept._jdf.queryExecution().optimizedPlan().toString().count("ArrowEvalPython") == 1
+
+
 def test_cutting_leaves_no_double_white_space():
     assert cut(b"a bb cc d", [(2, 7), (5, 7), (2, 4)]) == b"a d"
     assert cut(b"a\nbb cc\nd", [(5, 7), (2, 4)]) == b"a\nd"
