@@ -53,7 +53,9 @@ def compress(ids: np.ndarray) -> tuple[int, np.ndarray, np.ndarray, np.ndarray]:
     while True:
         if base + len(rules) <= 1 << 16:
             narrow = rules, lengths, sequence.copy()
-        pairs = sequence[:-1].astype(np.uint64) << np.uint64(32) | sequence[1:]
+        # Pairs of 16-bit symbols take half the room and sort faster.
+        number, bits = (np.uint32, 32) if base + len(rules) < 1 << 16 else (np.uint64, 64)
+        pairs = sequence[:-1].astype(number) << number(bits // 2) | sequence[1:]
         kinds, counts = np.unique(pairs, return_counts=True)
         often = np.flatnonzero(counts >= LEAST_COUNT)
         if not len(often):
@@ -61,10 +63,10 @@ def compress(ids: np.ndarray) -> tuple[int, np.ndarray, np.ndarray, np.ndarray]:
         often = often[np.argsort(-counts[often], kind="stable")[:RULES_PER_ROUND]]
         chosen = kinds[often]
         # One place per pair by its hash: a pair whose place is taken waits for the next round.
-        place = lambda x: x * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(48)
+        place = lambda x: x * number(0x9E3779B97F4A7C15 >> 64 - bits) >> number(bits - 16)
         slots, kept = np.unique(place(chosen), return_index=True)
         chosen = chosen[kept]
-        table, new = np.full(1 << 16, np.uint64(2**64 - 1)), np.zeros(1 << 16, np.uint32)
+        table, new = np.full(1 << 16, number(2**bits - 1)), np.zeros(1 << 16, np.uint32)
         table[slots] = chosen
         new[slots] = base + len(rules) + np.arange(len(chosen), dtype=np.uint32)
         at = place(pairs)
@@ -77,7 +79,7 @@ def compress(ids: np.ndarray) -> tuple[int, np.ndarray, np.ndarray, np.ndarray]:
         keep = np.ones(len(sequence), bool)
         keep[match + 1] = False
         sequence = sequence[keep]
-        pair = np.stack([chosen >> np.uint64(32), chosen & np.uint64(0xFFFFFFFF)], axis=1).astype(np.uint32)
+        pair = np.stack([chosen >> number(bits // 2), chosen & number(2**(bits // 2) - 1)], axis=1).astype(np.uint32)
         known = lambda s: np.where(s < base, 1, lengths[np.maximum(s.astype(np.int64) - base, 0)] if len(lengths) else 1)
         lengths = np.concatenate([lengths, (known(pair[:, 0]) + known(pair[:, 1])).astype(np.uint32)])
         rules = np.concatenate([rules, pair])

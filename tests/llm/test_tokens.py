@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 from tagroll.llm import token_files
 from tagroll.llm.mixing import choose_exponent, mix_sources, temperature_weights
 from tagroll.llm.packing import fill, pack_sequences, powers_of_two, unpadded
-from tagroll.llm.tokens import encoder, vocabulary_path
+from tagroll.llm.tokens import PieceEncoder, encoder, vocabulary_path
 from tagroll.session import work_dir
 
 ROWS = [(5, "Some words, and more.\nA new line"), (2, None), (9, ""), (7, "word " * 5000), (7, "again"), (None, "no id"), (1, "é日本 <|endoftext|>")]
@@ -31,6 +31,22 @@ def test_pieces_give_the_ids_of_whole_texts(texts):
     assert [ids[a:b].tolist() for a, b in zip(first, first[1:])] == [ids_of(t) + [3] for t in texts]
 
 
+def test_new_words_are_encoded_together():
+    coder, alone = PieceEncoder(vocabulary_path()), []
+
+    class Watched:
+        def encode_batch_fast(self, pieces, **options):
+            alone.extend(pieces)
+            return whole.encode_batch_fast(pieces, **options)
+
+    whole, coder.tokenizer = coder.tokenizer, Watched()
+    letters = np.random.default_rng(3).choice(list("aeinorstéñßÀ"), (9000, 7))
+    text = " ".join(map("".join, letters)) + " It's 7x, (ok)"
+    with np.errstate(over="ignore"):
+        ids, _ = coder.encode(pa.array([text]))
+    assert ids.tolist() == ids_of(text) and len(alone) < 10
+
+
 def test_packed_pieces_join_to_the_ids(texts):
     got = pack_sequences(texts(ROWS), max_segments=3).toPandas()
     parts = lambda key, total: got[(got.doc_id == key) & (got.doc_tokens == total)].sort_values("start")
